@@ -97,6 +97,7 @@ def model_features(df: DataFrame, model: Model, codes: DataFrame, keep: list[str
         return base
     dictionary = (codes.where((F.col("run_id") == model.run_id)
                               & F.col("column_name").isin(coded))
+                  .dropDuplicates(["column_name", "value"])
                   .select(F.concat(F.lit("__f_"), F.col("column_name")).alias("column_name"),
                           "value", "code"))
     return encode(base, dictionary, [f"__f_{c}" for c in coded])

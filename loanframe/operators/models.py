@@ -145,17 +145,6 @@ def _model_tables(models: list[Model], dictionaries: dict) -> dict:
     return {"intercepts": intercepts, "w_num": w_num, "lookups": lookups}
 
 
-def _margins(pdf: pd.DataFrame, tables: dict) -> np.ndarray:
-    x = pdf[S.NUMERIC_PREDICTORS].to_numpy(dtype=float, na_value=0.0)
-    x = np.where(np.isnan(x), 0.0, x)
-    out = x @ tables["w_num"] + tables["intercepts"][None, :]
-    for c, (vocab, contrib) in tables["lookups"].items():
-        idx = pd.Index(vocab, dtype=object).get_indexer(pdf[c].astype(object))
-        idx = np.where(idx < 0, len(vocab), idx)
-        out += contrib[idx]
-    return out
-
-
 def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
                        group_cols: list[str] | tuple = (),
                        models_per_pass: int = MODELS_PER_PASS) -> DataFrame:
@@ -190,16 +179,26 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
         for r in dict_rows:
             dictionaries.setdefault((r["run_id"], r["column_name"]), {})[r["value"]] = r["code"]
         shared = spark.sparkContext.broadcast(_model_tables(models, dictionaries))
+        numeric = list(S.NUMERIC_PREDICTORS)
 
+        # Runs in the Python workers: depends only on numpy, pandas and the
+        # values captured here, so it ships by value.
         def count(batches):
             tables = shared.value
             for pdf in batches:
                 if pdf.empty:
                     continue
-                pred = _margins(pdf, tables) > 0
+                x = pdf[numeric].to_numpy(dtype=float, na_value=0.0)
+                x = np.where(np.isnan(x), 0.0, x)
+                margins = x @ tables["w_num"] + tables["intercepts"][None, :]
+                for c, (vocab, contrib) in tables["lookups"].items():
+                    idx = pd.Index(vocab, dtype=object).get_indexer(pdf[c].astype(object))
+                    margins += contrib[np.where(idx < 0, len(vocab), idx)]
+                pred = margins > 0
                 y = pdf["label"].to_numpy() == 1
                 if group_cols:
-                    keys = pdf[group_cols].astype(object).where(pdf[group_cols].notna(), None)
+                    keys = pdf[group_cols].astype(object)
+                    keys = keys.where(keys.notna(), None)
                     groups = keys.groupby(group_cols, dropna=False, sort=False).indices
                 else:
                     groups = {(): np.arange(len(pdf))}

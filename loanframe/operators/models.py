@@ -22,7 +22,6 @@ from loanframe.functions.parsing import zero_fill
 from loanframe.operators.encoding import UNSEEN_CODE, encode
 from loanframe.operators.sizing import bounded_broadcast
 
-_KNOWN = F.array(*[F.lit(p) for p in S.PREDICTORS])
 
 
 def lengths_match() -> Column:
@@ -32,7 +31,8 @@ def lengths_match() -> Column:
 
 def names_known() -> Column:
     """Every predictor name is one of the 17."""
-    return F.forall("predictors", lambda p: F.array_contains(_KNOWN, p))
+    known = F.array(*[F.lit(p) for p in S.PREDICTORS])
+    return F.forall("predictors", lambda p: F.array_contains(known, p))
 
 
 def valid_artifacts(artifacts: DataFrame, require_known_names: bool = True) -> DataFrame:

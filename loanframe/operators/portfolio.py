@@ -7,13 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BAD = F.col("bad_loan") == "true"
+
+
+def _bad():
+    return F.col("bad_loan") == "true"
 
 
 def vintage_default_rates(clean: DataFrame) -> DataFrame:
     """Per (issue_year, grade): loans, bad loans, bad rate and total net return."""
     return (clean.groupBy("issue_year", "grade")
-            .agg(F.count(F.lit(1)).alias("loans"), F.count_if(_BAD).alias("bad_loans"),
+            .agg(F.count(F.lit(1)).alias("loans"), F.count_if(_bad()).alias("bad_loans"),
                  F.sum("net").alias("total_net"))
             .select("issue_year", "grade", "loans", "bad_loans",
                     (F.col("bad_loans") / F.col("loans")).alias("bad_rate"), "total_net"))
@@ -22,7 +25,7 @@ def vintage_default_rates(clean: DataFrame) -> DataFrame:
 def default_rate_by_state(clean: DataFrame) -> DataFrame:
     """Per stored addr_state: loans, bad loans and bad rate."""
     return (clean.groupBy("addr_state")
-            .agg(F.count(F.lit(1)).alias("loans"), F.count_if(_BAD).alias("bad_loans"))
+            .agg(F.count(F.lit(1)).alias("loans"), F.count_if(_bad()).alias("bad_loans"))
             .withColumn("bad_rate", F.col("bad_loans") / F.col("loans")))
 
 
@@ -44,7 +47,7 @@ def repeat_borrowers(clean: DataFrame, member: str = "member_id", key: str = "id
     loans = (clean.where(F.col(member).isNotNull())
              .repartition(member)
              .groupBy(member, key)
-             .agg(F.max(_BAD.cast("int")).alias("bad"), F.first("net").alias("net")))
+             .agg(F.max(_bad().cast("int")).alias("bad"), F.first("net").alias("net")))
     return (loans.groupBy(member)
             .agg(F.count(F.lit(1)).alias("loans"), F.sum("bad").cast("long").alias("bad_loans"),
                  F.sum("net").alias("total_net"))

@@ -46,6 +46,11 @@ def read_stream(spark: SparkSession, folder: str, pattern: str, schema: T.Struct
 
 def _run(frame: DataFrame, output: str, checkpoint: str, name: str, mode: str = "append",
          once: bool = True):
+    # Keyed state lives in RocksDB: large state spills to local disk and is
+    # snapshotted into the checkpoint, instead of living on the JVM heap.
+    frame.sparkSession.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     writer = (frame.writeStream.format("parquet").outputMode(mode)
               .option("path", output).option("checkpointLocation", checkpoint)
               .queryName(name))
@@ -112,17 +117,64 @@ def stream_score_applications(spark: SparkSession, source: str, output: str, che
 LATE_LIMIT = "4 days"
 
 
+def first_on_time_per_app(apps: DataFrame) -> DataFrame:
+    """Each app_id once: its earliest-received row among rows within the lateness limit.
+
+    A stateful processor keyed by app_id remembers an emitted id until the
+    watermark on applied_at (lagging ``LATE_LIMIT``) passes the application
+    time: an event-time timer then clears it. Any later copy would exceed the
+    lateness limit and is filtered out anyway, so state stays bounded by the
+    lateness window. The processor declares applied_at as its event-time
+    output, so the hourly aggregation downstream keeps a correct watermark.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+    on_time = apps.where(F.col("received_at")
+                         <= F.col("applied_at") + F.expr(f"INTERVAL {LATE_LIMIT}"))
+    keyed = on_time.withWatermark("applied_at", LATE_LIMIT)
+
+    # Runs in the Python workers; depends only on pandas and pyspark.
+    class FirstDelivery(StatefulProcessor):
+        def init(self, handle):
+            self.handle = handle
+            self.seen = handle.getValueState("seen", "seen boolean")
+
+        def handleInputRows(self, key, rows, timerValues):
+            if self.seen.exists():
+                return
+            pdf = pd.concat(list(rows), ignore_index=True)
+            if pdf.empty:
+                return
+            first = pdf.loc[[pdf["received_at"].idxmin()]]
+            self.seen.update((True,))
+            applied = pd.Timestamp(first["applied_at"].iloc[0])
+            if applied.tzinfo is None:
+                applied = applied.tz_localize("UTC")
+            self.handle.registerTimer(int(applied.timestamp() * 1000) + 1)
+            yield first
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            self.seen.clear()
+            return iter([])
+
+        def close(self):
+            pass
+
+    return keyed.groupBy("app_id").transformWithStateInPandas(
+        statefulProcessor=FirstDelivery(), outputStructType=keyed.schema, outputMode="Append",
+        timeMode="EventTime", eventTimeColumnName="applied_at")
+
+
 def hourly_applications(apps: DataFrame) -> DataFrame:
     """Hourly applications and amount per state by application time, bounded state.
 
-    Rows later than the limit are dropped; redeliveries are dropped within the
-    watermark (they share the original's applied_at); each hour is emitted
-    once the watermark has passed its end.
+    Rows later than the limit are dropped, each app_id counts once with its
+    earliest-received row, and each hour is emitted once the watermark has
+    passed its end.
     """
-    on_time = apps.where(F.col("received_at") <= F.col("applied_at") + F.expr(f"INTERVAL {LATE_LIMIT}"))
-    deduped = (on_time.withWatermark("applied_at", LATE_LIMIT)
-               .dropDuplicatesWithinWatermark(["app_id"]))
-    return (deduped.groupBy(F.window("applied_at", "1 hour"), "addr_state")
+    firsts = first_on_time_per_app(apps)
+    return (firsts.groupBy(F.window("applied_at", "1 hour"), "addr_state")
             .agg(F.count(F.lit(1)).alias("applications"), F.sum("loan_amnt").alias("total_amount"))
             .select(F.col("window.start").alias("hour"), "addr_state", "applications",
                     "total_amount"))

@@ -35,27 +35,84 @@ def fit_categories(df: DataFrame, columns: list[str] | tuple = tuple(S.TEXT_COLU
         (F.row_number().over(order) - 1).cast("int").alias("code"))
 
 
+# A dictionary of at most this many entries (over the coded columns) is
+# brought to the driver once, like a fitted StringIndexerModel's labels.
+COLLECT_MAX_ENTRIES = 50_000
+
+# Columns with at most this many values are looked up in an inlined map
+# literal (a short scan inside generated code); larger columns use a
+# broadcast hash join against their slice of the dictionary.
+INLINE_MAX_PER_COLUMN = 64
+
+
+def _collected(dictionary: DataFrame, columns) -> dict | None:
+    """column -> {value: code} when the dictionary is small enough to collect, else None."""
+    rows = (dictionary.where(F.col("column_name").isin(list(columns)))
+            .select("column_name", "value", "code").limit(COLLECT_MAX_ENTRIES + 1).collect())
+    if len(rows) > COLLECT_MAX_ENTRIES:
+        return None
+    maps: dict = {c: {} for c in columns}
+    for r in rows:
+        if r["value"] is not None:
+            maps[r["column_name"]][r["value"]] = int(r["code"])
+    return maps
+
+
+def code_lookup(values: dict, column: str):
+    """The code of ``column``'s value in an inlined map; -1 when null or unseen."""
+    if not values:
+        return F.lit(UNSEEN_CODE)
+    keys = list(values)
+    lookup = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
+                               F.array(*[F.lit(values[k]) for k in keys]))
+    return F.coalesce(F.try_element_at(lookup, F.col(column)), F.lit(UNSEEN_CODE))
+
+
+def _join_codes(df: DataFrame, side: DataFrame, column: str) -> DataFrame:
+    side = side.select(F.col("value").alias(f"__value_{column}"),
+                       F.col("code").alias(f"__code_{column}"))
+    return df.join(side, df[column] == side[f"__value_{column}"], "left")
+
+
 def encode(df: DataFrame, dictionary: DataFrame, columns: list[str] | tuple,
            dictionary_rows: int | None = None) -> DataFrame:
     """Replace each of ``columns`` by its dictionary code; null and unseen values get -1.
 
-    ``dictionary`` holds ``(column_name, value, code)`` rows. It is broadcast
-    when its row count (``dictionary_rows`` or a count) is within the bound,
-    otherwise each lookup is a shuffle join.
+    ``dictionary`` holds ``(column_name, value, code)`` rows, one per
+    (column, value). When it has at most ``COLLECT_MAX_ENTRIES`` entries for
+    these columns it is collected once: small columns become inlined map
+    literals and larger ones are broadcast (their size is then known). A
+    dictionary beyond that bound is joined per column, broadcast only when its
+    counted size allows, otherwise with a shuffle join.
     """
+    columns = list(columns)
     if not columns:
         return df
-    n = dictionary.count() if dictionary_rows is None else dictionary_rows
+    maps = None
+    if dictionary_rows is None or dictionary_rows <= COLLECT_MAX_ENTRIES:
+        maps = _collected(dictionary, columns)
     out = df
-    for c in columns:
-        side = dictionary.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"__value_{c}"), F.col("code").alias(f"__code_{c}"))
-        side = bounded_broadcast(side, rows=n)
-        out = out.join(side, out[c] == side[f"__value_{c}"], "left")
-    return out.select(*[
-        F.coalesce(F.col(f"__code_{c}"), F.lit(UNSEEN_CODE)).cast("int").alias(c)
-        if c in columns else F.col(c)
-        for c in df.columns])
+    joined = []
+    if maps is not None:
+        spark = df.sparkSession
+        for c in columns:
+            if len(maps[c]) > INLINE_MAX_PER_COLUMN:
+                side = spark.createDataFrame(list(maps[c].items()), "value string, code int")
+                out = _join_codes(out, F.broadcast(side), c)
+                joined.append(c)
+    else:
+        n = dictionary.count() if dictionary_rows is None else dictionary_rows
+        for c in columns:
+            side = dictionary.where(F.col("column_name") == c).select("value", "code")
+            out = _join_codes(out, bounded_broadcast(side, rows=n), c)
+            joined.append(c)
+
+    def coded(c):
+        if c in joined:
+            return F.coalesce(F.col(f"__code_{c}"), F.lit(UNSEEN_CODE)).cast("int").alias(c)
+        return code_lookup(maps[c], c).cast("int").alias(c)
+
+    return out.select(*[coded(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def fill_missing(df: DataFrame, columns: list[str] | tuple) -> DataFrame:

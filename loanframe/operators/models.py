@@ -174,7 +174,8 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
         ids = [m.run_id for m in models]
         dict_rows = (codes.where(F.col("run_id").isin(ids)
                                  & F.col("column_name").isin(S.CODED_PREDICTORS))
-                     .select("run_id", "column_name", "value", "code").toLocalIterator())
+                     .select("run_id", "column_name", "value", "code")
+                     .coalesce(1).toLocalIterator())
         dictionaries: dict = {}
         for r in dict_rows:
             dictionaries.setdefault((r["run_id"], r["column_name"]), {})[r["value"]] = r["code"]
@@ -217,7 +218,7 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
 
         results.append(feats.mapInPandas(count, out_schema))
 
-    for row in valid.orderBy("run_id").toLocalIterator():
+    for row in valid.coalesce(1).toLocalIterator():
         batch.append(Model.from_row(row))
         if len(batch) >= models_per_pass:
             flush(batch)

@@ -251,7 +251,11 @@ FROM (SELECT DISTINCT column_name, value FROM (
 
 
 def fitted_dictionary(clean: DataFrame, columns) -> tuple[DataFrame, int]:
-    """Fit and materialize the dictionary of ``columns``; return it with its row count."""
+    """Fit the dictionary of ``columns`` and materialize it; return it with its row count.
+
+    Materializing cuts the lineage (the fit is one full scan) so that the
+    coding step and any writer of the dictionary reuse the stored result.
+    """
     dictionary = materialize(encoding.fit_categories(clean, columns))
     return dictionary, dictionary.count()
 

@@ -70,47 +70,64 @@ def stream_clean_loans(spark: SparkSession, source: str, output: str, checkpoint
     return _run(clean, output, checkpoint, "clean_loans", once=once)
 
 
-def first_delivery_per_app(apps: DataFrame) -> DataFrame:
-    """Each app_id once across all micro-batches: its earliest-received row.
-
-    A stateful operator keyed by app_id remembers every id already emitted (in
-    the checkpointed state store), so a redelivery is dropped however late it
-    comes; within a micro-batch the earliest received row of an id is kept.
+# Application columns the scorer needs, kept per application in the dedup state.
+_SCORING_COLUMNS = ["received_at", "int_rate", "revol_util", "issue_d", "earliest_cr_line",
+                    "emp_length", "verification_status", "total_pymnt", "loan_amnt", "grade",
+                    "annual_inc", "dti", "addr_state", "term", "home_ownership", "purpose",
+                    "application_type", "delinq_2yrs", "total_acc"]
+
+
+def new_applications(apps: DataFrame) -> DataFrame:
+    """Applications seen for the first time in the current micro-batch, earliest copy each.
+
+    A streaming aggregation keyed by app_id keeps, in the checkpointed state
+    store, the earliest-received copy of every application and the trigger
+    times of the first and last micro-batch that delivered it. In update mode
+    a micro-batch emits the keys it touched; keys whose first and last
+    micro-batch are the current one are new, while redeliveries of ids
+    already seen (however late) are filtered out. Everything runs in the JVM.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    out_schema = apps.schema
-    state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
-    import pandas as pd
-
-    # Runs in the Python workers; depends only on pandas.
-    def keep_first(key, frames, state):
-        if state.exists:
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
-            return
-        state.update((True,))
-        yield pdf.loc[[pdf["received_at"].idxmin()]]
-
-    return apps.groupBy("app_id").applyInPandasWithState(
-        keep_first, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    batch = F.current_timestamp()
+    return (apps.withColumn("__batch", batch)
+            .groupBy("app_id")
+            .agg(F.min_by(F.struct(*_SCORING_COLUMNS), "received_at").alias("r"),
+                 F.min("__batch").alias("__first"), F.max("__batch").alias("__last"))
+            .where(F.col("__first") == F.col("__last"))
+            .select("app_id", "r.*"))
 
 
 def stream_score_applications(spark: SparkSession, source: str, output: str, checkpoint: str,
                               model: Model, version: int, codes: DataFrame,
                               pattern: str = "*.parquet", once: bool = True,
                               files_per_batch: int | None = None):
-    """Score each application once, with a model fixed when the stream starts."""
+    """Score each application once, with a model fixed when the stream starts.
+
+    Each micro-batch's scores are written to ``output/batch_id=<n>`` with
+    overwrite, so a micro-batch replayed after a failure replaces its own
+    files: the table holds every application exactly once.
+    """
     apps = read_stream(spark, source, pattern, S.APPLICATIONS_SCHEMA, "loan_applications",
                        files_per_batch)
-    first = first_delivery_per_app(apps)
-    rows = cleaning.clean(first, key="app_id", closed_only=False, extra=["received_at"])
+    rows = cleaning.clean(new_applications(apps), key="app_id", closed_only=False,
+                          extra=["received_at"])
     scored = models.score(rows, model, codes, ["app_id", "received_at"])
     out = scored.select("app_id", F.col("received_at").alias("first_received_at"),
                         F.lit(version).cast("long").alias("version"),
                         F.lit(model.run_id).alias("run_id"), "margin", "prediction")
-    return _run(out, output, checkpoint, "score_applications", once=once)
+    root = output.rstrip("/")
+
+    def write_batch(frame: DataFrame, batch_id: int) -> None:
+        frame.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    writer = (out.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint).queryName("score_applications"))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
+    query = writer.start()
+    if once:
+        query.awaitTermination()
+    return query
 
 
 # Rows received more than this after their application time are ignored.
@@ -122,10 +139,12 @@ def first_on_time_per_app(apps: DataFrame) -> DataFrame:
 
     A stateful processor keyed by app_id remembers an emitted id until the
     watermark on applied_at (lagging ``LATE_LIMIT``) passes the application
-    time: an event-time timer then clears it. Any later copy would exceed the
-    lateness limit and is filtered out anyway, so state stays bounded by the
-    lateness window. The processor declares applied_at as its event-time
-    output, so the hourly aggregation downstream keeps a correct watermark.
+    time, when an event-time timer clears it; a later copy of the same
+    application would exceed the lateness limit and is filtered out before
+    the processor, so state stays bounded by the lateness window. Within a
+    micro-batch the earliest-received copy wins.
+    The processor declares applied_at as its event-time output, so the hourly
+    aggregation downstream keeps a correct watermark.
     """
     import pandas as pd
     from pyspark.sql.streaming.stateful_processor import StatefulProcessor
@@ -151,6 +170,8 @@ def first_on_time_per_app(apps: DataFrame) -> DataFrame:
             applied = pd.Timestamp(first["applied_at"].iloc[0])
             if applied.tzinfo is None:
                 applied = applied.tz_localize("UTC")
+            # cleared once the watermark (lagging the lateness limit) passes
+            # the application time: later copies are then filtered as late
             self.handle.registerTimer(int(applied.timestamp() * 1000) + 1)
             yield first
 

@@ -306,3 +306,78 @@ counts AS (SELECT run_id, {_METRICS_SELECT} FROM scores GROUP BY run_id),
 m AS ({_metric_formulas('counts', 'run_id,')})
 SELECT run_id, {DEFAULT_EXPERIMENT_SQL} AS experiment_id, 'Training' AS run_name, 'true' AS candidate,
        acc, roc, mse, mae, r2 FROM m"""
+
+
+# ---------------------------------------------------------------------------
+# Jobs that write tables
+# ---------------------------------------------------------------------------
+
+
+def encoded_loans_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write the all-numeric loan table to ``output/loans`` and its dictionary to ``output/dictionary``."""
+    clean = cleaning.clean_loans(read_raw_loans(spark, input_path))
+    coded = [c for c in S.TEXT_COLUMNS if c != "bad_loan"]
+    dictionary = encoding.fit_categories(clean, coded)
+    dictionary.write.mode("overwrite").parquet(f"{output_path}/dictionary")
+    stored = spark.read.parquet(f"{output_path}/dictionary")
+    encoding.encoded_loans(clean, stored).write.mode("overwrite").parquet(f"{output_path}/loans")
+
+
+def prepare_datasets_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write model-ready rows with their test flag to ``output/prepared`` and the dictionary beside them."""
+    clean = cleaning.clean_loans(read_raw_loans(spark, input_path))
+    encoding.fit_categories(clean, S.CODED_PREDICTORS).write.mode("overwrite").parquet(
+        f"{output_path}/dictionary")
+    stored = spark.read.parquet(f"{output_path}/dictionary")
+    prepared_rows = splitting.with_test_flag(encoding.select_features(clean, stored))
+    prepared_rows.write.mode("overwrite").parquet(f"{output_path}/prepared")
+
+
+def dedupe_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write each loan's row once to ``output/loans`` and copies per id to ``output/copies``."""
+    from loanframe.operators import quality
+
+    raw = read_raw_loans(spark, input_path)
+    quality.dedupe(raw).write.mode("overwrite").parquet(f"{output_path}/loans")
+    quality.copies_per_key(raw).write.mode("overwrite").parquet(f"{output_path}/copies")
+
+
+def validate_loans_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Quarantine failing raw rows with their failed checks; pass the others on unchanged.
+
+    ``output/quarantine`` holds every failing row with a ``failed_checks``
+    array; ``output/passed`` the rows that pass every check, as stored. One
+    scan computes both (the checked rows are materialized once).
+    """
+    from loanframe.operators import quality
+
+    raw = read_raw_loans(spark, input_path)
+    checked = materialize(quality.with_failures(raw, quality.raw_loan_checks()))
+    checked.where(F.size("failed_checks") > 0).write.mode("overwrite").parquet(
+        f"{output_path}/quarantine")
+    checked.where(F.size("failed_checks") == 0).drop("failed_checks").write.mode(
+        "overwrite").parquet(f"{output_path}/passed")
+
+
+def validate_applications_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write failing application rows with their failed checks to ``output``; rows are still scored."""
+    from loanframe.operators import quality
+    from loanframe.sources.tables import read_applications
+
+    apps = read_applications(spark, input_path)
+    (quality.with_failures(apps, quality.application_checks())
+     .where(F.size("failed_checks") > 0).write.mode("overwrite").parquet(output_path))
+
+
+class QualityGateFailed(AssertionError):
+    """The latest model does not reach the required ROC AUC on the fixed sample."""
+
+
+def quality_gate_job(spark: SparkSession, folder: str, experiment_id: str | None = None) -> dict:
+    """Run the quality gate and raise when it fails (for use as a build step)."""
+    from loanframe.plans.measures import quality_gate
+
+    row = quality_gate(spark, folder, experiment_id).collect()[0].asDict()
+    if not row["passed"]:
+        raise QualityGateFailed(f"roc {row['roc']} is not above {row['threshold']}: {row}")
+    return row

@@ -40,12 +40,13 @@ def net_return_by_grade(clean: DataFrame) -> DataFrame:
 def repeat_borrowers(clean: DataFrame, member: str = "member_id", key: str = "id") -> DataFrame:
     """Borrowers with two or more distinct closed loans: loans, bad loans, total net.
 
-    Copies of a loan are collapsed first (partially, before the shuffle); the
-    rows are clustered by borrower once, and both aggregations run on that
-    clustering.
+    Both aggregations are partially aggregated before their shuffles: copies
+    of a loan collapse within each task before rows move by (borrower, loan),
+    and each task sums its loans per borrower before rows move by borrower, so
+    neither a heavily copied loan nor a borrower with very many loans is
+    gathered whole into one task.
     """
     loans = (clean.where(F.col(member).isNotNull())
-             .repartition(member)
              .groupBy(member, key)
              .agg(F.max(_bad().cast("int")).alias("bad"), F.first("net").alias("net")))
     return (loans.groupBy(member)

@@ -16,7 +16,7 @@ from loanframe.functions.metrics import sigmoid
 from loanframe.operators import cleaning, models
 from loanframe.operators.models import Model, ModelNotFound, load_model, valid_artifacts
 from loanframe.operators.registry import latest_version
-from loanframe.operators.sizing import bounded_broadcast
+from loanframe.operators.encoding import encode
 from loanframe.plans.defaults import DEFAULT_NAME_SQL, PROD_CTE, VALID_CTE, default_model_name
 from loanframe.plans.loans import _clean_select, raw_loans
 from loanframe.plans.measures import _scores_cte
@@ -200,20 +200,16 @@ def dictionary_coverage(spark: SparkSession, folder: str, model_name: str | None
         _, model = production_model(spark, folder, model_name)
     except ModelNotFound:
         return spark.createDataFrame([], schema)
-    rows = clean_applications(spark, folder).select(*S.CODED_PREDICTORS)
-    known = (read_table(spark, folder, "category_codes")
-             .where(F.col("run_id") == F.lit(model.run_id))
-             .select("column_name", "value").distinct())
-    known = bounded_broadcast(known)
-    seen = rows
-    for c in S.CODED_PREDICTORS:
-        side = known.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"__v_{c}"), F.lit(True).alias(f"__seen_{c}"))
-        seen = seen.join(side, seen[c] == side[f"__v_{c}"], "left")
-    agg = seen.agg(F.count(F.lit(1)).alias("rows"), *[
+    rows = clean_applications(spark, folder).select(
+        *S.CODED_PREDICTORS, *[F.col(c).alias(f"__raw_{c}") for c in S.CODED_PREDICTORS])
+    dictionary = (read_table(spark, folder, "category_codes")
+                  .where(F.col("run_id") == F.lit(model.run_id))
+                  .select("column_name", "value", "code").dropDuplicates(["column_name", "value"]))
+    coded = encode(rows, dictionary, S.CODED_PREDICTORS)
+    agg = coded.agg(F.count(F.lit(1)).alias("rows"), *[
         e for c in S.CODED_PREDICTORS for e in (
-            F.count_if(F.col(c).isNull()).alias(f"n_{c}"),
-            F.count_if(F.col(c).isNotNull() & F.col(f"__seen_{c}").isNull()).alias(f"u_{c}"))])
+            F.count_if(F.col(f"__raw_{c}").isNull()).alias(f"n_{c}"),
+            F.count_if(F.col(f"__raw_{c}").isNotNull() & (F.col(c) == -1)).alias(f"u_{c}"))])
     return agg.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col("rows").alias("rows"),
                  F.col(f"n_{c}").alias("null_values"), F.col(f"u_{c}").alias("unseen_values"))

@@ -19,10 +19,12 @@ def test_clean_loans_is_one_narrow_stage(spark, small):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_dictionary_lookups_are_broadcast(spark, small):
-    plan = _plan(loans.encode_categories(spark, small))
-    assert plan.count("BroadcastHashJoin") == 6
-    assert "SortMergeJoin" not in plan
+def test_dictionary_lookups_need_no_shuffle(spark, small):
+    # small columns are inlined map lookups, larger ones broadcast hash joins
+    for query in (loans.encode_categories, loans.encoded_loans):
+        plan = _plan(query(spark, small))
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert "Exchange hashpartitioning" not in plan
 
 
 def test_single_model_scoring_has_no_python(spark, small):

@@ -98,3 +98,14 @@ def test_fill_missing_turns_null_and_nan_into_zero(spark):
     got = [r.x for r in encoding.fill_missing(df, ["x"]).collect()]
     assert got == [1.5, 0.0, 0.0]
     assert not any(math.isnan(v) for v in got)
+
+
+def test_column_profile_counts_nulls_and_distinct_values(spark):
+    from loanframe.operators import quality
+    df = spark.createDataFrame([("a", 1.0), ("a", None), (None, -0.0), ("A", 0.0), ("", float("nan"))],
+                               "s string, d double")
+    got = {r.column_name: (r.rows, r.nulls, r.distinct_values)
+           for r in quality.column_profile(df).collect()}
+    assert got == {"s": (5, 1, 3), "d": (5, 1, 3)}
+    empty = quality.column_profile(df.limit(0)).collect()
+    assert sorted((r.column_name, r.rows) for r in empty) == [("d", 0), ("s", 0)]

@@ -51,6 +51,7 @@ class Model:
     predictors: tuple
     weights: tuple
     intercept: float
+    registered_name: str | None = None
 
     @staticmethod
     def from_row(row) -> "Model":

@@ -7,6 +7,8 @@ the scored rows.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from loanframe.operators import cleaning, models
 from loanframe.operators.models import Model, ModelNotFound, load_model, valid_artifacts
 from loanframe.operators.registry import latest_version
 from loanframe.operators.encoding import encode
-from loanframe.plans.defaults import DEFAULT_NAME_SQL, PROD_CTE, VALID_CTE, default_model_name
+from loanframe.plans.defaults import DEFAULT_NAME_SQL, PROD_CTE, VALID_CTE
 from loanframe.plans.loans import _clean_select, raw_loans
 from loanframe.plans.measures import _scores_cte
 from loanframe.plans.portfolio import applications
@@ -28,15 +30,31 @@ from loanframe.sources.tables import read_table
 def production_model(spark: SparkSession, folder: str, model_name: str | None = None,
                      versions: DataFrame | None = None,
                      artifacts: DataFrame | None = None) -> tuple[int, Model]:
-    """(version, model) of the name's production version; fails when there is none."""
-    name = model_name or default_model_name(spark, folder)
+    """(version, model) of a name's production version, in one small query.
+
+    The model carries the chosen name as ``registered_name``.
+
+    Without a name, the first name (byte order) whose production version has a
+    valid saved model is used. Fails when the name has no Production version
+    or its run has no valid saved model.
+    """
     versions = versions if versions is not None else read_table(spark, folder, "model_versions")
     artifacts = artifacts if artifacts is not None else read_table(spark, folder, "model_artifacts")
-    rows = latest_version(versions).where(F.col("name") == F.lit(name)).collect()
-    if not rows:
-        raise ModelNotFound(f"model {name!r} has no Production version")
-    version, run_id = rows[0]["version"], rows[0]["run_id"]
-    return int(version), load_model(artifacts, run_id)
+    prod = latest_version(versions)
+    valid = valid_artifacts(artifacts).select("run_id", "predictors", "weights", "intercept")
+    if model_name is None:
+        rows = prod.join(valid, "run_id").orderBy("name").limit(1).collect()
+        if not rows:
+            raise ModelNotFound("no model name has a usable Production version")
+    else:
+        rows = (prod.where(F.col("name") == F.lit(model_name))
+                .join(valid, "run_id", "left").limit(1).collect())
+        if not rows:
+            raise ModelNotFound(f"model {model_name!r} has no Production version")
+        if rows[0]["weights"] is None:
+            raise ModelNotFound(f"the Production version of {model_name!r} has no valid saved model")
+    model = dataclasses.replace(Model.from_row(rows[0]), registered_name=rows[0]["name"])
+    return int(rows[0]["version"]), model
 
 
 def clean_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,14 +105,16 @@ def write_predictions(scored: DataFrame, output: str, model_name: str) -> None:
 def scoring_job(spark: SparkSession, folder: str, model_name: str | None = None,
                 output: str | None = None) -> DataFrame:
     """Score all applications with the production model, write them, return the written rows."""
-    name = model_name or default_model_name(spark, folder)
-    scored = score_applications(spark, folder, name)
+    version, model = production_model(spark, folder, model_name)
+    name = model_name or model.registered_name
+    scored = models.score(clean_applications(spark, folder), model,
+                          read_table(spark, folder, "category_codes"), ["app_id", "received_at"])
+    scored = scored.select("app_id", "received_at", F.lit(version).cast("long").alias("version"),
+                           F.lit(model.run_id).alias("run_id"), "margin", "prediction")
     out = output or new_work_dir(spark, "predictions")
     write_predictions(scored, out, name)
-    version = scored.select("version").limit(1).collect()
-    written = spark.read.parquet(out).where(F.col("model_name") == F.lit(name))
-    if version:
-        written = written.where(F.col("version") == F.lit(version[0][0]))
+    written = spark.read.parquet(out).where(
+        (F.col("model_name") == F.lit(name)) & (F.col("version") == F.lit(version)))
     return written.select("app_id", "received_at", F.col("version").cast("long"), "run_id",
                           "margin", "prediction")
 
@@ -115,9 +135,8 @@ FROM scores s JOIN arows a ON a.rid = s.rid JOIN prodrun p ON p.run_id = s.run_i
 def score_loan_book(spark: SparkSession, folder: str, model_name: str | None = None,
                     output: str | None = None) -> DataFrame:
     """Every raw loan row, whatever its status, scored by the production model and written."""
-    name = model_name or default_model_name(spark, folder)
     try:
-        version, model = production_model(spark, folder, name)
+        version, model = production_model(spark, folder, model_name)
     except ModelNotFound:
         schema = "id bigint, loan_status string, version bigint, run_id string, margin double, prediction int"
         return spark.createDataFrame([], schema)

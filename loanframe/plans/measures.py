@@ -18,7 +18,7 @@ from loanframe.operators.encoding import label_column
 from loanframe.operators.models import Model, confusion_by_model, load_model, valid_artifacts
 from loanframe.operators.registry import is_candidate, latest_version
 from loanframe.plans.defaults import (DEFAULT_EXPERIMENT_SQL, DEFAULT_RUN_SQL, PROD_CTE,
-                                      VALID_CTE, default_experiment, default_run)
+                                      VALID_CTE, default_experiment)
 from loanframe.plans.loans import CLEAN_CTE, GATE_SAMPLE_ROWS, _clean_select, _zero_sql, raw_loans
 from loanframe.sources.tables import read_table
 
@@ -80,11 +80,17 @@ _ONE_MODEL = f"{_ROWS_CTE}, {VALID_CTE}, {_scores_cte('test_', DEFAULT_RUN_SQL)}
 
 
 def _model(spark: SparkSession, folder: str, run_id: str | None):
+    """The requested (or default) saved model and the dictionary table; one small query."""
     artifacts = read_table(spark, folder, "model_artifacts")
-    r = run_id or default_run(spark, folder, artifacts)
-    if r is None:
-        raise models.ModelNotFound("no valid saved model")
-    return load_model(artifacts, r), read_table(spark, folder, "category_codes")
+    if run_id:
+        model = load_model(artifacts, run_id)
+    else:
+        rows = (valid_artifacts(artifacts).orderBy(F.col("saved_at").desc(), F.col("run_id"))
+                .limit(1).collect())
+        if not rows:
+            raise models.ModelNotFound("no valid saved model")
+        model = Model.from_row(rows[0])
+    return model, read_table(spark, folder, "category_codes")
 
 
 def labelled(clean: DataFrame) -> DataFrame:
@@ -273,13 +279,12 @@ def quality_gate(spark: SparkSession, folder: str, experiment_id: str | None = N
     e = experiment_id or default_experiment(spark, folder)
     runs = read_table(spark, folder, "model_runs").where(F.col("experiment_id") == F.lit(e))
     artifacts = valid_artifacts(read_table(spark, folder, "model_artifacts"))
-    latest = (runs.join(artifacts.select("run_id"), "run_id", "left_semi")
-              .orderBy(F.col("start_time").desc(), F.col("run_id")).select("run_id")
-              .limit(1).collect())
+    latest = (runs.select("run_id", "start_time").join(artifacts, "run_id")
+              .orderBy(F.col("start_time").desc(), F.col("run_id")).limit(1).collect())
     if not latest:
         raise models.ModelNotFound(f"experiment {e!r} has no run with a valid saved model")
-    run_id = latest[0][0]
-    model = load_model(artifacts, run_id)
+    model = Model.from_row(latest[0])
+    run_id = model.run_id
     sample = cleaning.clean_loans(raw_loans(spark, folder), GATE_SAMPLE_ROWS)
     sample = labelled(sample.where(~splitting.is_test()))
     scored = models.score(sample, model, read_table(spark, folder, "category_codes"),

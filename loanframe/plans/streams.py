@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanframe.plans.applications import production_model
-from loanframe.plans.defaults import DEFAULT_NAME_SQL, PROD_CTE, VALID_CTE, default_model_name
+from loanframe.plans.defaults import DEFAULT_NAME_SQL, PROD_CTE, VALID_CTE
 from loanframe.plans.loans import _clean_select
 from loanframe.plans.measures import _scores_cte
 from loanframe.plans.portfolio import applications
@@ -34,8 +34,7 @@ FROM ({_clean_select('raw_loans')}) c"""
 def stream_score_applications(spark: SparkSession, folder: str,
                               model_name: str | None = None) -> DataFrame:
     """Score the application feed as a stream, once per app_id; return the scores."""
-    name = model_name or default_model_name(spark, folder)
-    version, model = production_model(spark, folder, name)
+    version, model = production_model(spark, folder, model_name)
     output, checkpoint = _dirs(spark, "stream-score")
     jobs.stream_score_applications(spark, folder, output, checkpoint, model, version,
                                    read_table(spark, folder, "category_codes"),

@@ -156,7 +156,8 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
     batch for an Arrow batch of rows with one matrix product and emits only
     per-(model, group) counts, which Spark then sums: no (row, model) pairs
     are ever materialized or shuffled. Model batches are streamed to the
-    driver with ``toLocalIterator`` and bounded by ``models_per_pass``.
+    driver with ``toLocalIterator`` and bounded by ``models_per_pass``; when
+    more than one pass is needed the rows are materialized once first.
     Output: run_id, *group_cols, tp, fp, tn, fn.
     """
     spark = rows.sparkSession
@@ -168,6 +169,10 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
         + [T.StructField(n, T.LongType()) for n in ("tp", "fp", "tn", "fn")])
 
     valid = valid_artifacts(artifacts).select("run_id", "predictors", "weights", "intercept")
+    if valid.count() > models_per_pass:
+        # several passes over the rows: compute them once
+        from loanframe.operators.sizing import materialize
+        feats = materialize(feats)
     results = []
     batch: list[Model] = []
 

@@ -175,8 +175,7 @@ def evaluation_decisions(store: ModelStore, test: DataFrame) -> DataFrame:
 def evaluation_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Evaluate all experiments, register promotions, clear candidate tags; return decisions."""
     store = ModelStore(spark, store_root or new_work_dir(spark, "store"), seed=folder)
-    test = materialize(test_rows(spark, folder))
-    decisions = materialize(evaluation_decisions(store, test))
+    decisions = materialize(evaluation_decisions(store, test_rows(spark, folder)))
     rev = revision_now()
     added = decisions.where(F.col("promoted")).select(
         F.col("model_name").alias("name"), F.col("new_version").alias("version"),

@@ -243,3 +243,48 @@ known AS (SELECT DISTINCT column_name, value FROM category_codes WHERE run_id =
     f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS null_values, "
     f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT value FROM known WHERE column_name = '{c}')) "
     f"AS unseen_values FROM apps_clean" for c in S.CODED_PREDICTORS)
+
+
+# Loan statuses of the open book (outcome not yet known).
+OPEN_STATUSES = ["Current", "In Grace Period", "Late (16-30 days)", "Late (31-120 days)"]
+
+
+def expected_loss_by_grade(spark: SparkSession, folder: str,
+                           model_name: str | None = None) -> DataFrame:
+    """Per grade of the open book: loans, remaining principal and probability-weighted loss.
+
+    Open loans are those whose stored status is one of ``OPEN_STATUSES``.
+    Remaining principal is the amount lent minus payments so far, floored at 0
+    (missing payments count as 0). Each loan's default probability is
+    1 / (1 + exp(-margin)) under the production model; expected_loss sums
+    probability times remaining principal.
+    """
+    schema = ("grade string, open_loans bigint, remaining_principal double, "
+              "expected_loss double, mean_probability double")
+    try:
+        _, model = production_model(spark, folder, model_name)
+    except ModelNotFound:
+        return spark.createDataFrame([], schema)
+    book = raw_loans(spark, folder).where(F.col("loan_status").isin(OPEN_STATUSES))
+    rows = cleaning.clean(book, closed_only=False)
+    scored = models.score(rows, model, read_table(spark, folder, "category_codes"),
+                          ["id", "grade", "loan_amnt", "total_pymnt"])
+    remaining = F.greatest(F.col("loan_amnt") - F.coalesce("total_pymnt", F.lit(0.0)), F.lit(0.0))
+    q = sigmoid("margin")
+    return (scored.groupBy("grade")
+            .agg(F.count(F.lit(1)).alias("open_loans"),
+                 F.sum(remaining).alias("remaining_principal"),
+                 F.sum(q * remaining).alias("expected_loss"),
+                 F.avg(q).alias("mean_probability")))
+
+
+EXPECTED_LOSS_BY_GRADE_SQL = f"""WITH open_ AS ({_clean_select('(SELECT * FROM raw_loans WHERE loan_status IN (' + ", ".join(f"'{s}'" for s in OPEN_STATUSES) + '))', with_status=False)}),
+brows AS (SELECT row_number() OVER () AS rid, 0 AS label, * FROM open_),
+{VALID_CTE}, {PROD_CTE},
+prodrun AS (SELECT name, version, run_id FROM prod WHERE name = {DEFAULT_NAME_SQL}),
+{_scores_cte('brows', 'SELECT run_id FROM prodrun')}
+SELECT b.grade, count(*) AS open_loans,
+       sum(greatest(b.loan_amnt - coalesce(b.total_pymnt, 0.0), 0.0)) AS remaining_principal,
+       sum(1 / (1 + exp(-s.margin)) * greatest(b.loan_amnt - coalesce(b.total_pymnt, 0.0), 0.0)) AS expected_loss,
+       avg(1 / (1 + exp(-s.margin))) AS mean_probability
+FROM scores s JOIN brows b ON b.rid = s.rid GROUP BY b.grade"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanframe import schema as S
 from loanframe.functions.parsing import zero_fill
-from loanframe.operators.sizing import bounded_broadcast
+from loanframe.operators.sizing import bounded_broadcast, materialize
 
 UNSEEN_CODE = -1
 
@@ -101,6 +101,8 @@ def encode(df: DataFrame, dictionary: DataFrame, columns: list[str] | tuple,
                 out = _join_codes(out, F.broadcast(side), c)
                 joined.append(c)
     else:
+        # too large to bring to the driver: compute it once, then join
+        dictionary = materialize(dictionary)
         n = dictionary.count() if dictionary_rows is None else dictionary_rows
         for c in columns:
             side = dictionary.where(F.col("column_name") == c).select("value", "code")

@@ -47,11 +47,18 @@ def clean_loans_job(spark: SparkSession, input_path: str, output_path: str,
 
 
 def prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(features with label and is_test, dictionary of the coded predictors), materialized."""
+    """(features with label and is_test, dictionary of the coded predictors).
+
+    The features are persisted (memory, spilling to disk): fitting reads them
+    once per iteration. A lost executor's blocks are recomputed from the
+    short scan-and-project lineage.
+    """
+    from pyspark import StorageLevel
+
     clean = cleaning.clean_loans(raw_loans(spark, folder))
     dictionary, n = fitted_dictionary(clean, S.CODED_PREDICTORS)
     feats = encoding.select_features(clean, dictionary, dictionary_rows=n)
-    return materialize(splitting.with_test_flag(feats)), dictionary
+    return splitting.with_test_flag(feats).persist(StorageLevel.MEMORY_AND_DISK), dictionary
 
 
 def _fit(train: DataFrame, run_id: str = "", rows: int | None = None) -> Model:
@@ -62,6 +69,7 @@ def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients (position, term, weight) of the model fitted on the training loans."""
     feats, _ = prepared(spark, folder)
     model = _fit(feats.where(~F.col("is_test")))
+    feats.unpersist()
     return spark.createDataFrame(coefficient_rows(model), "position int, term string, weight double")
 
 
@@ -88,9 +96,11 @@ def training_job(spark: SparkSession, folder: str, experiment_id: str | None = N
     feats, dictionary = prepared(spark, folder)
     train = feats.where(~F.col("is_test"))
     test = feats.where(F.col("is_test"))
-    n_train, n_test = train.count(), test.count()
+    sizes = {r["is_test"]: r["count"] for r in feats.groupBy("is_test").count().collect()}
+    n_train, n_test = sizes.get(False, 0), sizes.get(True, 0)
     model = _fit(train, run, n_train)
     report = _test_metrics(test, model).collect()[0]
+    feats.unpersist()
 
     rev = revision_now()
     artifact = spark.createDataFrame(

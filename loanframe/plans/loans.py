@@ -250,14 +250,13 @@ FROM (SELECT DISTINCT column_name, value FROM (
     ") s WHERE value IS NOT NULL) d"
 
 
-def fitted_dictionary(clean: DataFrame, columns) -> tuple[DataFrame, int]:
-    """Fit the dictionary of ``columns`` and materialize it; return it with its row count.
+def fitted_dictionary(clean: DataFrame, columns) -> tuple[DataFrame, int | None]:
+    """The dictionary of ``columns`` fitted on ``clean`` (row count not yet known).
 
-    Materializing cuts the lineage (the fit is one full scan) so that the
-    coding step and any writer of the dictionary reuse the stored result.
+    Coding collects it once when it is small (the usual case: category
+    values, not rows) and materializes it before joining when it is not.
     """
-    dictionary = materialize(encoding.fit_categories(clean, columns))
-    return dictionary, dictionary.count()
+    return encoding.fit_categories(clean, columns), None
 
 
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Train -> evaluate -> promote -> score in a store built in a temporary folder."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +54,16 @@ def test_quality_gate_threshold_is_strict(spark, small):
     r = measures.quality_gate(spark, small).collect()[0]
     assert r.threshold == 0.8
     assert r.passed == (r.roc is not None and r.roc > 0.8)
+
+
+def test_recording_runs_twice_replaces_rows(spark, small, tmp_path):
+    root = str(tmp_path / "store")
+    first = jobs.record_runs(spark, small, store_root=root).collect()
+    second = jobs.record_runs(spark, small, store_root=root).collect()
+    assert sorted(r.run_id for r in first) == sorted(r.run_id for r in second)
+    store = ModelStore(spark, root)
+    assert store.runs().count() == len(first)
+    assert all(r.candidate == "true" and r.run_name == "Training" for r in second)
+    assert all(r.mse == pytest.approx(1 - r.acc) for r in second if r.acc is not None)
+    # the runs table is partitioned by experiment
+    assert any(name.startswith("experiment_id=") for name in os.listdir(os.path.join(root, "runs")))

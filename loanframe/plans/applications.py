@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanframe import schema as S
+from loanframe.functions.timeutil import utc_date
 from loanframe.functions.metrics import sigmoid
 from loanframe.operators import cleaning, models
 from loanframe.operators.models import Model, ModelNotFound, load_model, valid_artifacts
@@ -200,7 +201,7 @@ def application_score_monitor(spark: SparkSession, folder: str,
     rows = first_deliveries(clean_applications(spark, folder))
     scored = models.score(rows, model, read_table(spark, folder, "category_codes"),
                           ["app_id", "applied_at", "channel"])
-    return (scored.groupBy(F.to_date("applied_at").alias("applied_date"), "channel")
+    return (scored.groupBy(utc_date("applied_at").alias("applied_date"), "channel")
             .agg(F.count(F.lit(1)).alias("applications"),
                  F.count_if(F.col("prediction") == 1).alias("predicted_bad"),
                  F.avg(sigmoid("margin")).alias("mean_probability")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanframe import schema as S
+from loanframe.functions.timeutil import utc_date
 from loanframe.operators import cleaning, portfolio, quality
 from loanframe.plans.loans import CLEAN_CTE, _clean_select, _percent_sql, _EMP_SQL, raw_loans
 from loanframe.sources.tables import read_applications, table_path
@@ -146,7 +147,7 @@ def late_applications(spark: SparkSession, folder: str) -> DataFrame:
         F.min("applied_at").alias("applied_at"), F.min("received_at").alias("first_received"),
         F.count(F.lit(1)).alias("rows"))
     late = F.col("first_received") > F.col("applied_at") + F.expr("INTERVAL 1 HOUR")
-    return (per_app.groupBy(F.to_date("applied_at").alias("applied_date"))
+    return (per_app.groupBy(utc_date("applied_at").alias("applied_date"))
             .agg(F.count(F.lit(1)).alias("applications"),
                  F.count_if(late).alias("late"),
                  F.count_if(F.col("rows") > 1).alias("redelivered")))

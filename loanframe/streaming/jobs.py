@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanframe import schema as S
+from loanframe.functions.timeutil import utc_hour
 from loanframe.operators import cleaning, models
 from loanframe.operators.models import Model
 from loanframe.sources.tables import check_schema
@@ -226,7 +227,7 @@ def close_hours(spark: SparkSession, emitted: DataFrame, source_rows: DataFrame)
         rows = rows.where(F.col("applied_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
     firsts = rows.groupBy("app_id").agg(
         F.min_by(F.struct("applied_at", "addr_state", "loan_amnt"), "received_at").alias("r"))
-    tail = (firsts.groupBy(F.date_trunc("hour", "r.applied_at").alias("hour"),
+    tail = (firsts.groupBy(utc_hour("r.applied_at").alias("hour"),
                            F.col("r.addr_state").alias("addr_state"))
             .agg(F.count(F.lit(1)).alias("applications"),
                  F.sum("r.loan_amnt").alias("total_amount")))

@@ -109,3 +109,17 @@ def test_column_profile_counts_nulls_and_distinct_values(spark):
     assert got == {"s": (5, 1, 3), "d": (5, 1, 3)}
     empty = quality.column_profile(df.limit(0)).collect()
     assert sorted((r.column_name, r.rows) for r in empty) == [("d", 0), ("s", 0)]
+
+
+def test_utc_buckets_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from loanframe.functions.timeutil import utc_date, utc_hour
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.sql("SELECT TIMESTAMP '2019-01-01 23:45:00 UTC' AS t")
+        r = df.select(utc_date("t").alias("d"), F.unix_micros(utc_hour("t")).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert r.d == dt.date(2019, 1, 1)
+    assert r.h == int(dt.datetime(2019, 1, 1, 23, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)

@@ -67,3 +67,16 @@ def test_recording_runs_twice_replaces_rows(spark, small, tmp_path):
     assert all(r.mse == pytest.approx(1 - r.acc) for r in second if r.acc is not None)
     # the runs table is partitioned by experiment
     assert any(name.startswith("experiment_id=") for name in os.listdir(os.path.join(root, "runs")))
+
+
+def test_validation_job_splits_rows_into_quarantine_and_passed(spark, small, tmp_path):
+    from loanframe.sources.tables import table_path
+    out = str(tmp_path / "checked")
+    jobs.validate_loans_job(spark, table_path(small, "raw_loans"), out)
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    passed = spark.read.parquet(f"{out}/passed")
+    total = spark.read.parquet(table_path(small, "raw_loans")).count()
+    assert quarantined.count() + passed.count() == total
+    assert quarantined.where(F.size("failed_checks") == 0).count() == 0
+    assert quarantined.where(F.array_contains("failed_checks", None)).count() == 0
+    assert "failed_checks" not in passed.columns

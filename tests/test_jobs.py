@@ -78,5 +78,5 @@ def test_validation_job_splits_rows_into_quarantine_and_passed(spark, small, tmp
     total = spark.read.parquet(table_path(small, "raw_loans")).count()
     assert quarantined.count() + passed.count() == total
     assert quarantined.where(F.size("failed_checks") == 0).count() == 0
-    assert quarantined.where(F.array_contains("failed_checks", None)).count() == 0
+    assert quarantined.where(F.exists("failed_checks", lambda x: x.isNull())).count() == 0
     assert "failed_checks" not in passed.columns

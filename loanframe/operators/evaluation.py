@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanframe.functions.metrics import confusion_sums, metric_columns, sigmoid
+from loanframe.operators.sizing import materialize
 
 METRICS = ["acc", "roc", "mse", "mae", "r2"]
 
@@ -49,9 +50,11 @@ def auc_exact(scored: DataFrame, margin: str = "margin", label: str = "label",
     rows with an equal margin) / (positives * negatives).
     """
     spark = scored.sparkSession
-    by_margin = (scored.groupBy(F.col(margin).alias("m"))
-                 .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                      F.count_if(F.col(label) == 0).alias("neg")))
+    # counts per distinct margin, computed once: the quantile pass and the
+    # ranking pass both read them
+    by_margin = materialize(scored.groupBy(F.col(margin).alias("m"))
+                            .agg(F.count_if(F.col(label) == 1).alias("pos"),
+                                 F.count_if(F.col(label) == 0).alias("neg")))
     n_buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = by_margin.approxQuantile("m", probs, 0.001) if probs else []

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from loanframe import schema as S
 from loanframe.functions.parsing import zero_fill
 from loanframe.operators.encoding import UNSEEN_CODE, encode
-from loanframe.operators.sizing import bounded_broadcast
 
 
 

@@ -17,7 +17,7 @@ from loanframe import schema as S
 from loanframe.functions.timeutil import utc_date
 from loanframe.functions.metrics import sigmoid
 from loanframe.operators import cleaning, models
-from loanframe.operators.models import Model, ModelNotFound, load_model, valid_artifacts
+from loanframe.operators.models import Model, ModelNotFound, valid_artifacts
 from loanframe.operators.registry import latest_version
 from loanframe.operators.encoding import encode
 from loanframe.plans.defaults import DEFAULT_NAME_SQL, PROD_CTE, VALID_CTE

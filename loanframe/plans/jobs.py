@@ -18,7 +18,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loanframe import schema as S
 from loanframe.operators import cleaning, encoding, evaluation, models, registry, splitting
@@ -26,7 +25,7 @@ from loanframe.operators.models import Model, confusion_by_model, valid_artifact
 from loanframe.operators.sizing import materialize
 from loanframe.operators.training import coefficient_rows, fit_logistic as fit_model
 from loanframe.plans.defaults import DEFAULT_EXPERIMENT_SQL, PROD_CTE, VALID_CTE, default_experiment
-from loanframe.plans.loans import CLEAN_CTE, fitted_dictionary, raw_loans
+from loanframe.plans.loans import fitted_dictionary, raw_loans
 from loanframe.plans.measures import (_METRICS_SELECT, _ROWS_CTE, _metric_formulas, _scores_cte,
                                       test_rows)
 from loanframe.session import new_work_dir

@@ -9,11 +9,9 @@ checks of the Spark plans).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanframe import schema as S
 from loanframe.operators import cleaning, encoding, splitting
-from loanframe.operators.sizing import materialize
 from loanframe.sources.tables import read_raw_loans, table_path
 
 # Row count of the repeatable sample the quality gate uses.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanframe.plans.applications import production_model
 from loanframe.plans.defaults import DEFAULT_NAME_SQL, PROD_CTE, VALID_CTE

@@ -80,3 +80,18 @@ def test_validation_job_splits_rows_into_quarantine_and_passed(spark, small, tmp
     assert quarantined.where(F.size("failed_checks") == 0).count() == 0
     assert quarantined.where(F.exists("failed_checks", lambda x: x.isNull())).count() == 0
     assert "failed_checks" not in passed.columns
+
+
+def test_command_line_jobs_write_their_tables(spark, small, tmp_path):
+    from loanframe.__main__ import main
+    from loanframe.sources.tables import table_path
+    raw = table_path(small, "raw_loans")
+    main(["clean", "--input", raw, "--output", str(tmp_path / "clean")])
+    main(["prepare", "--input", raw, "--output", str(tmp_path / "prepared")])
+    main(["dedupe", "--input", raw, "--output", str(tmp_path / "dedupe")])
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    prepared = spark.read.parquet(str(tmp_path / "prepared" / "prepared"))
+    assert clean.count() == prepared.count()
+    assert spark.read.parquet(str(tmp_path / "prepared" / "dictionary")).count() > 0
+    deduped = spark.read.parquet(str(tmp_path / "dedupe" / "loans"))
+    assert deduped.count() == deduped.select("id").distinct().count()

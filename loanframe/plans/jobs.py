@@ -15,6 +15,7 @@ the delivered model tables, so the delivered tables are never modified.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def training_job(spark: SparkSession, folder: str, experiment_id: str | None = N
     e = experiment_id or default_experiment(spark, folder)
     store = ModelStore(spark, store_root or new_work_dir(spark, "store"), seed=folder)
     run = run_id or uuid.uuid4().hex
-    started = F.current_timestamp()
+    started = F.lit(datetime.now(timezone.utc))
 
     feats, dictionary = prepared(spark, folder)
     train = feats.where(~F.col("is_test"))

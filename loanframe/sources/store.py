@@ -21,6 +21,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql import functions as F
 
 from loanframe import schema as S
@@ -60,7 +61,8 @@ class ModelStore:
         _, schema = _SEED[table]
         path = self._path(table)
         try:
-            df = self.spark.read.parquet(path)
+            declared = StructType([*schema.fields, StructField("revision", LongType())])
+            df = self.spark.read.schema(declared).parquet(path)
         except Exception as err:  # path does not exist yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
                     or "UNABLE_TO_INFER_SCHEMA" in str(err):

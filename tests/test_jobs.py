@@ -95,3 +95,10 @@ def test_command_line_jobs_write_their_tables(spark, small, tmp_path):
     assert spark.read.parquet(str(tmp_path / "prepared" / "dictionary")).count() > 0
     deduped = spark.read.parquet(str(tmp_path / "dedupe" / "loans"))
     assert deduped.count() == deduped.select("id").distinct().count()
+
+
+def test_training_record_keeps_experiment_and_times(spark, small, tmp_path):
+    jobs.training_job(spark, small, experiment_id="007", store_root=str(tmp_path / "store"), run_id="r1").collect()
+    run = ModelStore(spark, str(tmp_path / "store")).runs().where("run_id = 'r1'").first()
+    assert run["experiment_id"] == "007"
+    assert run["start_time"] < run["end_time"]

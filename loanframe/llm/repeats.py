@@ -11,22 +11,65 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from loanframe.llm.scratch import materialize
 
 
-def string_buckets(raw: bytes, length: int = 50) -> np.ndarray:
-    """Bucket id of the `length`-byte string at each offset.
+def _refined(ids: np.ndarray, later: np.ndarray, salt: int) -> np.ndarray:
+    """New bucket ids from the bucket at an offset and the one at a later offset."""
+    ids = (ids * np.uint64(0x9E3779B97F4A7C15)) ^ (later + np.uint64(salt))
+    ids = (ids ^ (ids >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return ids ^ (ids >> np.uint64(29))
+
+
+def string_buckets(raw: bytes, length: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """(anchor, bucket) of the `length`-byte string at each offset.
 
     Buckets start from single bytes; each round refines them by the bucket id
     at a later offset and reuses the refined ids, doubling the bytes compared.
+    The anchor is the least bucket id of the shorter strings inside, so equal
+    strings have equal anchors, and neighbouring strings mostly share one.
     """
-    ids, width = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1), 1
     if len(raw) < length:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    ids, width, anchors = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1), 1, None
     while width < length:
+        if anchors is None and 4 * width >= length:
+            anchors, short = ids, width
         step = min(width, length - width)
-        ids = (ids[:-step] * np.uint64(0x9E3779B97F4A7C15)) ^ (ids[step:] + np.uint64(width))
-        ids = (ids ^ (ids >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        ids ^= ids >> np.uint64(29)
+        ids = _refined(ids[:-step], ids[step:], width)
         width += step
-    return ids.view(np.int64)
+    if anchors is None:
+        return ids, ids
+    covered = 1
+    while covered < length - short + 1:
+        step = min(covered, length - short + 1 - covered)
+        anchors = np.minimum(anchors[:-step], anchors[step:])
+        covered += step
+    return anchors, ids
+
+
+def _segments(anchors: np.ndarray, ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, last, id) of each run of up to `length` strings with one anchor; equal ids mean equal text."""
+    if not len(ids):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), ids
+    starts = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
+    place = np.arange(len(ids)) - np.repeat(starts, np.diff(starts, append=len(ids)))
+    first = np.flatnonzero(place % length == 0)
+    last = np.append(first[1:], len(ids)) - 1
+    return first, last, _refined(_refined(ids[first], ids[last], 101), (last - first).astype(np.uint64), 103)
+
+
+def _inside(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` places lie in one of the ranges."""
+    edges = np.zeros(size + 1, np.int64)
+    np.add.at(edges, first, 1)
+    np.add.at(edges, last + 1, -1)
+    return np.cumsum(edges)[:-1] > 0
+
+
+def _table(rows: list[tuple[int, list[np.ndarray]]], names: list[str]) -> pd.DataFrame:
+    """Rows of a document id and equally long id columns, as one frame."""
+    columns = {"doc_id": np.repeat([doc for doc, _ in rows], [len(ids[0]) for _, ids in rows])} if rows else {"doc_id": []}
+    for place, name in enumerate(names):
+        columns[name] = np.concatenate([ids[place] for _, ids in rows]).view(np.int64) if rows else []
+    return pd.DataFrame(columns)
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -35,33 +78,61 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     A byte goes when a `length`-byte string over it also starts in a document
     with a smaller id, judged on the input. Null texts count as empty; texts
     shorter than `length` stay whole.
+
+    Runs of neighbouring strings (segments) are compared first, one row each.
+    Single strings are compared only where an anchor has several different
+    segments, and only in the first document of each. Buckets are 64-bit ids.
     """
-    def buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                found = np.unique(string_buckets((text or "").encode(), length))
-                yield pd.DataFrame({"doc_id": doc_id, "bucket": found})
+                anchors, ids = string_buckets((text or "").encode(), length)
+                first, _, segments = _segments(anchors, ids, length)
+                segments, places = np.unique(segments, return_index=True)
+                rows.append((doc_id, [anchors[first[places]], segments]))
+            yield _table(rows, ["anchor", "segment"])
+
+    def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for doc_id, text, wanted in zip(frame["doc_id"], frame["text"], frame["segments"]):
+                anchors, ids = string_buckets((text or "").encode(), length)
+                first, last, segments = _segments(anchors, ids, length)
+                chosen = np.isin(segments.view(np.int64), wanted)
+                rows.append((doc_id, [np.unique(ids[_inside(first[chosen], last[chosen], len(ids))])]))
+            yield _table(rows, ["bucket"])
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for doc_id, text, repeated in zip(frame["doc_id"], frame["text"], frame["repeated"]):
                 raw = (text or "").encode()
-                gone = np.zeros(len(raw) + 1, np.int64)
-                if repeated is not None:
-                    starts = np.flatnonzero(np.isin(string_buckets(raw, length), np.asarray(repeated, np.int64)))
-                    np.add.at(gone, starts, 1)
-                    np.add.at(gone, starts + length, -1)
-                covered = np.cumsum(gone)[:-1] > 0
-                spans = int(np.count_nonzero(np.diff(np.concatenate(([0], covered.view(np.int8)))) == 1))
+                covered = np.zeros(len(raw), bool)
+                if repeated is not None and len(raw) >= length:
+                    anchors, ids = string_buckets(raw, length)
+                    first, last, segments = _segments(anchors, ids, length)
+                    whole = np.isin(segments.view(np.int64), repeated)
+                    single = np.flatnonzero(np.isin(ids.view(np.int64), repeated))
+                    covered = _inside(np.append(first[whole], single), np.append(last[whole], single) + length - 1, len(raw))
+                spans = int(np.count_nonzero(np.diff(covered.view(np.int8), prepend=0) == 1))
                 rows.append((doc_id, len(raw), int(covered.sum()), spans, np.frombuffer(raw, np.uint8)[~covered].tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
+    def in_several(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select(key, "first")
+
     texts = documents.select("doc_id", "text")
-    held = materialize(texts.mapInPandas(buckets, "doc_id long, bucket long"))
-    first = held.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    later = held.join(first, "bucket").filter("doc_id > first").groupBy("doc_id").agg(F.collect_list("bucket").alias("repeated"))
-    return texts.join(later, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    marked = texts.mapInPandas(marks, "doc_id long, anchor long, segment long")
+    common = materialize(marked.join(in_several(marked, "anchor").select("anchor"), "anchor"))
+    owners = materialize(common.groupBy("anchor", "segment").agg(F.min("doc_id").alias("owner")))
+    unlike = owners.groupBy("anchor").agg(F.min("segment").alias("a"), F.max("segment").alias("b")).filter("a < b").select("anchor")
+    wanted = owners.join(unlike, "anchor").groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("segment").alias("segments"))
+    single = materialize(texts.join(wanted, "doc_id").mapInPandas(strings, "doc_id long, bucket long"))
+    later = single.join(in_several(single, "bucket"), "bucket").filter("doc_id > first").select("doc_id", "bucket").union(
+        common.join(owners, ["anchor", "segment"]).filter("doc_id > owner").select("doc_id", "segment"))
+    repeated = later.groupBy("doc_id").agg(F.collect_list("bucket").alias("repeated"))
+    return texts.join(repeated, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

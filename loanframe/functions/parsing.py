@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from loanframe.schema import GOOD_STATUS
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Employment length written as a single digit of years ('1 year', '7 years').
-YEARS_PATTERN = r"^[1-9] years?$"
+YEARS_PATTERN = r"^[1-9] years?\z"
 
 # A month as the book writes it: English abbreviation with initial capital, hyphen, four digits.
-MONTH_YEAR_PATTERN = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}$"
+MONTH_YEAR_PATTERN = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}\z"
 
 # Month abbreviations in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]

@@ -54,7 +54,8 @@ def _collected(dictionary: DataFrame, columns) -> dict | None:
     maps: dict = {c: {} for c in columns}
     for r in rows:
         if r["value"] is not None:
-            maps[r["column_name"]][r["value"]] = int(r["code"])
+            codes = maps[r["column_name"]]
+            codes[r["value"]] = min(int(r["code"]), codes.get(r["value"], int(r["code"])))
     return maps
 
 
@@ -78,8 +79,8 @@ def encode(df: DataFrame, dictionary: DataFrame, columns: list[str] | tuple,
            dictionary_rows: int | None = None) -> DataFrame:
     """Replace each of ``columns`` by its dictionary code; null and unseen values get -1.
 
-    ``dictionary`` holds ``(column_name, value, code)`` rows, one per
-    (column, value). When it has at most ``COLLECT_MAX_ENTRIES`` entries for
+    ``dictionary`` holds ``(column_name, value, code)`` rows; of repeated
+    entries the smallest code counts. When it has at most ``COLLECT_MAX_ENTRIES`` entries for
     these columns it is collected once: small columns become inlined map
     literals and larger ones are broadcast (their size is then known). A
     dictionary beyond that bound is joined per column, broadcast only when its
@@ -102,7 +103,7 @@ def encode(df: DataFrame, dictionary: DataFrame, columns: list[str] | tuple,
                 joined.append(c)
     else:
         # too large to bring to the driver: compute it once, then join
-        dictionary = materialize(dictionary)
+        dictionary = materialize(dictionary.groupBy("column_name", "value").agg(F.min("code").alias("code")))
         n = dictionary.count() if dictionary_rows is None else dictionary_rows
         for c in columns:
             side = dictionary.where(F.col("column_name") == c).select("value", "code")

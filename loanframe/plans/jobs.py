@@ -57,6 +57,7 @@ def prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
     clean = cleaning.clean_loans(raw_loans(spark, folder))
     dictionary, n = fitted_dictionary(clean, S.CODED_PREDICTORS)
+    dictionary = materialize(dictionary)  # the saved codes are those the model learns from
     feats = encoding.select_features(clean, dictionary, dictionary_rows=n)
     return splitting.with_test_flag(feats).persist(StorageLevel.MEMORY_AND_DISK), dictionary
 
@@ -131,14 +132,21 @@ def training_job(spark: SparkSession, folder: str, experiment_id: str | None = N
 # ---------------------------------------------------------------------------
 
 
-def evaluation_decisions(store: ModelStore, test: DataFrame) -> DataFrame:
-    """Per experiment: best valid candidate vs production, both scored on ``test``."""
-    runs, versions = store.runs(), store.versions()
+def valid_candidates(store: ModelStore) -> DataFrame:
+    """Candidate runs whose saved model can be scored."""
+    valid_ids = valid_artifacts(store.artifacts()).select("run_id")
+    return store.runs().where(registry.is_candidate()).join(valid_ids, "run_id", "left_semi")
+
+
+def evaluation_decisions(store: ModelStore, test: DataFrame,
+                         candidates: DataFrame | None = None) -> DataFrame:
+    """Per experiment: best of ``candidates`` (default: all valid ones) vs production, scored on ``test``."""
+    versions = store.versions()
     artifacts, codes = store.artifacts(), store.dictionaries()
     experiments = store.experiments()
-    valid_ids = valid_artifacts(artifacts).select("run_id")
-    cands = (runs.where(registry.is_candidate()).select("run_id", "experiment_id")
-             .join(valid_ids, "run_id", "left_semi"))
+    if candidates is None:
+        candidates = valid_candidates(store)
+    cands = candidates.select("run_id", "experiment_id")
     prod = (experiments.select("experiment_id", "model_name")
             .join(registry.latest_version(versions)
                   .select(F.col("name").alias("model_name"),
@@ -183,19 +191,23 @@ def evaluation_decisions(store: ModelStore, test: DataFrame) -> DataFrame:
 
 
 def evaluation_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Evaluate all experiments, register promotions, clear candidate tags; return decisions."""
+    """Evaluate all experiments, register promotions, clear the evaluated runs' tags; return decisions.
+
+    A run that already has a version under a name gets no second one, so a
+    job stopped between its writes can be run again.
+    """
     store = ModelStore(spark, store_root or new_work_dir(spark, "store"), seed=folder)
-    decisions = materialize(evaluation_decisions(store, test_rows(spark, folder)))
+    candidates = materialize(valid_candidates(store))
+    decisions = materialize(evaluation_decisions(store, test_rows(spark, folder), candidates))
     rev = revision_now()
     added = decisions.where(F.col("promoted")).select(
         F.col("model_name").alias("name"), F.col("new_version").alias("version"),
         F.col("best_run_id").alias("run_id"), F.lit(registry.PRODUCTION).alias("stage"),
         F.current_timestamp().alias("created_at"),
         F.lit("promoted by evaluation").alias("description"))
-    store.append("versions", added, rev)
-    runs = store.runs()
-    cleared = runs.where(registry.is_candidate()).withColumn("tags", registry.cleared_tags())
-    store.append("runs", materialize(cleared), rev)
+    known = store.versions().select("name", "run_id")
+    store.append("versions", materialize(added.join(known, ["name", "run_id"], "left_anti")), rev)
+    store.append("runs", candidates.withColumn("tags", registry.cleared_tags()), rev)
     return decisions
 
 

@@ -30,7 +30,7 @@ from loanframe.sources.tables import read_table
 _KEYS = {
     "runs": ["run_id"],
     "artifacts": ["run_id"],
-    "dictionaries": ["run_id", "column_name", "value"],
+    "dictionaries": ["run_id"],
     "versions": ["name", "version"],
 }
 _SEED = {
@@ -88,7 +88,9 @@ class ModelStore:
         if len(parts) == 1 and self.seed and written is None:
             return rows.drop("revision")
         latest = Window.partitionBy(*_KEYS[table]).orderBy(F.col("revision").desc())
-        return (rows.withColumn("__rank", F.row_number().over(latest))
+        # a dictionary is saved as a whole: all rows of its last save count
+        place = F.rank() if table == "dictionaries" else F.row_number()
+        return (rows.withColumn("__rank", place.over(latest))
                 .where(F.col("__rank") == 1).drop("__rank", "revision"))
 
     def runs(self) -> DataFrame:

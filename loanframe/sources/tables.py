@@ -39,22 +39,14 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
                 f"expected {field.dataType.simpleString()}")
 
 
-# (application id, path, declared schema) already checked in this process.
-_CHECKED: set = set()
-
-
 def read_declared(spark: SparkSession, path: str, declared: T.StructType, what: str) -> DataFrame:
     """Read Parquet at ``path`` with a declared schema.
 
     The schema is applied rather than inferred, so the scan reads only the
-    declared columns; the file footers are checked first (once per path and
-    application) so that a missing column fails loudly instead of reading as
-    nulls.
+    declared columns; the stored schema is checked first, on every read, so
+    that a missing column fails loudly instead of reading as nulls.
     """
-    key = (spark.sparkContext.applicationId, path, declared.json())
-    if key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, declared, what)
-        _CHECKED.add(key)
+    check_schema(spark.read.parquet(path).schema, declared, what)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -123,3 +123,16 @@ def test_utc_buckets_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert r.d == dt.date(2019, 1, 1)
     assert r.h == int(dt.datetime(2019, 1, 1, 23, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+
+def test_repeated_dictionary_entries_give_one_code_on_every_path(spark, monkeypatch):
+    from loanframe.operators import encoding
+
+    codes = spark.createDataFrame([("grade", "A", 1), ("grade", "A", 0), ("grade", "B", 2)],
+                                  "column_name string, value string, code int")
+    rows = spark.createDataFrame([(1, "A"), (2, "B"), (3, None), (4, "Z")], "id int, grade string")
+    for limit, inline in ((50_000, 64), (50_000, 0), (0, 64)):
+        monkeypatch.setattr(encoding, "COLLECT_MAX_ENTRIES", limit)
+        monkeypatch.setattr(encoding, "INLINE_MAX_PER_COLUMN", inline)
+        got = sorted((r["id"], r["grade"]) for r in encoding.encode(rows, codes, ["grade"]).collect())
+        assert got == [(1, 0), (2, 2), (3, -1), (4, -1)]

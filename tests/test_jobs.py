@@ -102,3 +102,12 @@ def test_training_record_keeps_experiment_and_times(spark, small, tmp_path):
     run = ModelStore(spark, str(tmp_path / "store")).runs().where("run_id = 'r1'").first()
     assert run["experiment_id"] == "007"
     assert run["start_time"] < run["end_time"]
+
+
+def test_saving_a_run_again_replaces_its_whole_dictionary(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path / "store"))
+    for revision, values in enumerate((["A", "B"], ["C"]), 1):
+        rows = [("r", "grade", value, code) for code, value in enumerate(values)]
+        store.append("dictionaries", spark.createDataFrame(
+            rows, "run_id string, column_name string, value string, code int"), revision)
+    assert [(r["value"], r["code"]) for r in store.dictionaries().collect()] == [("C", 0)]

@@ -76,6 +76,23 @@ def test_repeats_go_from_the_later_document(documents):
     assert [found[k]["n_removed"] for k in range(5)] == [0, found[1]["n_bytes"], 0, 0, 0] and found[1]["n_spans"] == 1
 
 
+def test_repeats_equal_a_search_of_every_string(spark):
+    rng = np.random.default_rng(3)
+    letters = "".join(rng.choice(list("abcd é"), 1500))
+    texts = {k: ("=" * (40 + 9 * k) + letters[start:start + size]).encode() for k, (start, size) in
+             enumerate(zip(rng.integers(0, 1200, 30).tolist(), rng.integers(10, 400, 30).tolist()))}
+    rows = spark.createDataFrame([(k, raw.decode()) for k, raw in texts.items()], "doc_id long, text string")
+    first = {}
+    for k, raw in texts.items():
+        for at in range(len(raw) - 49):
+            first.setdefault(raw[at:at + 50], k)
+    for row in repeats.remove_repeats(rows).collect():
+        raw = texts[row["doc_id"]]
+        gone = {at + n for at in range(len(raw) - 49) if first[raw[at:at + 50]] < row["doc_id"] for n in range(50)}
+        assert bytes(row["kept"]) == bytes(x for at, x in enumerate(raw) if at not in gone)
+        assert row["n_removed"] == len(gone) and row["n_spans"] == sum(at - 1 not in gone for at in gone)
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://a", "x" * 200), (1, "http://b", "x" * 200), (2, None, None), (4, "http://c", "é\r\n\r\n")]
     target = f"file://{tmp_path}/archives"

@@ -76,7 +76,7 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, distance: int =
     smallest doc_id that links reach. Null and empty texts have fingerprint 0.
     Equal fingerprints are merged first, so copies cost one row. Two linked
     fingerprints agree in at least one of four 16-bit blocks: each block value
-    is one task's trie, and a task returns spanning links, not all pairs.
+    has its own trie, which gives spanning links, not all pairs.
     """
     if not 0 <= distance < BLOCKS:
         raise ValueError("distance must be 0 to 3")
@@ -86,18 +86,36 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, distance: int =
             values = np.array([fingerprint(x.as_py(), shingle_words) for x in batch.column("text")], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "print"])
 
-    def links(group: pd.DataFrame) -> pd.DataFrame:
-        values = np.sort(group["print"].to_numpy().view(np.uint64))
-        found = _spanning_links(values, distance)
-        signed = values.view(np.int64)
-        return pd.DataFrame({"a": [signed[i] for i, _ in found], "b": [signed[j] for _, j in found]}, dtype="int64")
+    def groups(frames: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+        parts, last = [], None
+        for frame in frames:
+            keys, values = frame["key"].to_numpy(), frame["print"].to_numpy().view(np.uint64)
+            starts = np.flatnonzero(np.diff(keys, prepend=-1))
+            for key, part in zip(keys[starts], np.split(values, starts[1:])):
+                if parts and key != last:
+                    yield np.sort(np.concatenate(parts))
+                    parts = []
+                parts.append(part)
+                last = key
+        if parts:
+            yield np.sort(np.concatenate(parts))
+
+    def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
+        for values in groups(frames):
+            if len(values) > 1:
+                signed = values.view(np.int64)
+                found += [(signed[i], signed[j]) for i, j in _spanning_links(values, distance)]
+            if len(found) > 10_000:
+                yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+                found = []
+        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     hashed = materialize(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(prints, "doc_id long, print long"))
     lowest = hashed.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     blocks = lowest.select("print", F.explode(F.array(*(
-        F.struct(F.lit(k).alias("block"), F.shiftrightunsigned("print", 16 * k).bitwiseAND(F.lit(65535)).alias("value"))
-        for k in range(BLOCKS)))).alias("part")).select("print", "part.*")
-    pairs = blocks.groupBy("block", "value").applyInPandas(links, "a long, b long")
+        F.shiftrightunsigned("print", 16 * k).bitwiseAND(F.lit(65535)) + (k << 16) for k in range(BLOCKS)))).alias("key"))
+    pairs = blocks.repartition("key").sortWithinPartitions("key").mapInPandas(links, "a long, b long")
     reached = connected_components(pairs)
     labelled = lowest.join(reached, lowest["print"] == reached["node"], "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component"))

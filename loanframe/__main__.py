@@ -31,16 +31,21 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", "raw loans -> quarantine and passing rows", "--input", "--output")
     add("validate-applications", "applications -> quarantine", "--input", "--output")
     add("train", "train, measure, save and record a candidate", "--tables", "--store",
-        "--experiment")
+        "--experiment", "--model")
     add("evaluate", "evaluate candidates, promote, clear tags", "--tables", "--store")
-    add("score", "score applications with a production model", "--tables", "--model",
-        "--output")
-    add("score-book", "score the loan book with a production model", "--tables", "--model",
+    add("promote", "register winners by logged metrics", "--tables", "--store")
+    add("score", "score applications with a production model", "--tables", "--store", "--model",
         "--output")
+    add("score-book", "score the loan book with a production model", "--tables", "--store",
+        "--model", "--output")
     add("quality-gate", "fail when the latest model's roc is not above 0.8", "--tables",
-        "--experiment")
+        "--store", "--experiment")
+    add("release", "train, gate, promote and score in one store", "--tables", "--store",
+        "--experiment", "--run", "--output")
     add("stream-clean", "clean loan files as they land", "--input", "--output",
         "--checkpoint", "--pattern")
+    add("stream-score", "score applications as they land", "--tables", "--store", "--model",
+        "--input", "--output", "--checkpoint", "--pattern")
     add("stream-hourly", "hourly applications per state from the feed", "--input",
         "--output", "--checkpoint", "--pattern")
     return p
@@ -66,20 +71,30 @@ def main(argv=None) -> None:
     elif job == "validate-applications":
         jobs.validate_applications_job(spark, args.input, args.output)
     elif job == "train":
-        row = jobs.training_job(spark, args.tables, args.experiment, store_root=args.store)
+        row = jobs.training_job(spark, args.tables, args.experiment, args.model, args.store)
         print(json.dumps(row.collect()[0].asDict()))
     elif job == "evaluate":
         for r in jobs.evaluation_job(spark, args.tables, args.store).collect():
             print(json.dumps(r.asDict()))
+    elif job == "promote":
+        jobs.promotion_job(spark, args.tables, args.store)
     elif job == "score":
-        applications.scoring_job(spark, args.tables, args.model, args.output)
+        applications.scoring_job(spark, args.tables, args.model, args.output, args.store)
     elif job == "score-book":
-        applications.score_loan_book(spark, args.tables, args.model, args.output)
+        applications.score_loan_book(spark, args.tables, args.model, args.output, args.store)
+    elif job == "release":
+        jobs.release_and_score(spark, args.tables, args.experiment, args.store, args.output, args.run)
     elif job == "quality-gate":
-        print(json.dumps(jobs.quality_gate_job(spark, args.tables, args.experiment), default=str))
+        print(json.dumps(jobs.quality_gate_job(spark, args.tables, args.experiment, args.store), default=str))
     elif job == "stream-clean":
         streams.stream_clean_loans(spark, args.input, args.output, args.checkpoint,
                                    args.pattern or "*.parquet", once=False).awaitTermination()
+    elif job == "stream-score":
+        version, model = applications.production_model(spark, args.tables, args.model, args.store)
+        streams.stream_score_applications(
+            spark, args.input, args.output, args.checkpoint, model, version,
+            applications.saved_codes(spark, args.tables, args.store), args.pattern or "*.parquet",
+            once=False).awaitTermination()
     elif job == "stream-hourly":
         streams.stream_hourly_applications(spark, args.input, args.output, args.checkpoint,
                                            args.pattern or "*.parquet",

@@ -81,32 +81,22 @@ def auc_exact(scored: DataFrame, margin: str = "margin", label: str = "label",
         .alias("auc"))
 
 
-# Relative resolution of the approximate AUC's margin bins: margins that agree
-# in sign, binary exponent and the top 11 bits of the mantissa share a bin.
-_MANTISSA_BITS = 11
-
-
-def margin_bin(margin: str = "margin"):
-    """A monotone bin of a margin with relative width 2**-11 (bounded number of bins)."""
-    m = F.col(margin)
-    a = F.abs(m)
-    e = F.floor(F.log2(a))
-    frac = F.floor((a / F.pow(F.lit(2.0), e) - 1) * (1 << _MANTISSA_BITS))
-    mag = (e + 1100) * (1 << _MANTISSA_BITS) + frac
-    return (F.when(a == 0, F.lit(0.0))
-            .when(a < 1e-300, F.signum(m))
-            .otherwise(F.signum(m) * (mag + 2)))
-
-
-def auc_approx(scored: DataFrame, margin: str = "margin", label: str = "label") -> DataFrame:
-    """positives, negatives and an approximate margin-based AUC in one scan.
-
-    Margins are binned with a fixed relative resolution, so the number of bins
-    is bounded whatever the number of rows; rows sharing a bin count as ties.
-    The single partial aggregation per bin is followed by a running sum over
-    the (bounded) bins.
+def auc_approx(scored: DataFrame, margin: str = "margin", label: str = "label",
+               bins: int = 1000) -> DataFrame:
+    """positives, negatives and an approximate margin-based AUC in two scans.
+
+    The first scan sketches the margin quantiles of each label, the second
+    counts rows per bin between them; rows sharing a bin count as ties. A bin
+    holds about 1/``bins`` of either label besides rows tied on one margin, so
+    the error stays near that share wherever the margins lie.
     """
-    bins = (scored.groupBy(margin_bin(margin).alias("bin"))
+    points = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+    sketches = (scored.where(F.col(label).isin(0, 1)).groupBy(label)
+                .agg(F.percentile_approx(margin, points, F.lit(10 * bins)).alias("cuts")).collect())
+    cuts = sorted({c for r in sketches for c in r["cuts"] or [] if math.isfinite(c)})
+    binned = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=margin, outputCol="bin",
+                        handleInvalid="keep").transform(scored.select(margin, label))
+    bins = (binned.groupBy("bin")
             .agg(F.count_if(F.col(label) == 1).alias("pos"),
                  F.count_if(F.col(label) == 0).alias("neg")))
     below = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

@@ -117,6 +117,8 @@ def score(df: DataFrame, model: Model, codes: DataFrame, keep: list[str]) -> Dat
 
 # Models scored per pass over the rows; bounds what is broadcast per pass.
 MODELS_PER_PASS = 2000
+# Rows multiplied at once; bounds the margins held in memory.
+ROWS_PER_BLOCK = 1000
 
 
 def _model_tables(models: list[Model], dictionaries: dict) -> dict:
@@ -152,12 +154,13 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
 
     ``rows`` carries the clean predictors (coded columns as text), ``label``
     and ``group_cols``. Each task computes the margins of all models of a
-    batch for an Arrow batch of rows with one matrix product and emits only
-    per-(model, group) counts, which Spark then sums: no (row, model) pairs
+    batch for blocks of rows with one matrix product and emits, once at its
+    end, per-(model, group) counts, which Spark then sums: no (row, model) pairs
     are ever materialized or shuffled. Model batches are streamed to the
     driver with ``toLocalIterator`` and bounded by ``models_per_pass``; when
     more than one pass is needed the rows are materialized once first.
-    Output: run_id, *group_cols, tp, fp, tn, fn.
+    Output: run_id, *group_cols, tp, fp, tn, fn. Without ``group_cols`` a model
+    has zero counts when there are no rows.
     """
     spark = rows.sparkSession
     group_cols = list(group_cols)
@@ -190,10 +193,8 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
         # Runs in the Python workers: depends only on numpy, pandas and the
         # values captured here, so it ships by value.
         def count(batches):
-            tables = shared.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
+            tables, totals = shared.value, {}
+            for pdf in (b.iloc[i:i + ROWS_PER_BLOCK] for b in batches for i in range(0, len(b), ROWS_PER_BLOCK)):
                 x = pdf[numeric].to_numpy(dtype=float, na_value=0.0)
                 x = np.where(np.isnan(x), 0.0, x)
                 margins = x @ tables["w_num"] + tables["intercepts"][None, :]
@@ -215,13 +216,18 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
                     fn = (~p & yy).sum(axis=0)
                     tn = len(idx) - tp - fp - fn
                     key = key if isinstance(key, tuple) else (key,)
-                    frame = pd.DataFrame({"run_id": ids})
-                    for g, v in zip(group_cols, key):
-                        frame[g] = None if (v is None or v != v) else v
-                    frame["tp"], frame["fp"], frame["tn"], frame["fn"] = tp, fp, tn, fn
-                    yield frame
+                    key = tuple(None if (v is None or v != v) else v for v in key)
+                    totals[key] = totals.get(key, 0) + np.stack([tp, fp, tn, fn])
+            for key, sums in totals.items():
+                frame = pd.DataFrame({"run_id": ids})
+                for g, v in zip(group_cols, key):
+                    frame[g] = v
+                frame["tp"], frame["fp"], frame["tn"], frame["fn"] = sums
+                yield frame
 
         results.append(feats.mapInPandas(count, out_schema))
+        if not group_cols:
+            results.append(spark.createDataFrame([(i, 0, 0, 0, 0) for i in ids], out_schema))
 
     for row in valid.coalesce(1).toLocalIterator():
         batch.append(Model.from_row(row))

@@ -102,7 +102,3 @@ def population_stability(reference: DataFrame, current: DataFrame,
     return shares.groupBy("feature").agg(
         F.count(F.lit(1)).alias("values"),
         F.coalesce(F.sum(term), F.lit(0.0)).alias("psi"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -22,25 +22,25 @@ from loanframe.operators.registry import latest_version
 from loanframe.operators.encoding import encode
 from loanframe.plans.defaults import DEFAULT_NAME_SQL, PROD_CTE, VALID_CTE
 from loanframe.plans.loans import _clean_select, raw_loans
-from loanframe.plans.measures import _scores_cte
+from loanframe.plans.measures import _scores_cte, test_rows
 from loanframe.plans.portfolio import applications
 from loanframe.session import new_work_dir
-from loanframe.sources.tables import read_table
+from loanframe.sources.store import ModelStore
 
 
 def production_model(spark: SparkSession, folder: str, model_name: str | None = None,
-                     versions: DataFrame | None = None,
-                     artifacts: DataFrame | None = None) -> tuple[int, Model]:
+                     store_root: str | None = None) -> tuple[int, Model]:
     """(version, model) of a name's production version, in one small query.
 
-    The model carries the chosen name as ``registered_name``.
+    The model carries the chosen name as ``registered_name``. With a store,
+    versions and models written there count along with the delivered ones.
 
     Without a name, the first name (byte order) whose production version has a
     valid saved model is used. Fails when the name has no Production version
     or its run has no valid saved model.
     """
-    versions = versions if versions is not None else read_table(spark, folder, "model_versions")
-    artifacts = artifacts if artifacts is not None else read_table(spark, folder, "model_artifacts")
+    store = ModelStore(spark, store_root, seed=folder)
+    versions, artifacts = store.versions(), store.artifacts()
     prod = latest_version(versions)
     valid = valid_artifacts(artifacts).select("run_id", "predictors", "weights", "intercept")
     if model_name is None:
@@ -72,12 +72,12 @@ def first_deliveries(apps: DataFrame) -> DataFrame:
             .select("app_id", "r.*"))
 
 
-def _score_or_empty(spark, folder, model_name, rows_fn, keep, schema: T.StructType):
+def _score_or_empty(spark, folder, model_name, store_root, rows_fn, keep, schema: T.StructType):
     try:
-        version, model = production_model(spark, folder, model_name)
+        version, model = production_model(spark, folder, model_name, store_root)
     except ModelNotFound:
         return None, None, spark.createDataFrame([], schema)
-    scored = models.score(rows_fn(), model, read_table(spark, folder, "category_codes"), keep)
+    scored = models.score(rows_fn(), model, saved_codes(spark, folder, store_root), keep)
     return version, model, scored
 
 
@@ -87,11 +87,17 @@ _SCORED_APPS = T.StructType([
     T.StructField("margin", T.DoubleType()), T.StructField("prediction", T.IntegerType())])
 
 
-def score_applications(spark: SparkSession, folder: str, model_name: str | None = None) -> DataFrame:
+def saved_codes(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Dictionaries of the delivered models and of those in the store."""
+    return ModelStore(spark, store_root, seed=folder).dictionaries()
+
+
+def score_applications(spark: SparkSession, folder: str, model_name: str | None = None,
+                       store_root: str | None = None) -> DataFrame:
     """Every application row scored by the production model (fails without one)."""
-    version, model = production_model(spark, folder, model_name)
+    version, model = production_model(spark, folder, model_name, store_root)
     scored = models.score(clean_applications(spark, folder), model,
-                          read_table(spark, folder, "category_codes"), ["app_id", "received_at"])
+                          saved_codes(spark, folder, store_root), ["app_id", "received_at"])
     return scored.select("app_id", "received_at", F.lit(version).cast("long").alias("version"),
                          F.lit(model.run_id).alias("run_id"), "margin", "prediction")
 
@@ -104,12 +110,12 @@ def write_predictions(scored: DataFrame, output: str, model_name: str) -> None:
 
 
 def scoring_job(spark: SparkSession, folder: str, model_name: str | None = None,
-                output: str | None = None) -> DataFrame:
+                output: str | None = None, store_root: str | None = None) -> DataFrame:
     """Score all applications with the production model, write them, return the written rows."""
-    version, model = production_model(spark, folder, model_name)
+    version, model = production_model(spark, folder, model_name, store_root)
     name = model_name or model.registered_name
     scored = models.score(clean_applications(spark, folder), model,
-                          read_table(spark, folder, "category_codes"), ["app_id", "received_at"])
+                          saved_codes(spark, folder, store_root), ["app_id", "received_at"])
     scored = scored.select("app_id", "received_at", F.lit(version).cast("long").alias("version"),
                            F.lit(model.run_id).alias("run_id"), "margin", "prediction")
     out = output or new_work_dir(spark, "predictions")
@@ -134,15 +140,15 @@ FROM scores s JOIN arows a ON a.rid = s.rid JOIN prodrun p ON p.run_id = s.run_i
 
 
 def score_loan_book(spark: SparkSession, folder: str, model_name: str | None = None,
-                    output: str | None = None) -> DataFrame:
+                    output: str | None = None, store_root: str | None = None) -> DataFrame:
     """Every raw loan row, whatever its status, scored by the production model and written."""
     try:
-        version, model = production_model(spark, folder, model_name)
+        version, model = production_model(spark, folder, model_name, store_root)
     except ModelNotFound:
         schema = "id bigint, loan_status string, version bigint, run_id string, margin double, prediction int"
         return spark.createDataFrame([], schema)
     rows = cleaning.clean(raw_loans(spark, folder), closed_only=False, extra=["loan_status"])
-    scored = models.score(rows, model, read_table(spark, folder, "category_codes"),
+    scored = models.score(rows, model, saved_codes(spark, folder, store_root),
                           ["id", "loan_status"])
     out = output or new_work_dir(spark, "scored-book")
     (scored.select("id", "loan_status", F.lit(version).cast("long").alias("version"),
@@ -161,13 +167,13 @@ FROM scores s JOIN brows b ON b.rid = s.rid JOIN prodrun p ON p.run_id = s.run_i
 
 
 def top_risky_applications(spark: SparkSession, folder: str, model_name: str | None = None,
-                           top: int = 100) -> DataFrame:
+                           top: int = 100, store_root: str | None = None) -> DataFrame:
     """The ``top`` distinct applications with the highest production-model margin."""
     schema = T.StructType([T.StructField("rank", T.IntegerType()),
                            T.StructField("app_id", T.LongType()),
                            T.StructField("margin", T.DoubleType())])
     _, _, scored = _score_or_empty(
-        spark, folder, model_name, lambda: first_deliveries(clean_applications(spark, folder)),
+        spark, folder, model_name, store_root, lambda: first_deliveries(clean_applications(spark, folder)),
         ["app_id"], schema)
     if "rank" in scored.columns:
         return scored
@@ -190,16 +196,17 @@ FROM scores ORDER BY margin DESC, id LIMIT 100"""
 
 
 def application_score_monitor(spark: SparkSession, folder: str,
-                              model_name: str | None = None) -> DataFrame:
+                              model_name: str | None = None,
+                              store_root: str | None = None) -> DataFrame:
     """Per (application day, channel): applications, predicted bad and mean default probability."""
     schema = ("applied_date date, channel string, applications bigint, predicted_bad bigint, "
               "mean_probability double")
     try:
-        version, model = production_model(spark, folder, model_name)
+        version, model = production_model(spark, folder, model_name, store_root)
     except ModelNotFound:
         return spark.createDataFrame([], schema)
     rows = first_deliveries(clean_applications(spark, folder))
-    scored = models.score(rows, model, read_table(spark, folder, "category_codes"),
+    scored = models.score(rows, model, saved_codes(spark, folder, store_root),
                           ["app_id", "applied_at", "channel"])
     return (scored.groupBy(utc_date("applied_at").alias("applied_date"), "channel")
             .agg(F.count(F.lit(1)).alias("applications"),
@@ -213,16 +220,46 @@ SELECT CAST(timezone('UTC', a.applied_at) AS DATE) AS applied_date, a.channel, c
 FROM scores s JOIN arows a ON a.rid = s.rid GROUP BY 1, 2"""
 
 
-def dictionary_coverage(spark: SparkSession, folder: str, model_name: str | None = None) -> DataFrame:
+def score_drift_by_day(spark: SparkSession, folder: str, model_name: str | None = None,
+                       store_root: str | None = None) -> DataFrame:
+    """Population stability of each day's application scores against the test loans' scores.
+
+    Scores fall into ten probability bands; a share below 0.0001 counts as
+    0.0001. ``psi`` is null without test loans; without a production model
+    there are no rows.
+    """
+    try:
+        _, model = production_model(spark, folder, model_name, store_root)
+    except ModelNotFound:
+        return spark.createDataFrame([], "applied_date date, applications bigint, psi double")
+    codes = saved_codes(spark, folder, store_root)
+    band = F.least(F.floor(sigmoid("margin") * 10), F.lit(9)).cast("int")
+    expected = models.score(test_rows(spark, folder), model, codes, ["label"])
+    counts = {r["band"]: r["count"] for r in expected.groupBy(band.alias("band")).count().collect()}
+    loans = sum(counts.values())
+    scored = models.score(first_deliveries(clean_applications(spark, folder)), model, codes, ["applied_at"])
+    per_day = scored.groupBy(utc_date("applied_at").alias("applied_date")).agg(
+        F.count(F.lit(1)).alias("applications"), *[F.count_if(band == k).alias(f"band{k}") for k in range(10)])
+    psi = F.lit(None).cast("double")
+    if loans:
+        least = 0.0001
+        parts = [(F.greatest(F.col(f"band{k}") / F.col("applications"), F.lit(least)), F.lit(max(counts.get(k, 0) / loans, least)))
+                 for k in range(10)]
+        psi = sum(((day - known) * F.ln(day / known) for day, known in parts), F.lit(0.0))
+    return per_day.select("applied_date", "applications", psi.alias("psi"))
+
+
+def dictionary_coverage(spark: SparkSession, folder: str, model_name: str | None = None,
+                        store_root: str | None = None) -> DataFrame:
     """Per coded column: application rows, nulls and values unseen by the production dictionary."""
     schema = "column_name string, rows bigint, null_values bigint, unseen_values bigint"
     try:
-        _, model = production_model(spark, folder, model_name)
+        _, model = production_model(spark, folder, model_name, store_root)
     except ModelNotFound:
         return spark.createDataFrame([], schema)
     rows = clean_applications(spark, folder).select(
         *S.CODED_PREDICTORS, *[F.col(c).alias(f"__raw_{c}") for c in S.CODED_PREDICTORS])
-    dictionary = (read_table(spark, folder, "category_codes")
+    dictionary = (saved_codes(spark, folder, store_root)
                   .where(F.col("run_id") == F.lit(model.run_id))
                   .select("column_name", "value", "code").dropDuplicates(["column_name", "value"]))
     coded = encode(rows, dictionary, S.CODED_PREDICTORS)
@@ -251,10 +288,12 @@ OPEN_STATUSES = ["Current", "In Grace Period", "Late (16-30 days)", "Late (31-12
 
 
 def expected_loss_by_grade(spark: SparkSession, folder: str,
-                           model_name: str | None = None) -> DataFrame:
+                           model_name: str | None = None,
+                           store_root: str | None = None) -> DataFrame:
     """Per grade of the open book: loans, remaining principal and probability-weighted loss.
 
-    Open loans are those whose stored status is one of ``OPEN_STATUSES``.
+    Open loans are those whose stored status is one of ``OPEN_STATUSES``. A
+    loan delivered more than once counts once, with its highest payments so far.
     Remaining principal is the amount lent minus payments so far, floored at 0
     (missing payments count as 0). Each loan's default probability is
     1 / (1 + exp(-margin)) under the production model; expected_loss sums
@@ -263,12 +302,15 @@ def expected_loss_by_grade(spark: SparkSession, folder: str,
     schema = ("grade string, open_loans bigint, remaining_principal double, "
               "expected_loss double, mean_probability double")
     try:
-        _, model = production_model(spark, folder, model_name)
+        _, model = production_model(spark, folder, model_name, store_root)
     except ModelNotFound:
         return spark.createDataFrame([], schema)
     book = raw_loans(spark, folder).where(F.col("loan_status").isin(OPEN_STATUSES))
+    rest = [c for c in S.USED_COLUMNS if c not in ("id", "total_pymnt")]
+    book = (book.groupBy("id").agg(F.max(F.struct("total_pymnt", *rest)).alias("r"))
+            .select("id", "r.*"))
     rows = cleaning.clean(book, closed_only=False)
-    scored = models.score(rows, model, read_table(spark, folder, "category_codes"),
+    scored = models.score(rows, model, saved_codes(spark, folder, store_root),
                           ["id", "grade", "loan_amnt", "total_pymnt"])
     remaining = F.greatest(F.col("loan_amnt") - F.coalesce("total_pymnt", F.lit(0.0)), F.lit(0.0))
     q = sigmoid("margin")
@@ -279,7 +321,12 @@ def expected_loss_by_grade(spark: SparkSession, folder: str,
                  F.avg(q).alias("mean_probability")))
 
 
-EXPECTED_LOSS_BY_GRADE_SQL = f"""WITH open_ AS ({_clean_select('(SELECT * FROM raw_loans WHERE loan_status IN (' + ", ".join(f"'{s}'" for s in OPEN_STATUSES) + '))', with_status=False)}),
+_OPEN_LOANS = ("(SELECT * FROM raw_loans WHERE loan_status IN (" + ", ".join(f"'{s}'" for s in OPEN_STATUSES)
+               + ") QUALIFY row_number() OVER (PARTITION BY id ORDER BY " + ", ".join(
+                   f"{c} DESC NULLS LAST" for c in ["total_pymnt", *(c for c in S.USED_COLUMNS if c not in ("id", "total_pymnt"))])
+               + ") = 1)")
+
+EXPECTED_LOSS_BY_GRADE_SQL = f"""WITH open_ AS ({_clean_select(_OPEN_LOANS, with_status=False)}),
 brows AS (SELECT row_number() OVER () AS rid, 0 AS label, * FROM open_),
 {VALID_CTE}, {PROD_CTE},
 prodrun AS (SELECT name, version, run_id FROM prod WHERE name = {DEFAULT_NAME_SQL}),

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from loanframe import schema as S
 from loanframe.operators.models import valid_artifacts
-from loanframe.operators.registry import latest_version
 from loanframe.sources.tables import read_table
 
 _NAMES = ", ".join(f"'{p}'" for p in S.PREDICTORS)
@@ -43,19 +42,6 @@ def _first(df: DataFrame):
     return rows[0][0] if rows else None
 
 
-def default_run(spark: SparkSession, folder: str, artifacts: DataFrame | None = None) -> str | None:
-    arts = artifacts if artifacts is not None else read_table(spark, folder, "model_artifacts")
-    return _first(valid_artifacts(arts).orderBy(F.col("saved_at").desc(), F.col("run_id"))
-                  .select("run_id"))
-
-
-def default_model_name(spark: SparkSession, folder: str) -> str | None:
-    versions = read_table(spark, folder, "model_versions")
-    valid = valid_artifacts(read_table(spark, folder, "model_artifacts")).select("run_id")
-    prod = latest_version(versions).join(valid, "run_id", "left_semi")
-    return _first(prod.agg(F.min("name")))
-
-
 def default_experiment(spark: SparkSession, folder: str) -> str | None:
     runs = read_table(spark, folder, "model_runs")
     valid = valid_artifacts(read_table(spark, folder, "model_artifacts")).select("run_id")

@@ -25,6 +25,7 @@ from loanframe.operators import cleaning, encoding, evaluation, models, registry
 from loanframe.operators.models import Model, confusion_by_model, valid_artifacts
 from loanframe.operators.sizing import materialize
 from loanframe.operators.training import coefficient_rows, fit_logistic as fit_model
+from loanframe.plans.applications import scoring_job
 from loanframe.plans.defaults import DEFAULT_EXPERIMENT_SQL, PROD_CTE, VALID_CTE, default_experiment
 from loanframe.plans.loans import fitted_dictionary, raw_loans
 from loanframe.plans.measures import (_METRICS_SELECT, _ROWS_CTE, _metric_formulas, _scores_cte,
@@ -80,17 +81,37 @@ def _test_metrics(test: DataFrame, model: Model) -> DataFrame:
     return evaluation.metric_report(scored)
 
 
+def _experiment(store: ModelStore, experiment_id: str | None, model_name: str | None) -> str | None:
+    """The experiment to train in, checked against the registry name it feeds."""
+    if model_name is None:
+        return experiment_id
+    feeds = store.experiments().select("experiment_id", "model_name")
+    if experiment_id is None:
+        first = feeds.where(F.col("model_name") == model_name).agg(F.min("experiment_id")).first()[0]
+        if first is None:
+            raise ValueError(f"no experiment feeds model {model_name!r}")
+        return first
+    for row in feeds.where(F.col("experiment_id") == experiment_id).collect():
+        if row["model_name"] != model_name:
+            raise ValueError(f"experiment {experiment_id} feeds {row['model_name']!r}, not {model_name!r}")
+    return experiment_id
+
+
 def training_job(spark: SparkSession, folder: str, experiment_id: str | None = None,
                  model_name: str | None = None, store_root: str | None = None,
                  run_id: str | None = None) -> DataFrame:
     """Train, measure, save the model with its dictionary, then record a candidate run.
 
+    ``model_name`` is the registry name the run competes for: without an
+    experiment it picks the first one that feeds the name, and with one that
+    feeds another name the job fails. The run keeps it as a tag.
+
     Returns one row: run_id, n_train, n_test, acc, roc, mse, mae, r2. The run
     row is appended last, in one commit, so a job stopped earlier leaves no
     run (at most an unreferenced saved model).
     """
-    e = experiment_id or default_experiment(spark, folder)
     store = ModelStore(spark, store_root or new_work_dir(spark, "store"), seed=folder)
+    e = _experiment(store, experiment_id, model_name) or default_experiment(spark, folder)
     run = run_id or uuid.uuid4().hex
     started = F.lit(datetime.now(timezone.utc))
 
@@ -114,7 +135,7 @@ def training_job(spark: SparkSession, folder: str, experiment_id: str | None = N
     metrics = {k: report[k] for k in evaluation.METRICS}
     run_row = spark.createDataFrame(
         [(run, e, "Training", "FINISHED", store.model_location(run),
-          {"candidate": "true", "source": "job"},
+          {"candidate": "true", "source": "job"} | ({"model_name": model_name} if model_name else {}),
           {k: (float(v) if v is not None else None) for k, v in metrics.items()})],
         "run_id string, experiment_id string, run_name string, status string, "
         "artifact_uri string, tags map<string,string>, metrics map<string,double>",
@@ -190,14 +211,18 @@ def evaluation_decisions(store: ModelStore, test: DataFrame,
                     "new_version"))
 
 
-def evaluation_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Evaluate all experiments, register promotions, clear the evaluated runs' tags; return decisions.
+def evaluation_job(spark: SparkSession, folder: str, store_root: str | None = None,
+                   experiment_id: str | None = None) -> DataFrame:
+    """Evaluate all experiments or one, register promotions, clear the evaluated runs' tags; return decisions.
 
     A run that already has a version under a name gets no second one, so a
     job stopped between its writes can be run again.
     """
     store = ModelStore(spark, store_root or new_work_dir(spark, "store"), seed=folder)
-    candidates = materialize(valid_candidates(store))
+    candidates = valid_candidates(store)
+    if experiment_id:
+        candidates = candidates.where(F.col("experiment_id") == F.lit(experiment_id))
+    candidates = materialize(candidates)
     decisions = materialize(evaluation_decisions(store, test_rows(spark, folder), candidates))
     rev = revision_now()
     added = decisions.where(F.col("promoted")).select(
@@ -255,6 +280,42 @@ def train_evaluate_promote(spark: SparkSession, folder: str, experiment_id: str
                     F.lit(trained["roc"]).alias("trained_test_roc")))
 
 
+def release_and_score(spark: SparkSession, folder: str, experiment_id: str | None = None,
+                      store_root: str | None = None, output: str | None = None,
+                      run_id: str | None = None) -> DataFrame:
+    """Train a candidate, gate it, promote the experiment's best one if due, score all applications.
+
+    Fails before any promotion when the new run misses the quality gate. The
+    scores come from the version then in production, read back from the store.
+    Pass the same ``run_id`` when repeating a stopped release: its run is
+    replaced, not registered twice.
+    """
+    e = experiment_id or default_experiment(spark, folder)
+    root = store_root or new_work_dir(spark, "store")
+    run = training_job(spark, folder, e, store_root=root, run_id=run_id).first()["run_id"]
+    quality_gate_job(spark, folder, e, root, run)
+    evaluation_job(spark, folder, root, e)
+    name = ModelStore(spark, root, seed=folder).experiments().where(F.col("experiment_id") == F.lit(e)).first()["model_name"]
+    return scoring_job(spark, folder, name, output, root)
+
+
+def promotion_job(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
+    """Register the winners by logged roc in the store; return the registry.
+
+    A run that already has a version under a name gets no second one.
+    """
+    store = ModelStore(spark, store_root, seed=folder)
+    versions = store.versions()
+    decisions = registry.promotion_decision(store.experiments(), store.runs(), versions)
+    known = versions.select(F.col("name").alias("model_name"), F.col("run_id").alias("candidate_run_id"))
+    decisions = decisions.join(known, ["model_name", "candidate_run_id"], "left_anti")
+    added = (registry.new_versions(decisions, versions)
+             .withColumn("created_at", F.current_timestamp())
+             .withColumn("description", F.lit("promoted by logged roc")))
+    store.append("versions", materialize(added))
+    return store.versions().select("name", "version", "run_id", "stage")
+
+
 # ---------------------------------------------------------------------------
 # Model store
 # ---------------------------------------------------------------------------
@@ -394,11 +455,12 @@ class QualityGateFailed(AssertionError):
     """The latest model does not reach the required ROC AUC on the fixed sample."""
 
 
-def quality_gate_job(spark: SparkSession, folder: str, experiment_id: str | None = None) -> dict:
+def quality_gate_job(spark: SparkSession, folder: str, experiment_id: str | None = None,
+                     store_root: str | None = None, run_id: str | None = None) -> dict:
     """Run the quality gate and raise when it fails (for use as a build step)."""
     from loanframe.plans.measures import quality_gate
 
-    row = quality_gate(spark, folder, experiment_id).collect()[0].asDict()
+    row = quality_gate(spark, folder, experiment_id, store_root, run_id).collect()[0].asDict()
     if not row["passed"]:
         raise QualityGateFailed(f"roc {row['roc']} is not above {row['threshold']}: {row}")
     return row

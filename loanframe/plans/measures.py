@@ -20,6 +20,7 @@ from loanframe.operators.registry import is_candidate, latest_version
 from loanframe.plans.defaults import (DEFAULT_EXPERIMENT_SQL, DEFAULT_RUN_SQL, PROD_CTE,
                                       VALID_CTE, default_experiment)
 from loanframe.plans.loans import CLEAN_CTE, GATE_SAMPLE_ROWS, _clean_select, _zero_sql, raw_loans
+from loanframe.sources.store import ModelStore
 from loanframe.sources.tables import read_table
 
 # ---------------------------------------------------------------------------
@@ -271,14 +272,48 @@ SELECT r.experiment_id, m.run_id, m.acc, m.roc,
 FROM m JOIN model_runs r ON r.run_id = m.run_id"""
 
 
-def quality_gate(spark: SparkSession, folder: str, experiment_id: str | None = None) -> DataFrame:
+def run_metric_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged metrics of every finished run against those recomputed on the current test loans.
+
+    One row per run and metric; ``recomputed`` is null for runs without a
+    valid saved model, ``difference`` when either value is missing or NaN.
+    """
+    runs = read_table(spark, folder, "model_runs").where(F.col("status") == "FINISHED")
+    measured = roc_of_models(spark, folder, runs.select("run_id"))
+    pairs = F.explode(F.array(*[F.struct(
+        F.lit(m).alias("metric"), F.try_element_at(F.col("metrics"), F.lit(m)).alias("logged"),
+        F.col(m).alias("recomputed")) for m in evaluation.METRICS])).alias("p")
+    rows = runs.select("experiment_id", "run_id", "metrics").join(measured, "run_id", "left")
+    return rows.select("experiment_id", "run_id", pairs).select(
+        "experiment_id", "run_id", "p.*",
+        F.when(~F.isnan("p.logged") & ~F.isnan("p.recomputed"), F.col("p.logged") - F.col("p.recomputed"))
+        .alias("difference"))
+
+
+RUN_METRIC_CONSISTENCY_SQL = f"""WITH {_ROWS_CTE}, {VALID_CTE},
+{_scores_cte('test_', "SELECT run_id FROM model_runs WHERE status = 'FINISHED'")},
+counts AS (SELECT run_id, {_METRICS_SELECT} FROM scores GROUP BY run_id),
+m AS ({_metric_formulas('counts', 'run_id,')})
+""" + " UNION ALL ".join(
+    f"SELECT r.experiment_id, r.run_id, '{k}' AS metric, r.metrics['{k}'] AS logged, m.{k} AS recomputed, "
+    f"CASE WHEN NOT isnan(r.metrics['{k}']) AND NOT isnan(m.{k}) THEN r.metrics['{k}'] - m.{k} END AS difference "
+    f"FROM model_runs r LEFT JOIN m ON m.run_id = r.run_id WHERE r.status = 'FINISHED'" for k in evaluation.METRICS)
+
+
+def quality_gate(spark: SparkSession, folder: str, experiment_id: str | None = None,
+                 store_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Does the experiment's latest model reach roc > 0.8 on the fixed 1,333-row sample?
 
     The sample is the 1,333 lowest-id raw rows, cleaned, without the test rows.
+    With a store, models trained into it count too; ``run_id`` names one run to
+    test instead of the latest.
     """
     e = experiment_id or default_experiment(spark, folder)
-    runs = read_table(spark, folder, "model_runs").where(F.col("experiment_id") == F.lit(e))
-    artifacts = valid_artifacts(read_table(spark, folder, "model_artifacts"))
+    store = ModelStore(spark, store_root, seed=folder)
+    runs = store.runs().where(F.col("experiment_id") == F.lit(e))
+    if run_id:
+        runs = runs.where(F.col("run_id") == F.lit(run_id))
+    artifacts = valid_artifacts(store.artifacts())
     latest = (runs.select("run_id", "start_time").join(artifacts, "run_id")
               .orderBy(F.col("start_time").desc(), F.col("run_id")).limit(1).collect())
     if not latest:
@@ -287,8 +322,7 @@ def quality_gate(spark: SparkSession, folder: str, experiment_id: str | None = N
     run_id = model.run_id
     sample = cleaning.clean_loans(raw_loans(spark, folder), GATE_SAMPLE_ROWS)
     sample = labelled(sample.where(~splitting.is_test()))
-    scored = models.score(sample, model, read_table(spark, folder, "category_codes"),
-                          ["id", "label"])
+    scored = models.score(sample, model, store.dictionaries(), ["id", "label"])
     report = evaluation.metric_report(scored)
     threshold = 0.8
     return report.select(

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanframe.plans.applications import production_model
+from loanframe.plans.applications import production_model, saved_codes
 from loanframe.plans.defaults import DEFAULT_NAME_SQL, PROD_CTE, VALID_CTE
 from loanframe.plans.loans import _clean_select
 from loanframe.plans.measures import _scores_cte
-from loanframe.plans.portfolio import applications
 from loanframe.session import new_work_dir
-from loanframe.sources.tables import read_table
 from loanframe.streaming import jobs
 
 
@@ -31,12 +29,13 @@ FROM ({_clean_select('raw_loans')}) c"""
 
 
 def stream_score_applications(spark: SparkSession, folder: str,
-                              model_name: str | None = None) -> DataFrame:
+                              model_name: str | None = None,
+                              store_root: str | None = None) -> DataFrame:
     """Score the application feed as a stream, once per app_id; return the scores."""
-    version, model = production_model(spark, folder, model_name)
+    version, model = production_model(spark, folder, model_name, store_root)
     output, checkpoint = _dirs(spark, "stream-score")
     jobs.stream_score_applications(spark, folder, output, checkpoint, model, version,
-                                   read_table(spark, folder, "category_codes"),
+                                   saved_codes(spark, folder, store_root),
                                    pattern="loan_applications.parquet")
     return spark.read.parquet(output).select(
         "app_id", "first_received_at", "version", "run_id", "margin", "prediction")
@@ -60,17 +59,11 @@ def stream_hourly_applications(spark: SparkSession, folder: str) -> DataFrame:
     output, checkpoint = _dirs(spark, "stream-hourly")
     jobs.stream_hourly_applications(spark, folder, output, checkpoint,
                                     pattern="loan_applications.parquet")
-    try:
-        emitted = spark.read.parquet(output)
-    except Exception:
-        emitted = spark.createDataFrame(
-            [], "hour timestamp, addr_state string, applications bigint, total_amount double")
-    return jobs.close_hours(spark, emitted, applications(spark, folder))
+    return jobs.close_hours(spark, output, checkpoint)
 
 
 STREAM_HOURLY_APPLICATIONS_SQL = """WITH firsts AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY received_at) AS k
-                 FROM loan_applications WHERE received_at <= applied_at + INTERVAL 4 DAY) WHERE k = 1)
+  SELECT * FROM loan_applications QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY received_at) = 1)
 SELECT date_trunc('hour', timezone('UTC', applied_at)) AS hour, addr_state, count(*) AS applications,
        sum(loan_amnt) AS total_amount
-FROM firsts GROUP BY 1, 2"""
+FROM firsts WHERE received_at <= applied_at + INTERVAL 4 DAY GROUP BY 1, 2"""

@@ -28,7 +28,7 @@ from loanframe import schema as S
 from loanframe.sources.tables import read_table
 
 _KEYS = {
-    "runs": ["run_id"],
+    "runs": ["experiment_id", "run_id"],  # an experiment filter reaches its partition
     "artifacts": ["run_id"],
     "dictionaries": ["run_id"],
     "versions": ["name", "version"],
@@ -48,16 +48,18 @@ def revision_now() -> int:
 
 @dataclass
 class ModelStore:
-    """Append-only model store at ``root`` over an optional seed folder."""
+    """Append-only model store at ``root`` over an optional seed folder; without root, the seed alone."""
 
     spark: SparkSession
-    root: str
+    root: str | None = None
     seed: str | None = None
 
     def _path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
     def _written(self, table: str) -> DataFrame | None:
+        if self.root is None:
+            return None
         _, schema = _SEED[table]
         path = self._path(table)
         try:

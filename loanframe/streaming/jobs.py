@@ -8,7 +8,7 @@ micro-batch land exactly once, also across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,16 +45,24 @@ def read_stream(spark: SparkSession, folder: str, pattern: str, schema: T.Struct
     return reader.parquet(folder)
 
 
-def _run(frame: DataFrame, output: str, checkpoint: str, name: str, mode: str = "append",
-         once: bool = True):
-    # Keyed state lives in RocksDB: large state spills to local disk and is
-    # snapshotted into the checkpoint, instead of living on the JVM heap.
+def _run(frame: DataFrame, output: str, checkpoint: str, name: str, once: bool = True):
+    writer = (frame.writeStream.format("parquet").outputMode("append")
+              .option("path", output).option("checkpointLocation", checkpoint)
+              .queryName(name))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
+    query = writer.start()
+    if once:
+        query.awaitTermination()
+    return query
+
+
+def _run_batches(frame: DataFrame, write_batch, checkpoint: str, name: str, once: bool):
+    """Hand the keys each micro-batch touched to ``write_batch``; keyed state lives in RocksDB."""
     frame.sparkSession.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    writer = (frame.writeStream.format("parquet").outputMode(mode)
-              .option("path", output).option("checkpointLocation", checkpoint)
-              .queryName(name))
+    writer = (frame.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint).queryName(name))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     query = writer.start()
     if once:
@@ -78,7 +86,7 @@ _SCORING_COLUMNS = ["received_at", "int_rate", "revol_util", "issue_d", "earlies
                     "application_type", "delinq_2yrs", "total_acc"]
 
 
-def new_applications(apps: DataFrame) -> DataFrame:
+def new_applications(apps: DataFrame, columns: list[str] = _SCORING_COLUMNS) -> DataFrame:
     """Applications seen for the first time in the current micro-batch, earliest copy each.
 
     A streaming aggregation keyed by app_id keeps, in the checkpointed state
@@ -91,7 +99,7 @@ def new_applications(apps: DataFrame) -> DataFrame:
     batch = F.current_timestamp()
     return (apps.withColumn("__batch", batch)
             .groupBy("app_id")
-            .agg(F.min_by(F.struct(*_SCORING_COLUMNS), "received_at").alias("r"),
+            .agg(F.min_by(F.struct(*columns), "received_at").alias("r"),
                  F.min("__batch").alias("__first"), F.max("__batch").alias("__last"))
             .where(F.col("__first") == F.col("__last"))
             .select("app_id", "r.*"))
@@ -120,118 +128,73 @@ def stream_score_applications(spark: SparkSession, source: str, output: str, che
     def write_batch(frame: DataFrame, batch_id: int) -> None:
         frame.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    writer = (out.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint).queryName("score_applications"))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
-    if once:
-        query.awaitTermination()
-    return query
+    return _run_batches(out, write_batch, checkpoint, "score_applications", once)
 
 
-# Rows received more than this after their application time are ignored.
+# Applications received more than this after their application time are left out.
 LATE_LIMIT = "4 days"
+_HOUR_COLUMNS = ["hour", "addr_state", "applications", "total_amount"]
+_HOUR_STATE = ("hour timestamp, addr_state string, applications bigint, total_amount double, "
+               "received_at timestamp")
 
 
-def first_on_time_per_app(apps: DataFrame) -> DataFrame:
-    """Each app_id once: its earliest-received row among rows within the lateness limit.
+def _finished() -> Column:
+    """Can the hour no longer change, given the latest arrival seen (column clock)?"""
+    return F.col("hour") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATE_LIMIT}") <= F.col("clock")
 
-    A stateful processor keyed by app_id remembers an emitted id until the
-    watermark on applied_at (lagging ``LATE_LIMIT``) passes the application
-    time, when an event-time timer clears it; a later copy of the same
-    application would exceed the lateness limit and is filtered out before
-    the processor, so state stays bounded by the lateness window. Within a
-    micro-batch the earliest-received copy wins.
-    The processor declares applied_at as its event-time output, so the hourly
-    aggregation downstream keeps a correct watermark.
-    """
-    import pandas as pd
-    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-
-    on_time = apps.where(F.col("received_at")
-                         <= F.col("applied_at") + F.expr(f"INTERVAL {LATE_LIMIT}"))
-    keyed = on_time.withWatermark("applied_at", LATE_LIMIT)
-
-    # Runs in the Python workers; depends only on pandas and pyspark.
-    class FirstDelivery(StatefulProcessor):
-        def init(self, handle):
-            self.handle = handle
-            self.seen = handle.getValueState("seen", "seen boolean")
-
-        def handleInputRows(self, key, rows, timerValues):
-            if self.seen.exists():
-                return
-            pdf = pd.concat(list(rows), ignore_index=True)
-            if pdf.empty:
-                return
-            first = pdf.loc[[pdf["received_at"].idxmin()]]
-            self.seen.update((True,))
-            applied = pd.Timestamp(first["applied_at"].iloc[0])
-            if applied.tzinfo is None:
-                applied = applied.tz_localize("UTC")
-            # cleared once the watermark (lagging the lateness limit) passes
-            # the application time: later copies are then filtered as late
-            self.handle.registerTimer(int(applied.timestamp() * 1000) + 1)
-            yield first
-
-        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-            self.seen.clear()
-            return iter([])
-
-        def close(self):
-            pass
-
-    return keyed.groupBy("app_id").transformWithStateInPandas(
-        statefulProcessor=FirstDelivery(), outputStructType=keyed.schema, outputMode="Append",
-        timeMode="EventTime", eventTimeColumnName="applied_at")
-
-
-def hourly_applications(apps: DataFrame) -> DataFrame:
-    """Hourly applications and amount per state by application time, bounded state.
-
-    Rows later than the limit are dropped, each app_id counts once with its
-    earliest-received row, and each hour is emitted once the watermark has
-    passed its end.
-    """
-    firsts = first_on_time_per_app(apps)
-    return (firsts.groupBy(F.window("applied_at", "1 hour"), "addr_state")
-            .agg(F.count(F.lit(1)).alias("applications"), F.sum("loan_amnt").alias("total_amount"))
-            .select(F.col("window.start").alias("hour"), "addr_state", "applications",
-                    "total_amount"))
+
+def _with_clock(state: DataFrame) -> DataFrame:
+    """The rows of one state table with its latest arrival, one value, beside each."""
+    return state.crossJoin(F.broadcast(state.agg(F.max("received_at").alias("clock"))))
 
 
 def stream_hourly_applications(spark: SparkSession, source: str, output: str, checkpoint: str,
                                pattern: str = "*.parquet", once: bool = True,
                                files_per_batch: int | None = None):
-    """Append each finished (hour, state) count of the application stream to ``output``."""
+    """Append each finished (hour, state) count of the application stream to ``output``.
+
+    The feed arrives in received_at order. Each app_id counts once, by its
+    first row, and only if that row is on time; seen ids are kept for good in
+    the state store. Counts of open hours live in one small table per
+    micro-batch below ``checkpoint``, built from the previous one, so a
+    repeated micro-batch replaces its own tables. Time moves with arrivals
+    (received_at), so an application dated in the future closes no hour. A row
+    without hour stands for late applications and keeps the latest arrival.
+    """
     apps = read_stream(spark, source, pattern, S.APPLICATIONS_SCHEMA, "loan_applications",
                        files_per_batch)
-    return _run(hourly_applications(apps), output, checkpoint, "hourly_applications", once=once)
-
+    firsts = new_applications(apps, ["received_at", "applied_at", "addr_state", "loan_amnt"])
+    on_time = F.col("received_at") <= F.col("applied_at") + F.expr(f"INTERVAL {LATE_LIMIT}")
+    states = f"{checkpoint.rstrip('/')}/open-hours"
 
-def close_hours(spark: SparkSession, emitted: DataFrame, source_rows: DataFrame) -> DataFrame:
-    """Final hourly table of a finished source: emitted hours plus the still-open ones.
-
-    When a bounded source is exhausted, the hours within the lateness limit of
-    its last rows are still in the stream's state. They are computed once in
-    batch from the rows after the last emitted hour, with the same rules
-    (lateness filter, first delivery per app_id), and added to the emitted
-    hours.
-    """
-    last = emitted.agg(F.max("hour")).collect()[0][0]
-    rows = source_rows.where(F.col("received_at") <= F.col("applied_at")
-                             + F.expr(f"INTERVAL {LATE_LIMIT}"))
-    if last is not None:
-        rows = rows.where(F.col("applied_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
-    firsts = rows.groupBy("app_id").agg(
-        F.min_by(F.struct("applied_at", "addr_state", "loan_amnt"), "received_at").alias("r"))
-    tail = (firsts.groupBy(utc_hour("r.applied_at").alias("hour"),
-                           F.col("r.addr_state").alias("addr_state"))
-            .agg(F.count(F.lit(1)).alias("applications"),
-                 F.sum("r.loan_amnt").alias("total_amount")))
-    tail = tail.join(emitted.select("hour", "addr_state"),
-                     (tail["hour"] == emitted["hour"])
-                     & tail["addr_state"].eqNullSafe(emitted["addr_state"]), "left_anti")
-    return emitted.select("hour", "addr_state", "applications", "total_amount").unionByName(tail)
+    def write_batch(frame: DataFrame, batch_id: int) -> None:
+        session = frame.sparkSession
+        rows = frame.select(
+            F.when(on_time, utc_hour("applied_at")).alias("hour"),
+            F.when(on_time, F.col("addr_state")).alias("addr_state"),
+            F.lit(1).cast("long").alias("applications"), F.col("loan_amnt").alias("total_amount"),
+            "received_at")
+        if batch_id > 0:
+            before = _with_clock(session.read.schema(_HOUR_STATE).parquet(f"{states}/batch_id={batch_id - 1}"))
+            rows = rows.unionByName(before.where(F.col("hour").isNull() | ~F.coalesce(_finished(), F.lit(False)))
+                                    .withColumn("received_at", F.col("clock")).drop("clock"))
+        marker = session.createDataFrame([(None, None, 0, None, None)], _HOUR_STATE)
+        (rows.unionByName(marker).groupBy("hour", "addr_state")
+         .agg(F.sum("applications").alias("applications"), F.sum("total_amount").alias("total_amount"),
+              F.max("received_at").alias("received_at"))
+         .write.mode("overwrite").parquet(f"{states}/batch_id={batch_id}"))
+        state = _with_clock(session.read.schema(_HOUR_STATE).parquet(f"{states}/batch_id={batch_id}"))
+        state.where(_finished()).select(*_HOUR_COLUMNS).write.mode("overwrite").parquet(
+            f"{output.rstrip('/')}/batch_id={batch_id}")
+
+    return _run_batches(firsts, write_batch, checkpoint, "hourly_applications", once)
+
+
+def close_hours(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """Final hourly table of an exhausted source: finished hours plus those still open."""
+    states = spark.read.schema(f"{_HOUR_STATE}, batch_id int").parquet(f"{checkpoint.rstrip('/')}/open-hours")
+    last = states.agg(F.max("batch_id")).first()[0]
+    still_open = _with_clock(states.where(F.col("batch_id") == last)).where(
+        F.col("hour").isNotNull() & ~F.coalesce(_finished(), F.lit(False)))
+    finished = spark.read.schema(f"{_HOUR_STATE}, batch_id int").parquet(output)
+    return finished.select(*_HOUR_COLUMNS).unionByName(still_open.select(*_HOUR_COLUMNS))

@@ -44,8 +44,10 @@ def test_approximate_auc_close_to_exact_on_loans(spark, medium):
     assert abs(exact.auc - approx.auc) <= 0.005
 
 
-def test_margin_bins_are_monotone(spark):
-    values = [-1e6, -3.5, -1.0, -0.999, -1e-12, 0.0, 1e-12, 0.5, 1.0, 1.0000001, 2.0, 7.25, 1e9]
-    df = spark.createDataFrame([(v,) for v in values], "margin double")
-    bins = [r.b for r in df.select(evaluation.margin_bin("margin").alias("b")).collect()]
-    assert bins == sorted(bins)
+def test_approximate_auc_of_shifted_margins(spark):
+    for shift in (0, 1000, -1e6):
+        scored = spark.range(20_000).select(
+            (F.rand(3) < 0.1).cast("int").alias("label"), F.randn(5).alias("m")).select(
+            "label", (F.col("m") + F.col("label") + shift).alias("margin"))
+        exact, near = (f(scored).first()["auc"] for f in (evaluation.auc_exact, evaluation.auc_approx))
+        assert abs(exact - near) < 0.005

@@ -1,12 +1,14 @@
 """Train -> evaluate -> promote -> score in a store built in a temporary folder."""
 
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from loanframe.operators import models
 from loanframe.operators.models import ModelNotFound
-from loanframe.plans import applications, jobs
+from loanframe.plans import applications, jobs, measures
 from loanframe.sources.store import ModelStore
 
 
@@ -49,11 +51,41 @@ def test_scoring_fails_without_production_model(spark, small):
     assert applications.top_risky_applications(spark, small, "no-such-model").count() == 0
 
 
-def test_quality_gate_threshold_is_strict(spark, small):
-    from loanframe.plans import measures
-    r = measures.quality_gate(spark, small).collect()[0]
-    assert r.threshold == 0.8
-    assert r.passed == (r.roc is not None and r.roc > 0.8)
+def test_released_model_is_gated_promoted_and_scores(spark, small, tmp_path):
+    root, e = str(tmp_path / "store"), "31000000000017"
+    scored = jobs.release_and_score(spark, small, e, root, str(tmp_path / "scores"), "new-run")
+    store = ModelStore(spark, root, seed=small)
+    name = store.experiments().where(F.col("experiment_id") == e).first()["model_name"]
+    version, model = applications.production_model(spark, small, name, root)
+    assert {tuple(r) for r in scored.select("version", "run_id").distinct().collect()} == {(version, model.run_id)}
+    assert jobs.quality_gate_job(spark, small, e, root, "new-run")["run_id"] == "new-run"
+    # a model that calls every loan good misses the gate; a promoted one scores
+    store.append("artifacts", store.artifacts().where("run_id = 'new-run'").withColumn("intercept", F.lit(-1e9)))
+    with pytest.raises(jobs.QualityGateFailed):
+        jobs.quality_gate_job(spark, small, e, root, "new-run")
+    store.append("versions", spark.createDataFrame([(name, version + 1, "new-run", "Production")], "name string, version long, run_id string, stage string")
+                 .withColumn("created_at", F.current_timestamp()).withColumn("description", F.lit(None).cast("string")))
+    again = applications.scoring_job(spark, small, name, str(tmp_path / "scores"), root)
+    assert {tuple(r) for r in again.select("run_id", "prediction").distinct().collect()} == {("new-run", 0)}
+
+
+def test_promotion_writes_each_winner_once(spark, small, tmp_path):
+    root = str(tmp_path / "store")
+    first, second = ({tuple(r) for r in jobs.promotion_job(spark, small, root).collect()} for _ in range(2))
+    assert first == second
+
+
+def test_experiment_filter_reaches_the_partitions(spark, small, tmp_path):
+    store = ModelStore(spark, str(tmp_path / "store"))
+    store.append("runs", ModelStore(spark, seed=small).runs())
+    plan = store.runs().where("experiment_id = '007'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(experiment_id" in plan
+
+
+def test_models_stay_without_test_loans(spark, small):
+    store = ModelStore(spark, seed=small)
+    counts = models.confusion_by_model(measures.test_rows(spark, small).limit(0), store.artifacts().limit(3), store.dictionaries())
+    assert all(r["tp"] + r["fp"] + r["tn"] + r["fn"] == 0 for r in counts.collect()) and counts.count() > 0
 
 
 def test_recording_runs_twice_replaces_rows(spark, small, tmp_path):
@@ -111,3 +143,22 @@ def test_saving_a_run_again_replaces_its_whole_dictionary(spark, tmp_path):
         store.append("dictionaries", spark.createDataFrame(
             rows, "run_id string, column_name string, value string, code int"), revision)
     assert [(r["value"], r["code"]) for r in store.dictionaries().collect()] == [("C", 0)]
+
+
+def test_drift_compares_daily_scores_with_test_loans(spark, small):
+    _, model = applications.production_model(spark, small)
+    band = F.least(F.floor(10 / (1 + F.exp(-F.col("margin")))), F.lit(9))
+    loans = models.score(measures.test_rows(spark, small), model, applications.saved_codes(spark, small), ["label"])
+    known = [r["b"] for r in loans.select(band.alias("b")).collect()]
+    apps = {}
+    scored = applications.score_applications(spark, small).withColumn("b", band).join(
+        applications.clean_applications(spark, small).select("app_id", "received_at", F.date_format("applied_at", "yyyy-MM-dd").alias("day")), ["app_id", "received_at"])
+    for r in scored.orderBy(F.desc("received_at")).collect():
+        apps[r["app_id"]] = (r["day"], r["b"])
+    found = {str(r["applied_date"]): r for r in applications.score_drift_by_day(spark, small).collect()}
+    assert found.keys() == {day for day, _ in apps.values()}
+    for day, row in found.items():
+        bands = [b for d, b in apps.values() if d == day]
+        shares = [[max(x.count(k) / len(x), 0.0001) for k in range(10)] for x in (bands, known)]
+        assert row["applications"] == len(bands)
+        assert row["psi"] == pytest.approx(sum((a - e) * math.log(a / e) for a, e in zip(*shares)))

@@ -70,14 +70,20 @@ def test_score_stream_drops_redeliveries_across_batches(spark, small, tmp_path):
                        & (scored.first_received_at == firsts.t)).count() == scored.count()
 
 
-def test_hourly_stream_matches_batch_rules(spark, small, tmp_path):
+def test_hourly_stream_counts_each_application_once(spark, small, tmp_path):
     src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
-    apps = applications(spark, small)
+    template = applications(spark, small).limit(1).drop("app_id", "applied_at", "received_at", "addr_state", "loan_amnt")
+    # Applications made up for the test: (id, applied, received, state, amount).
+    rows = [(1, "2019-01-01 10:05", "2019-01-01 10:06", "CA", 10.0), (2, "2030-01-01 00:00", "2019-01-01 10:07", "CA", 5.0),
+            (3, "2019-01-01 10:59", "2019-01-01 11:00", "CA", 20.0), (4, "2019-01-01 00:00", "2019-01-09 00:00", "CA", 1.0),
+            (1, "2019-01-08 10:05", "2019-01-09 10:06", "NY", 10.0), (5, "2019-01-09 12:00", "2019-01-09 12:01", None, 7.0)]
+    made = spark.createDataFrame(rows, "app_id long, applied string, received string, addr_state string, loan_amnt double").select(
+        "app_id", F.to_timestamp("applied").alias("applied_at"), F.to_timestamp("received").alias("received_at"), "addr_state", "loan_amnt")
+    apps = made.crossJoin(template).select(applications(spark, small).columns)
     _land(apps, src, 3, order="received_at")
-    jobs.stream_hourly_applications(spark, src, out, ckpt, pattern="part-*", files_per_batch=1)
-    final = jobs.close_hours(spark, spark.read.parquet(out), apps)
-    on_time = apps.where(F.col("received_at") <= F.col("applied_at") + F.expr("INTERVAL 4 DAYS"))
-    expected = on_time.groupBy("app_id").agg(F.min_by("addr_state", "received_at").alias("s"),
-                                             F.min_by("applied_at", "received_at").alias("a"))
-    assert final.agg(F.sum("applications")).collect()[0][0] == expected.count()
-    assert final.select("hour", "addr_state").distinct().count() == final.count()
+    for _ in range(2):  # the second run finds nothing new
+        jobs.stream_hourly_applications(spark, src, out, ckpt, pattern="part-*", files_per_batch=1)
+    assert spark.read.parquet(out).count() == 1  # only the first hour can no longer change
+    found = jobs.close_hours(spark, out, ckpt).select(F.date_format("hour", "yyyy-MM-dd HH"), "addr_state", "applications", "total_amount")
+    assert {tuple(r) for r in found.collect()} == {
+        ("2019-01-01 10", "CA", 2, 30.0), ("2030-01-01 00", "CA", 1, 5.0), ("2019-01-09 12", None, 1, 7.0)}

@@ -10,7 +10,11 @@ from math import log
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType
+
+from loanframe.llm.scratch import materialize
 
 #: What each symbol may stand for when it replaces a letter.
 LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -80,11 +84,27 @@ def _restorer(model: np.ndarray):
     return lru_cache(100_000)(lambda word: restore(word, model))
 
 
+@F.pandas_udf(LongType())
+def _family(texts: pd.Series) -> pd.Series:
+    """The least hash of three neighbouring words, which near copies mostly share."""
+    def least(text: str) -> int:
+        words = text.lower().split()
+        return min(map(xxhash.xxh64_intdigest, map(" ".join, zip(words, words[1:], words[2:]))), default=xxhash.xxh64_intdigest(text))
+
+    return pd.Series(np.array([least(text) for text in texts], np.uint64).view(np.int64))
+
+
 def fit_toxicity(labelled: DataFrame, model: np.ndarray, sample_rows: int = 20_000) -> dict[str, float]:
-    """Toxic share of each telling word stem, from about `sample_rows` rows (text, toxic) chosen by hash."""
-    distinct = labelled.filter("text is not null and toxic is not null").dropDuplicates(["text"])
-    rows = distinct.count()
-    sample = distinct.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1, sample_rows / max(rows, 1))) + 1)
+    """Toxic share of each telling word stem, from about `sample_rows` rows (text, toxic) chosen by hash.
+
+    Near copies count once. A stem is telling when chance would hardly give any
+    of the stems seen so many toxic texts.
+    """
+    known = labelled.filter("text is not null and toxic is not null")
+    share = min(1, sample_rows / max(known.count(), 1))
+    sample = known.select(_family("text").alias("family"), "text", "toxic").filter(
+        F.pmod(F.xxhash64("family"), F.lit(1_000_000)) < int(1_000_000 * share) + 1).groupBy("family").agg(
+        F.min(F.struct("text", "toxic")).alias("first")).select("first.*")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restored, seen = _restorer(model), {0: Counter(), 1: Counter()}
@@ -94,12 +114,17 @@ def fit_toxicity(labelled: DataFrame, model: np.ndarray, sample_rows: int = 20_0
         stems = list(seen[0] | seen[1])
         yield pd.DataFrame({"stem": stems, "clean": [seen[0][x] for x in stems], "bad": [seen[1][x] for x in stems]})
 
-    counts = sample.select("text", "toxic").mapInPandas(count, "stem string, clean long, bad long").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad"))
+    counts = materialize(sample.mapInPandas(count, "stem string, clean long, bad long").groupBy("stem").agg(
+        F.sum("clean").alias("clean"), F.sum("bad").alias("bad")))
     telling = counts.filter("stem = '' or (bad >= 3 and bad > clean)").toPandas().set_index("stem")
     if "" not in telling.index:
         return {"": 0.0}
     clean, bad = telling.loc[""]
     share, prior = bad / (clean + bad), 6 + 2 * log(1 + bad)
+    if 0 < share < 1:
+        part = telling["bad"] / (telling["bad"] + telling["clean"])
+        surprise = telling["bad"] * np.log(part / share) + telling["clean"] * np.log(np.maximum(1 - part, 1e-9) / (1 - share))
+        telling = telling[(surprise > log(counts.filter("bad + clean >= 3").count() + 1)) | (telling.index == "")]
     shares = (telling["bad"] + share * prior) / (telling["bad"] + telling["clean"] + prior)
     return {**shares.to_dict(), "": float(min(share, 0.2))}
 

@@ -69,14 +69,17 @@ def restore(word: str, model: np.ndarray) -> str:
     return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
 
 
-def _stems(text: str | None, restored) -> set[str]:
+def _stems(text: str | None, restored, starts: set[str] | None = None) -> set[str]:
+    """Beginnings of the words, disguised ones restored; with `starts`, of those words only that begin so."""
     text = (text or "").lower()
     words = set(PLAIN.findall(text))
     for spaced in SPACED.findall(text):
         words.add(restored(re.sub(r"[ ._*-]", "", spaced)))
-    for token in set(TOKEN.findall(text)):
+    for token in set(TOKEN.findall(text)) if ODD.search(text) else ():
         if ODD.search(token) and len(token) <= 40:
             words.add(restored(token))
+    if starts is not None:
+        words = [word for word in words if word[:STEMS[0]] in starts]
     return {word[:n] for word in words for n in STEMS if len(word) >= n}
 
 
@@ -136,9 +139,9 @@ def score_toxicity(documents: DataFrame, model: np.ndarray, shares: dict[str, fl
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         letters, known = shared.value
-        restored = _restorer(letters)
+        restored, starts = _restorer(letters), {stem[:STEMS[0]] for stem in known if stem}
         for texts in parts:
-            yield pd.Series([max((known[x] for x in _stems(text, restored) & known.keys()), default=known[""] / 10) for text in texts], dtype=float)
+            yield pd.Series([max((known[x] for x in _stems(text, restored, starts) & known.keys()), default=known[""] / 10) for text in texts], dtype=float)
 
     return documents.withColumn("toxicity", score(F.col("text")))
 

@@ -71,6 +71,21 @@ def test_disguised_words_are_restored(spark):
     assert [toxicity.restore(x, model) for x in ("m0r0n", "1d1ot", "clooown")] == ["moron", "idiot", "clown"]
 
 
+def test_toxicity_learns_disguised_words_and_counts_copies_once(spark):
+    # Texts and labels are made up for the test; "river" occurs in many copies of one toxic text.
+    rng = np.random.default_rng(4)
+    words = ["".join(x) for x in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (300, 6))]
+    rows = [(f"{words[3 * k]} {words[3 * k + 1]} {w} {words[3 * k + 2]}", t) for k, (w, t) in
+            enumerate([("moron", 1), ("m0r0n", 1), ("table", 0), ("chair", 0), ("stone", 0)] * 20)]
+    rows += [(f"a river runs past the mill and the town {'x' * k}", 1) for k in range(1, 30)] + [("", 0), (None, 1), ("text", None)]
+    texts = spark.createDataFrame(rows, "text string, toxic int")
+    model = toxicity.letter_model(texts)
+    shares = toxicity.fit_toxicity(texts, model)
+    asked = spark.createDataFrame([(1, "what a m0r0n"), (2, "a river runs"), (3, None), (4, "")], "doc_id long, text string")
+    scores = {row["doc_id"]: row["toxicity"] for row in toxicity.score_toxicity(asked, model, shares).collect()}
+    assert scores[1] > 0.5 and max(scores[k] for k in (2, 3, 4)) < 0.3
+
+
 def test_repeats_go_from_the_later_document(documents):
     found = {row["doc_id"]: row for row in repeats.remove_repeats(documents).collect()}
     assert [found[k]["n_removed"] for k in range(5)] == [0, found[1]["n_bytes"], 0, 0, 0] and found[1]["n_spans"] == 1

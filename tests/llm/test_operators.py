@@ -133,3 +133,11 @@ def test_licence_lines_and_languages(spark):
     assert [(row["doc_id"], row["line"], row["licence"]) for row in licences.find_licences(rows).collect()] == [(1, 1, "MIT")]
     predicted = languages.predict_languages(rows, languages.fit_languages(rows)).select("doc_id", "predicted.lang_pred").collect()
     assert {row["doc_id"]: row["lang_pred"] for row in predicted} == {1: "en", 2: "und", 3: "und"}
+
+
+def test_licence_texts_headers_and_notices_anywhere(spark):
+    header = 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.\n'
+    full = dict(licences.known_templates())["BSD-3-Clause"].replace("copyright holder", "author")
+    texts = [(1, "Copyright A. Body, released under\nthe MIT License. More text.\nLicensed under CC BY 4.0."), (2, "# Code\n" + header), (3, f"Title\n\n{full}\nEnd")]
+    found = licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((row["doc_id"], row["line"], row["licence"]) for row in found) == [(1, 0, "MIT"), (1, 2, "CC-BY-4.0"), (2, 1, "Apache-2.0"), (3, 2, "BSD-3-Clause")]

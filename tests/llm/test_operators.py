@@ -141,3 +141,20 @@ def test_licence_texts_headers_and_notices_anywhere(spark):
     texts = [(1, "Copyright A. Body, released under\nthe MIT License. More text.\nLicensed under CC BY 4.0."), (2, "# Code\n" + header), (3, f"Title\n\n{full}\nEnd")]
     found = licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert sorted((row["doc_id"], row["line"], row["licence"]) for row in found) == [(1, 0, "MIT"), (1, 2, "CC-BY-4.0"), (2, 1, "Apache-2.0"), (3, 2, "BSD-3-Clause")]
+
+
+def _check_links(spark, values, *settings):
+    """Compare links and groups with those of a search over all pairs."""
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    group = np.arange(len(values))
+    while (lower := np.where(near, group, len(values)).min(axis=1)).tolist() != group.tolist():
+        group = lower
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(values)], "vec_id long, embedding array<double>, label int")
+    found = {row["vec_id"]: (row["n_links"], row["component_id"]) for row in vectors.link_vectors(rows, 0.98, *settings).collect()}
+    assert found == {k: (int(near[k].sum()) - 1, int(group[k])) for k in range(len(values))}
+
+
+def test_vectors_link_across_shards(spark):
+    rng = np.random.default_rng(5)
+    _check_links(spark, np.concatenate([rng.normal(size=(500, 4)), [1, 2, 3, 4] + rng.normal(size=(200, 4)) / 3]), 10)

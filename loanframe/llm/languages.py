@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window as W, functions as F
 
 WIDTH = 1 << 15
 
@@ -34,12 +34,27 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
+def sample_texts(labelled: DataFrame, sample_rows: int) -> DataFrame:
+    """(text, lang, rank) of distinct texts chosen by hash, the same number of each language as far as it has them.
+
+    All languages share `sample_rows`, but each may give at least 100 texts.
+    """
+    hashed = labelled.select("text", "lang", F.xxhash64("text").alias("hash"))
+    distinct = hashed.select("lang", "hash").distinct()
+    sizes = distinct.groupBy("lang").agg(F.count("*").alias("size"))
+    each = max(100, sample_rows // max(sizes.count(), 1))
+    # Twice as many as needed pass the first choice, so that only they are ranked.
+    likely = distinct.join(F.broadcast(sizes), "lang").filter(F.pmod("hash", F.lit(1 << 40)) <= F.lit(2.0 * each * (1 << 40)) / F.col("size"))
+    ranked = likely.withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy("hash"))).filter(F.col("rank") <= each)
+    return hashed.join(F.broadcast(ranked.drop("size")), ["lang", "hash"]).groupBy("hash", "lang", "rank").agg(F.min("text").alias("text")).orderBy("hash", "lang").select("text", "lang", "rank")
+
+
 def fit_languages(labelled: DataFrame, sample_rows: int = 3000, epochs: int = 3, alpha: float = 0.5, l1: float = 1e-3, l2: float = 1e-4):
     """(names, idf, weights, temperature) of a sparse multinomial logistic regression.
 
-    Gram frequencies come from every labelled row; the weights from about
-    `sample_rows` rows chosen by hash, by follow-the-regularised-leader with
-    elastic-net penalties. A fifth of the sample sets the temperature.
+    Gram frequencies come from every labelled row; the weights from a sample of
+    every language's texts, by follow-the-regularised-leader with elastic-net
+    penalties. Every fifth text of a language sets the temperature instead.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(WIDTH, np.int64)
@@ -53,9 +68,10 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 3000, epochs: int = 3,
     for row in rows.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
         frequency[row["gram"]] = row["n"]
     idf = np.log((1 + total) / (1 + frequency)) + 1
-    share = int(1_000_000 * min(1, sample_rows / max(total, 1)))
-    sample = [(row["lang"], *_weighted(row["text"], idf)) for row in rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) <= share).orderBy(F.xxhash64("text")).toLocalIterator()]
-    names = sorted({lang for lang, *_ in sample})
+    learned, held = [], []
+    for row in sample_texts(rows, sample_rows).toLocalIterator():
+        (learned if row["rank"] % 5 else held).append((row["lang"], *_weighted(row["text"], idf)))
+    names = sorted({lang for lang, *_ in learned})
     gradients, squares = np.zeros((WIDTH, len(names))), np.zeros((WIDTH, len(names)))
 
     def weights(used: np.ndarray) -> np.ndarray:
@@ -63,7 +79,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 3000, epochs: int = 3,
         return np.where(np.abs(z) <= l1, 0, -(z - np.sign(z) * l1) / ((1 + np.sqrt(squares[used])) / alpha + l2))
 
     for _ in range(epochs):
-        for lang, used, values in sample[len(sample) // 5:]:
+        for lang, used, values in learned:
             now = weights(used)
             error = _softmax(values @ now)
             error[names.index(lang)] -= 1
@@ -71,7 +87,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 3000, epochs: int = 3,
             gradients[used] += step - (np.sqrt(squares[used] + step ** 2) - np.sqrt(squares[used])) / alpha * now
             squares[used] += step ** 2
     final, temperature = weights(np.arange(WIDTH)), 1.0
-    if held := sample[:len(sample) // 5]:
+    if held:
         scores, right = np.array([v @ final[u] for _, u, v in held]), [names.index(x) for x, *_ in held]
         loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(held)), right] + 1e-12).mean()
         temperature = float(min(np.geomspace(0.05, 5, 40), key=loss))

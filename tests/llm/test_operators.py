@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from loanframe.llm import archives, contamination, languages, licences, mixing, repeats, secrets, simhash, toxicity, vectors
 from loanframe.llm.components import connected_components
 
@@ -158,3 +159,14 @@ def _check_links(spark, values, *settings):
 def test_vectors_link_across_shards(spark):
     rng = np.random.default_rng(5)
     _check_links(spark, np.concatenate([rng.normal(size=(500, 4)), [1, 2, 3, 4] + rng.normal(size=(200, 4)) / 3]), 10)
+
+
+def test_rare_languages_are_learned_and_repeated_texts_count_once(spark):
+    # Texts are made up for the test.
+    rows = [(f"plain words number {k}", "en") for k in range(3000)] + [("the very same words", "en")] * 2000 + [("ωψφ χξζ", "el"), ("ζξχ ψωφ", "el")]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    sample = languages.sample_texts(texts, 200).collect()
+    assert len({row["text"] for row in sample}) == len(sample) <= 102
+    asked = spark.createDataFrame([(1, "φωψ ξχζ"), (2, "words and number")], "doc_id long, text string")
+    predicted = languages.predict_languages(asked, languages.fit_languages(texts, 200)).select("doc_id", "predicted.lang_pred").collect()
+    assert {row["doc_id"]: row["lang_pred"] for row in predicted} == {1: "el", 2: "en"}

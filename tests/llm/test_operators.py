@@ -161,6 +161,12 @@ def test_vectors_link_across_shards(spark):
     _check_links(spark, np.concatenate([rng.normal(size=(500, 4)), [1, 2, 3, 4] + rng.normal(size=(200, 4)) / 3]), 10)
 
 
+def test_vectors_find_a_single_link_among_loose_clusters(spark):
+    rng, side = np.random.default_rng(6), np.eye(16)[0] * 4
+    values = np.concatenate([side + rng.normal(size=(150, 16)), rng.normal(size=(100, 16)) - side])
+    _check_links(spark, np.concatenate([values, values[[203]] + 0.01]))
+
+
 def test_rare_languages_are_learned_and_repeated_texts_count_once(spark):
     # Texts are made up for the test.
     rows = [(f"plain words number {k}", "en") for k in range(3000)] + [("the very same words", "en")] * 2000 + [("ωψφ χξζ", "el"), ("ζξχ ψωφ", "el")]

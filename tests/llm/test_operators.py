@@ -167,6 +167,11 @@ def test_vectors_find_a_single_link_among_loose_clusters(spark):
     _check_links(spark, np.concatenate([values, values[[203]] + 0.01]))
 
 
+def test_vectors_link_in_groups_far_apart(spark):
+    rng, side = np.random.default_rng(7), np.eye(16)[0]
+    _check_links(spark, np.concatenate([side + rng.normal(size=(80, 16)) / 50, rng.normal(size=(60, 16)) / 50 - side]))
+
+
 def test_rare_languages_are_learned_and_repeated_texts_count_once(spark):
     # Texts are made up for the test.
     rows = [(f"plain words number {k}", "en") for k in range(3000)] + [("the very same words", "en")] * 2000 + [("ωψφ χξζ", "el"), ("ζξχ ψωφ", "el")]

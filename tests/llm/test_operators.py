@@ -1,6 +1,7 @@
 """Operators on small tables with answers worked out by hand or by brute force."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -172,6 +173,12 @@ def test_vectors_link_in_groups_far_apart(spark):
     _check_links(spark, np.concatenate([side + rng.normal(size=(80, 16)) / 50, rng.normal(size=(60, 16)) / 50 - side]))
 
 
+def test_vectors_of_a_large_group_give_few_rows():
+    values = np.eye(8)[0] + np.random.default_rng(8).normal(size=(600, 8)) / 100
+    found = vectors.compare(pd.DataFrame({"node": range(600), "copies": 1, "v": list(values), "asks": True, "answers": True}), 0.98)
+    assert found["n"].sum() == 600 * 599 and len(found) <= 3 * 600
+
+
 def test_rare_languages_are_learned_and_repeated_texts_count_once(spark):
     # Texts are made up for the test.
     rows = [(f"plain words number {k}", "en") for k in range(3000)] + [("the very same words", "en")] * 2000 + [("ωψφ χξζ", "el"), ("ζξχ ψωφ", "el")]

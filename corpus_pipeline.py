@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanframe.llm.contamination import cut_contamination
 from loanframe.llm.mixing import mix_sources
@@ -12,26 +15,44 @@ from loanframe.llm.simhash import simhash_groups
 from loanframe.llm.toxicity import learned_toxicity
 
 
+def by_row(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """Let a stage that joins on doc_id treat each row as a document of its own, also where doc_id is null or repeated."""
+    @wraps(stage)
+    def run_keyed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+            return stage(spark, docs, sf_dir)
+        # Keys follow doc_id, so the smallest id still comes first; rows without one come last.
+        ordered = docs.withColumn("_given_id", F.col("doc_id")).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        keyed = materialize(ordered.withColumn("doc_id", F.monotonically_increasing_id()))
+        return stage(spark, keyed, sf_dir).withColumn("doc_id", F.col("_given_id")).drop("_given_id")
+
+    return run_keyed
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents scored below 0.3."""
     return learned_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).filter("toxicity < 0.3").drop("toxicity")
 
 
+@by_row
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group."""
     return docs.join(simhash_groups(docs).filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
+@by_row
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts."""
     return cut_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+@by_row
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mark."""
     return redact_secrets(docs)
 
 
+@by_row
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the mix takes, with how many words of each."""
     return docs.join(mix_sources(docs).filter("taken > 0").select("doc_id", "size", "taken"), "doc_id")

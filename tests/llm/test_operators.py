@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from loanframe.llm import archives, contamination, languages, licences, mixing, repeats, secrets, simhash, toxicity, vectors
 from loanframe.llm.components import connected_components
+from loanframe.llm.scratch import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, hits string"
 
@@ -179,6 +180,20 @@ def test_vectors_of_a_large_group_give_few_rows():
     assert found["n"].sum() == 600 * 599 and len(found) <= 3 * 600
 
 
+def test_rows_without_an_id_of_their_own_pass_every_stage(spark, tmp_path):
+    # Texts and credentials are made up for the test.
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(5, "the same text of a few words", "a"), (5, "the same text of a few words", "a"), (5, f"alpha beta {passage} gamma", "a"),
+            (None, "entirely other words stand in here", "a"), (None, 'note token = "abcdefgh12" tail', "a"), (7, f"{passage} delta epsilon zeta", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+        assert sorted(str(row["doc_id"]) for row in docs.collect()) == ["5", "5", "7", "None", "None"], name
+    texts = {row["text"] for row in docs.collect()}
+    assert not any("three" in text or "abcdefgh12" in text for text in texts) and len(texts) == 5
+
+
 def test_rare_languages_are_learned_and_repeated_texts_count_once(spark):
     # Texts are made up for the test.
     rows = [(f"plain words number {k}", "en") for k in range(3000)] + [("the very same words", "en")] * 2000 + [("ωψφ χξζ", "el"), ("ζξχ ψωφ", "el")]

@@ -9,6 +9,7 @@ their value with null and NaN as 0.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanframe import schema as S
+from loanframe.functions.metrics import confusion_sums
 from loanframe.functions.parsing import zero_fill
 from loanframe.operators.encoding import UNSEEN_CODE, encode
-
+from loanframe.operators.sizing import bounded_broadcast, materialize
 
 
 def lengths_match() -> Column:
@@ -111,40 +113,129 @@ def score(df: DataFrame, model: Model, codes: DataFrame, keep: list[str]) -> Dat
                         (margin > 0).cast("int").alias("prediction"))
 
 
+# ---------------------------------------------------------------------------
+# A model for each row
+# ---------------------------------------------------------------------------
+
+
+def _weight(predictor: str) -> Column:
+    """A saved model's weight of ``predictor``; 0 when it isn't listed, the sum when it is repeatedly."""
+    listed = F.filter(F.arrays_zip("predictors", "weights"), lambda x: x["predictors"] == predictor)
+    return F.aggregate(listed, F.lit(0.0), lambda total, x: total + x["weights"])
+
+
+def score_by_run(rows: DataFrame, artifacts: DataFrame, codes: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``margin`` and ``prediction``, each row scored by the model of its ``run_id``.
+
+    Weights are joined by run, codes by run and value; both sides are broadcast
+    only when their size allows. Rows whose run is null or has no valid saved
+    model get a null margin and prediction.
+    """
+    used = rows.select("run_id").distinct()
+    weights = materialize(
+        valid_artifacts(artifacts).join(used, "run_id", "left_semi").dropDuplicates(["run_id"]).select(
+            "run_id", "intercept", *[_weight(p).alias(f"__w_{p}") for p in S.PREDICTORS]))
+    entries = materialize(codes.join(weights.select("run_id"), "run_id", "left_semi")
+                          .groupBy("run_id", "column_name", "value").agg(F.min("code").alias("code")))
+    n = entries.count()
+    out = rows.join(bounded_broadcast(weights), "run_id", "left")
+    for c in S.CODED_PREDICTORS:
+        side = entries.where(F.col("column_name") == c).select("run_id", F.col("value").alias(c), F.col("code").alias(f"__code_{c}"))
+        out = out.join(bounded_broadcast(side, rows=n), ["run_id", c], "left")
+    margin = F.col("intercept")
+    for p in S.PREDICTORS:
+        feature = F.coalesce(f"__code_{p}", F.lit(UNSEEN_CODE)) if p in S.CODED_PREDICTORS else zero_fill(p)
+        margin = margin + F.col(f"__w_{p}") * feature
+    return out.select(*keep, margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
+
+
 # ---------------------------------------------------------------------------
 # Many models in one pass
 # ---------------------------------------------------------------------------
 
-# Models scored per pass over the rows; bounds what is broadcast per pass.
+# Models scored per pass over the rows; bounds the margins held in memory.
 MODELS_PER_PASS = 2000
-# Rows multiplied at once; bounds the margins held in memory.
+# Dictionary entries held per pass, about 100 bytes each on the driver. A model
+# with more of them is scored by itself, with joins.
+ENTRIES_PER_PASS = 1_000_000
+# Rows multiplied at once.
 ROWS_PER_BLOCK = 1000
 
 
-def _model_tables(models: list[Model], dictionaries: dict) -> dict:
-    """Dense arrays that score every model of a batch with one matrix product."""
-    m = len(models)
+def _model_tables(models: list[Model], dictionary: pd.DataFrame) -> dict:
+    """Arrays that score every model of a batch with one matrix product.
+
+    ``dictionary`` has one row per entry: model (its place in the batch),
+    column_name, value and code. Codes stay sparse: each column has its values,
+    where the entries of a value start, and each entry's model and contribution.
+    """
     numeric = S.NUMERIC_PREDICTORS
-    w_num = np.zeros((len(numeric), m))
-    intercepts = np.array([mod.intercept for mod in models], dtype=float)
-    coded_w = {c: np.zeros(m) for c in S.CODED_PREDICTORS}
-    for j, mod in enumerate(models):
-        for name, weight in zip(mod.predictors, mod.weights):
+    w_num = np.zeros((len(numeric), len(models)))
+    coded_w = {c: np.zeros(len(models)) for c in S.CODED_PREDICTORS}
+    for j, model in enumerate(models):
+        for name, weight in zip(model.predictors, model.weights):
             if name in coded_w:
                 coded_w[name][j] += weight
             else:
                 w_num[numeric.index(name), j] += weight
     lookups = {}
-    for c in S.CODED_PREDICTORS:
-        vocab = sorted({v for j in range(m) for v in dictionaries.get((models[j].run_id, c), {})})
-        codes = np.full((len(vocab) + 1, m), float(UNSEEN_CODE))
-        pos = {v: i for i, v in enumerate(vocab)}
-        for j, mod in enumerate(models):
-            for v, code in dictionaries.get((mod.run_id, c), {}).items():
-                codes[pos[v], j] = code
-        # contribution of column c: weight * code, last row for null/unseen
-        lookups[c] = (vocab, codes * coded_w[c][None, :])
-    return {"intercepts": intercepts, "w_num": w_num, "lookups": lookups}
+    for c, weights in coded_w.items():
+        own = dictionary[dictionary["column_name"] == c]
+        place, values = pd.factorize(own["value"], sort=True)
+        order = np.argsort(place, kind="stable")
+        model = own["model"].to_numpy(dtype=int)[order]
+        lookups[c] = (pd.Index(values, dtype=object), np.searchsorted(place[order], np.arange(len(values) + 1)),
+                      model, own["code"].to_numpy(dtype=float)[order] * weights[model], UNSEEN_CODE * weights)
+    return {"intercepts": np.array([m.intercept for m in models], dtype=float), "w_num": w_num, "lookups": lookups}
+
+
+def _margins(tables: dict, rows: pd.DataFrame) -> np.ndarray:
+    """Margin of every row under every model of a batch."""
+    x = rows[S.NUMERIC_PREDICTORS].to_numpy(dtype=float, na_value=0.0)
+    margins = np.where(np.isnan(x), 0.0, x) @ tables["w_num"] + tables["intercepts"]
+    for c, (values, starts, model, contribution, unseen) in tables["lookups"].items():
+        present, place = np.unique(values.get_indexer(rows[c].astype(object)), return_inverse=True)
+        table = np.tile(unseen, (len(present), 1))
+        for k, value in enumerate(present):
+            if value >= 0:
+                entries = slice(starts[value], starts[value + 1])
+                table[k, model[entries]] = contribution[entries]
+        margins += table[place]
+    return margins
+
+
+def _with_entries(artifacts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Valid models with the number of their dictionary entries."""
+    sizes = codes.where(F.col("column_name").isin(S.CODED_PREDICTORS)).groupBy("run_id").agg(F.count(F.lit(1)).alias("entries"))
+    return (valid_artifacts(artifacts).select("run_id", "predictors", "weights", "intercept")
+            .join(sizes, "run_id", "left").fillna(0, ["entries"]))
+
+
+def _passes(groups: Iterator[list], models_per_pass: int) -> Iterator[list]:
+    """Lists of groups whose models fit one pass; a group is a list of artifact rows scored together."""
+    batch, entries = [], {}
+    for group in groups:
+        more = entries | {row["run_id"]: row["entries"] for row in group}
+        if batch and (len(more) > models_per_pass or sum(more.values()) > ENTRIES_PER_PASS):
+            yield batch
+            batch, more = [], {row["run_id"]: row["entries"] for row in group}
+        batch.append(group)
+        entries = more
+    if batch:
+        yield batch
+
+
+def _broadcast_tables(models: list[Model], codes: DataFrame):
+    """The arrays of a batch, sent to every executor."""
+    spark = codes.sparkSession
+    places = spark.createDataFrame([(m.run_id, j) for j, m in enumerate(models)], "run_id string, model int")
+    dictionary = (codes.where(F.col("column_name").isin(S.CODED_PREDICTORS) & F.col("value").isNotNull())
+                  .join(F.broadcast(places), "run_id").groupBy("model", "column_name", "value").agg(F.min("code").alias("code")))
+    return spark.sparkContext.broadcast(_model_tables(models, dictionary.toPandas()))
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (b.iloc[i:i + ROWS_PER_BLOCK] for b in batches for i in range(0, len(b), ROWS_PER_BLOCK))
 
 
 def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
@@ -156,8 +247,8 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
     and ``group_cols``. Each task computes the margins of all models of a
     batch for blocks of rows with one matrix product and emits, once at its
     end, per-(model, group) counts, which Spark then sums: no (row, model) pairs
-    are ever materialized or shuffled. Model batches are streamed to the
-    driver with ``toLocalIterator`` and bounded by ``models_per_pass``; when
+    are ever materialized or shuffled. Models are streamed to the driver in
+    batches bounded by ``models_per_pass`` and their dictionary entries; when
     more than one pass is needed the rows are materialized once first.
     Output: run_id, *group_cols, tp, fp, tn, fn. Without ``group_cols`` a model
     has zero counts when there are no rows.
@@ -165,43 +256,17 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
     spark = rows.sparkSession
     group_cols = list(group_cols)
     feats = rows.select(*S.CODED_PREDICTORS, *S.NUMERIC_PREDICTORS, "label", *group_cols)
-    out_schema = T.StructType(
-        [T.StructField("run_id", T.StringType())]
-        + [rows.schema[g] for g in group_cols]
-        + [T.StructField(n, T.LongType()) for n in ("tp", "fp", "tn", "fn")])
-
-    valid = valid_artifacts(artifacts).select("run_id", "predictors", "weights", "intercept")
-    if valid.count() > models_per_pass:
-        # several passes over the rows: compute them once
-        from loanframe.operators.sizing import materialize
-        feats = materialize(feats)
-    results = []
-    batch: list[Model] = []
-
-    def flush(models: list[Model]):
+    counts = [T.StructField(n, T.LongType()) for n in ("tp", "fp", "tn", "fn")]
+    out_schema = T.StructType([T.StructField("run_id", T.StringType()), *[rows.schema[g] for g in group_cols], *counts])
+
+    def counted(models: list[Model]) -> DataFrame:
         ids = [m.run_id for m in models]
-        dict_rows = (codes.where(F.col("run_id").isin(ids)
-                                 & F.col("column_name").isin(S.CODED_PREDICTORS))
-                     .select("run_id", "column_name", "value", "code")
-                     .coalesce(1).toLocalIterator())
-        dictionaries: dict = {}
-        for r in dict_rows:
-            dictionaries.setdefault((r["run_id"], r["column_name"]), {})[r["value"]] = r["code"]
-        shared = spark.sparkContext.broadcast(_model_tables(models, dictionaries))
-        numeric = list(S.NUMERIC_PREDICTORS)
-
-        # Runs in the Python workers: depends only on numpy, pandas and the
-        # values captured here, so it ships by value.
+        shared = _broadcast_tables(models, codes)
+
         def count(batches):
-            tables, totals = shared.value, {}
-            for pdf in (b.iloc[i:i + ROWS_PER_BLOCK] for b in batches for i in range(0, len(b), ROWS_PER_BLOCK)):
-                x = pdf[numeric].to_numpy(dtype=float, na_value=0.0)
-                x = np.where(np.isnan(x), 0.0, x)
-                margins = x @ tables["w_num"] + tables["intercepts"][None, :]
-                for c, (vocab, contrib) in tables["lookups"].items():
-                    idx = pd.Index(vocab, dtype=object).get_indexer(pdf[c].astype(object))
-                    margins += contrib[np.where(idx < 0, len(vocab), idx)]
-                pred = margins > 0
+            totals = {}
+            for pdf in _blocks(batches):
+                pred = _margins(shared.value, pdf) > 0
                 y = pdf["label"].to_numpy() == 1
                 if group_cols:
                     keys = pdf[group_cols].astype(object)
@@ -225,21 +290,84 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
                 frame["tp"], frame["fp"], frame["tn"], frame["fn"] = sums
                 yield frame
 
-        results.append(feats.mapInPandas(count, out_schema))
-        if not group_cols:
-            results.append(spark.createDataFrame([(i, 0, 0, 0, 0) for i in ids], out_schema))
-
-    for row in valid.coalesce(1).toLocalIterator():
-        batch.append(Model.from_row(row))
-        if len(batch) >= models_per_pass:
-            flush(batch)
-            batch = []
-    if batch:
-        flush(batch)
+        return feats.mapInPandas(count, out_schema)
+
+    results, ids = [], []
+    chosen = _with_entries(artifacts, codes).coalesce(1).toLocalIterator()
+    for batch in _passes(([row] for row in chosen), models_per_pass):
+        if len(results) == 1:
+            feats = materialize(feats)  # more passes follow: compute the rows once
+        models = [Model.from_row(row) for row, in batch]
+        ids += [m.run_id for m in models]
+        if batch[0][0]["entries"] > ENTRIES_PER_PASS:
+            scored = score(feats, models[0], codes, ["label", *group_cols])
+            results.append(scored.groupBy(F.lit(models[0].run_id).alias("run_id"), *group_cols).agg(*confusion_sums()))
+        else:
+            results.append(counted(models))
     if not results:
         return spark.createDataFrame([], out_schema)
-    counted = results[0]
+    if not group_cols:
+        results.append(spark.createDataFrame([(i, 0, 0, 0, 0) for i in ids], out_schema))
+    total = results[0]
     for r in results[1:]:
-        counted = counted.unionByName(r)
-    return (counted.groupBy("run_id", *group_cols)
+        total = total.unionByName(r)
+    return (total.groupBy("run_id", *group_cols)
             .agg(*[F.sum(c).alias(c) for c in ("tp", "fp", "tn", "fn")]))
+
+
+def reversed_verdicts(rows: DataFrame, pairs: DataFrame, artifacts: DataFrame, codes: DataFrame,
+                      models_per_pass: int = MODELS_PER_PASS) -> DataFrame:
+    """How often a new model's prediction differs from an old one's, for many pairs in one pass over ``rows``.
+
+    ``pairs`` holds (run_id, old_run_id), each once; those in which either run
+    has no valid saved model are left out. Output: run_id, old_run_id, rows,
+    newly_bad (new 1, old 0) and newly_good (new 0, old 1), zeros without rows.
+    Passes are bounded as in :func:`confusion_by_model`; pairs of one old model
+    come together, so that it is scored once.
+    """
+    spark = rows.sparkSession
+    schema = "run_id string, old_run_id string, rows long, newly_bad long, newly_good long"
+    feats = rows.select(*S.CODED_PREDICTORS, *S.NUMERIC_PREDICTORS)
+    known = materialize(_with_entries(artifacts, codes))
+    new = known.select("run_id", F.struct("*").alias("new"))
+    old = known.select(F.col("run_id").alias("old_run_id"), F.struct("*").alias("old"))
+    loaded = pairs.join(new, "run_id").join(old, "old_run_id").orderBy("old_run_id", "run_id").select("new", "old")
+
+    def compared(batch: list) -> DataFrame:
+        place = {row["run_id"]: row for group in batch for row in group}
+        ids = {run_id: j for j, run_id in enumerate(place)}
+        shared = _broadcast_tables([Model.from_row(row) for row in place.values()], codes)
+        names = [(a["run_id"], b["run_id"]) for a, b in batch]
+        first, second = (np.array([ids[pair[k]] for pair in names]) for k in (0, 1))
+
+        def count(batches):
+            n, bad, good = 0, np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
+            for pdf in _blocks(batches):
+                pred = _margins(shared.value, pdf) > 0
+                n += len(pdf)
+                bad += (pred[:, first] & ~pred[:, second]).sum(axis=0)
+                good += (~pred[:, first] & pred[:, second]).sum(axis=0)
+            yield pd.DataFrame(names, columns=["run_id", "old_run_id"]).assign(rows=n, newly_bad=bad, newly_good=good)
+
+        return feats.mapInPandas(count, schema)
+
+    def joined(a: Model, b: Model) -> DataFrame:
+        once = score(feats, a, codes, feats.columns).withColumnRenamed("prediction", "__new")
+        both = score(once, b, codes, ["__new"])
+        return both.agg(F.count(F.lit(1)).alias("rows"), F.count_if((F.col("__new") == 1) & (F.col("prediction") == 0)).alias("newly_bad"),
+                        F.count_if((F.col("__new") == 0) & (F.col("prediction") == 1)).alias("newly_good")).select(
+            F.lit(a.run_id).alias("run_id"), F.lit(b.run_id).alias("old_run_id"), "*")
+
+    results, names = [], []
+    for batch in _passes((list(row) for row in loaded.toLocalIterator()), models_per_pass):
+        if len(results) == 1:
+            feats = materialize(feats)
+        names += [(a["run_id"], b["run_id"], 0, 0, 0) for a, b in batch]
+        if sum({row["run_id"]: row["entries"] for row in batch[0]}.values()) > ENTRIES_PER_PASS:
+            results.append(joined(*map(Model.from_row, batch[0])))
+        else:
+            results.append(compared(batch))
+    total = spark.createDataFrame(names, schema)
+    for r in results:
+        total = total.unionByName(r)
+    return total.groupBy("run_id", "old_run_id").agg(*[F.sum(c).alias(c) for c in ("rows", "newly_bad", "newly_good")])

@@ -8,7 +8,10 @@ whole in one task), and decisions are joins between those small results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PRODUCTION = "Production"
@@ -83,6 +86,40 @@ def latest_version(versions: DataFrame) -> DataFrame:
                  F.max_by("run_id", "version").alias("run_id")))
 
 
+def production_history(versions: DataFrame, name: str) -> DataFrame:
+    """since, version, run_id: from when on each version of ``name`` was its highest one in Production.
+
+    A version registered after a higher one never comes into force; of those
+    registered at one moment only the highest does.
+    """
+    started = (versions.where((F.col("name") == F.lit(name)) & (F.col("stage") == PRODUCTION))
+               .groupBy(F.col("created_at").alias("since"))
+               .agg(F.max("version").alias("version"), F.max_by("run_id", "version").alias("run_id")))
+    before = Window.orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    return (started.withColumn("__before", F.max("version").over(before))
+            .where(F.col("__before").isNull() | (F.col("version") > F.col("__before"))).drop("__before"))
+
+
+def in_force(rows: DataFrame, history: DataFrame, at: str) -> DataFrame:
+    """``rows`` with the version and run_id in force at the time in column ``at``; null before the first.
+
+    An as-of join without a sort or shuffle of ``rows``: the moments of one
+    name's promotions, which come to the driver, cut time into intervals, each
+    row finds its interval by binary search and the interval gives the version.
+    """
+    promotions = history.orderBy("since").select(F.unix_micros("since").alias("since"), "version", "run_id").collect()
+    # microseconds since the epoch are exact as doubles until the year 2255
+    moment = rows.withColumn("__at", F.unix_micros(at).cast("double"))
+    splits = [-math.inf, *[float(p["since"]) for p in promotions], math.inf]
+    if len(splits) == 2:
+        return rows.select("*", F.lit(None).cast("long").alias("version"), F.lit(None).cast("string").alias("run_id"))
+    placed = Bucketizer(splits=splits, inputCol="__at", outputCol="__interval", handleInvalid="keep").transform(moment)
+    intervals = rows.sparkSession.createDataFrame(
+        [(float(k), p["version"], p["run_id"]) for k, p in enumerate(promotions, 1)], "__interval double, version long, run_id string")
+    # a null time lands in the extra interval after the last one, which has no version
+    return placed.join(F.broadcast(intervals), "__interval", "left").drop("__at", "__interval")
+
+
 def next_versions(versions: DataFrame) -> DataFrame:
     """name, next_version: one more than each name's highest version."""
     return versions.groupBy("name").agg((F.max("version") + 1).alias("next_version"))
@@ -121,8 +158,6 @@ def new_versions(decisions: DataFrame, versions: DataFrame,
     Two promotions for one name in the same decision table get consecutive
     versions in experiment_id order.
     """
-    from pyspark.sql import Window
-
     wins = decisions.where(F.col(flag)).select(
         F.col("model_name").alias("name"), F.col(run_col).alias("run_id"), "experiment_id")
     order = Window.partitionBy("name").orderBy("experiment_id")

@@ -75,6 +75,12 @@ def month_index(text) -> Column:
                   F.substring(t, 5, 4).cast("int") * 12 + month.cast("int"))
 
 
+def month_start(index) -> Column:
+    """The first day of the month with this :func:`month_index`."""
+    i = _col(index) - 1
+    return F.make_date(F.floor(i / 12).cast("int"), (F.pmod(i, F.lit(12)) + 1).cast("int"), F.lit(1))
+
+
 def zero_fill(c) -> Column:
     """Null and NaN become 0.0."""
     x = _col(c)

@@ -2,10 +2,9 @@
 
 Hard-label metrics are one partial aggregation of confusion counts. The
 margin-based ROC AUC is the Mann-Whitney statistic, computed with bounded
-state: rows are grouped by margin, assigned to quantile buckets of margins
-(Spark ML ``Bucketizer`` with ``approxQuantile`` splits), running counts of
-good rows are taken within each bucket (a window per bucket) and offset by the
-totals of the lower buckets (a window over one row per bucket).
+state: rows are grouped by margin and range-partitioned, running counts of good
+rows are taken within each range (a window per range) and offset by the totals
+of the lower ranges (a window over one row per range).
 """
 
 from __future__ import annotations
@@ -43,38 +42,31 @@ def metric_report(scored: DataFrame, keys: list[str] | tuple = ()) -> DataFrame:
 
 
 def auc_exact(scored: DataFrame, margin: str = "margin", label: str = "label",
-              buckets: int | None = None) -> DataFrame:
-    """positives, negatives and the exact margin-based ROC AUC (ties count one half).
+              buckets: int | None = None, keys: list[str] | tuple = ()) -> DataFrame:
+    """positives, negatives and the exact margin-based ROC AUC (ties count one half), per group of ``keys``.
 
     auc = sum over bad rows of (good rows with lower margin + half the good
-    rows with an equal margin) / (positives * negatives).
+    rows with an equal margin) / (positives * negatives). Keys must not be null.
     """
-    spark = scored.sparkSession
-    # counts per distinct margin, computed once: the quantile pass and the
-    # ranking pass both read them
-    by_margin = materialize(scored.groupBy(F.col(margin).alias("m"))
-                            .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                                 F.count_if(F.col(label) == 0).alias("neg")))
-    n_buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = by_margin.approxQuantile("m", probs, 0.001) if probs else []
-    splits = [-math.inf] + sorted(set(c for c in cuts if c is not None)) + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="m", outputCol="b",
-                          handleInvalid="keep").transform(by_margin)
-    totals = bucketed.groupBy("b").agg(F.sum("neg").alias("bneg"))
-    offsets = totals.select(
-        "b", F.coalesce(F.sum("bneg").over(
-            Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("offset"))
-    within = Window.partitionBy("b").orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (bucketed.join(F.broadcast(offsets), "b")
+    keys = list(keys)
+    n_buckets = buckets or max(1, int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_margin = (scored.groupBy(*keys, F.col(margin).alias("m"))
+                 .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
+    # sorted ranges of margins, fixed by storing them: both passes below see the same buckets
+    bucketed = materialize(by_margin.repartitionByRange(n_buckets, *keys, "m").withColumn("b", F.spark_partition_id()))
+    totals = bucketed.groupBy(*keys, "b").agg(F.sum("neg").alias("bneg"))
+    lower = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "b", F.coalesce(F.sum("bneg").over(lower), F.lit(0)).alias("offset"))
+    within = Window.partitionBy(*keys, "b").orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
+    # at most one row per bucket and one more per group
+    ranked = (bucketed.join(F.broadcast(offsets), [*keys, "b"])
               .withColumn("below", F.coalesce(F.sum("neg").over(within), F.lit(0)) + F.col("offset")))
-    agg = ranked.agg(
+    agg = ranked.groupBy(*keys).agg(
         F.sum("pos").cast("long").alias("positives"),
         F.sum("neg").cast("long").alias("negatives"),
         F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2.0)).alias("wins"))
     return agg.select(
-        F.coalesce("positives", F.lit(0)).alias("positives"),
+        *keys, F.coalesce("positives", F.lit(0)).alias("positives"),
         F.coalesce("negatives", F.lit(0)).alias("negatives"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("wins") / (F.col("positives").cast("double") * F.col("negatives")))

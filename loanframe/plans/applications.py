@@ -283,16 +283,12 @@ known AS (SELECT DISTINCT column_name, value FROM category_codes WHERE run_id =
     f"AS unseen_values FROM apps_clean" for c in S.CODED_PREDICTORS)
 
 
-# Loan statuses of the open book (outcome not yet known).
-OPEN_STATUSES = ["Current", "In Grace Period", "Late (16-30 days)", "Late (31-120 days)"]
-
-
 def expected_loss_by_grade(spark: SparkSession, folder: str,
                            model_name: str | None = None,
                            store_root: str | None = None) -> DataFrame:
     """Per grade of the open book: loans, remaining principal and probability-weighted loss.
 
-    Open loans are those whose stored status is one of ``OPEN_STATUSES``. A
+    Open loans are those whose stored status is one of ``schema.OPEN_STATUSES``. A
     loan delivered more than once counts once, with its highest payments so far.
     Remaining principal is the amount lent minus payments so far, floored at 0
     (missing payments count as 0). Each loan's default probability is
@@ -305,7 +301,7 @@ def expected_loss_by_grade(spark: SparkSession, folder: str,
         _, model = production_model(spark, folder, model_name, store_root)
     except ModelNotFound:
         return spark.createDataFrame([], schema)
-    book = raw_loans(spark, folder).where(F.col("loan_status").isin(OPEN_STATUSES))
+    book = raw_loans(spark, folder).where(F.col("loan_status").isin(S.OPEN_STATUSES))
     rest = [c for c in S.USED_COLUMNS if c not in ("id", "total_pymnt")]
     book = (book.groupBy("id").agg(F.max(F.struct("total_pymnt", *rest)).alias("r"))
             .select("id", "r.*"))
@@ -321,7 +317,7 @@ def expected_loss_by_grade(spark: SparkSession, folder: str,
                  F.avg(q).alias("mean_probability")))
 
 
-_OPEN_LOANS = ("(SELECT * FROM raw_loans WHERE loan_status IN (" + ", ".join(f"'{s}'" for s in OPEN_STATUSES)
+_OPEN_LOANS = ("(SELECT * FROM raw_loans WHERE loan_status IN (" + ", ".join(f"'{s}'" for s in S.OPEN_STATUSES)
                + ") QUALIFY row_number() OVER (PARTITION BY id ORDER BY " + ", ".join(
                    f"{c} DESC NULLS LAST" for c in ["total_pymnt", *(c for c in S.USED_COLUMNS if c not in ("id", "total_pymnt"))])
                + ") = 1)")

@@ -122,10 +122,12 @@ USED_COLUMNS = [
 CLOSED_STATUSES = ["Fully Paid", "Charged Off", "Default"]
 GOOD_STATUS = "Fully Paid"
 
+# Statuses of loans still being repaid.
+OPEN_STATUSES = ["Current", "In Grace Period", "Late (16-30 days)", "Late (31-120 days)"]
+
 # Every status the loan book is expected to carry.
 KNOWN_STATUSES = [
-    "Fully Paid", "Charged Off", "Default", "Current", "In Grace Period",
-    "Late (16-30 days)", "Late (31-120 days)",
+    *CLOSED_STATUSES, *OPEN_STATUSES,
     "Policy Exception: Fully Paid", "Policy Exception: Charged Off",
 ]
 

@@ -113,6 +113,27 @@ def score(df: DataFrame, model: Model, codes: DataFrame, keep: list[str]) -> Dat
                         (margin > 0).cast("int").alias("prediction"))
 
 
+def risk_reasons(rows: DataFrame, usual: DataFrame, model: Model, codes: DataFrame, key: str, top: int = 4) -> DataFrame:
+    """key, rank, predictor, contribution: what raised the risk of each row predicted bad, most first.
+
+    A contribution is the predictor's weight (summed when listed repeatedly)
+    times the distance of the row's value from the mean over ``usual``, 0 without
+    any such rows. ``net`` is never a reason: it is known only after the outcome.
+    Contributions of 0 or less don't count; ties go by predictor name.
+    """
+    weights: dict[str, float] = {}
+    for name, weight in zip(model.predictors, model.weights):
+        if name != "net":
+            weights[name] = weights.get(name, 0.0) + weight
+    means = model_features(usual, model, codes, []).agg(F.count(F.lit(1)), *[F.avg(f"__f_{name}").alias(name) for name in weights]).first()
+    parts = F.array(*[F.struct((F.lit(weight) * (F.lit(float(means[name] or 0)) - F.col(f"__f_{name}"))).alias("lowered"),
+                               F.lit(name).alias("predictor")) for name, weight in weights.items()])
+    raised = F.slice(F.sort_array(F.filter(parts, lambda part: part["lowered"] < 0)), 1, top)
+    bad = model_features(rows, model, codes, [key]).where(margin_expression(model, prefix="__f_") > 0)
+    return (bad.select(key, F.posexplode(raised).alias("place", "part"))
+            .select(key, (F.col("place") + 1).alias("rank"), "part.predictor", (-F.col("part.lowered")).alias("contribution")))
+
+
 # ---------------------------------------------------------------------------
 # A model for each row
 # ---------------------------------------------------------------------------

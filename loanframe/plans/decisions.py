@@ -58,31 +58,17 @@ def rejection_reasons(spark: SparkSession, folder: str, model_name: str | None =
                       store_root: str | None = None, reasons: int = 4) -> DataFrame:
     """For each application predicted bad, the predictors that raised its risk most.
 
-    A predictor's contribution is its weight times the distance of the
-    application's value from the mean over all closed loans (0 without loans),
-    both valued with the model's own dictionary. ``net`` is never a reason, as
-    nothing has been repaid yet. At most ``reasons`` rows per app_id, rank 1 for
-    the highest contribution; ties go by name, contributions of 0 or less don't
-    count. Without a production model there are no rows.
+    Applications are compared with all closed loans, as
+    :func:`~loanframe.operators.models.risk_reasons` describes. Without a
+    production model there are no rows.
     """
     try:
         _, model = production_model(spark, folder, model_name, store_root)
     except ModelNotFound:
         return spark.createDataFrame([], "app_id long, rank int, predictor string, contribution double")
     codes = saved_codes(spark, folder, store_root)
-    weights: dict[str, float] = {}
-    for name, weight in zip(model.predictors, model.weights):
-        weights[name] = weights.get(name, 0.0) + weight
-    names = [name for name in weights if name != "net"]
-    loans = models.model_features(cleaning.clean_loans(raw_loans(spark, folder)), model, codes, [])
-    means = loans.agg(F.count(F.lit(1)), *[F.avg(f"__f_{name}").alias(name) for name in names]).first()
-    apps = models.model_features(first_deliveries(clean_applications(spark, folder)), model, codes, ["app_id"])
-    parts = F.array(*[F.struct((F.lit(weights[name]) * (F.lit(means[name] or 0.0) - F.col(f"__f_{name}"))).alias("lowered"),
-                               F.lit(name).alias("predictor")) for name in names])
-    raised = F.slice(F.sort_array(F.filter(parts, lambda part: part["lowered"] < 0)), 1, reasons)
-    return (apps.where(models.margin_expression(model, prefix="__f_") > 0)
-            .select("app_id", F.posexplode(raised).alias("place", "part"))
-            .select("app_id", (F.col("place") + 1).alias("rank"), "part.predictor", (-F.col("part.lowered")).alias("contribution")))
+    loans = cleaning.clean_loans(raw_loans(spark, folder))
+    return models.risk_reasons(first_deliveries(clean_applications(spark, folder)), loans, model, codes, "app_id", reasons)
 
 
 def _feature_sql(p: str, code: str) -> str:

@@ -191,9 +191,12 @@ def evaluation_decisions(store: ModelStore, test: DataFrame,
                              F.col("score").alias("candidate_roc")), "experiment_id", "left")
            .join(prod_roc.select("experiment_id", "production_run_id", "prod_roc"),
                  "experiment_id", "left"))
+    served = store.served_candidates().select(
+        F.col("name").alias("model_name"), F.col("run_id").alias("best_run_id"), F.lit(True).alias("served"))
+    out = out.join(served, ["model_name", "best_run_id"], "left")
     production_roc = F.coalesce(F.col("prod_roc"), F.lit(-1.0))
     promoted = (F.col("best_run_id").isNotNull() & (F.col("candidate_roc") >= production_roc)
-                & ~F.col("best_run_id").eqNullSafe(F.col("production_run_id")))
+                & ~F.col("best_run_id").eqNullSafe(F.col("production_run_id")) & F.col("served").isNull())
     decided = out.select(
         "experiment_id", "model_name",
         F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates"),
@@ -215,8 +218,10 @@ def evaluation_job(spark: SparkSession, folder: str, store_root: str | None = No
                    experiment_id: str | None = None) -> DataFrame:
     """Evaluate all experiments or one, register promotions, clear the evaluated runs' tags; return decisions.
 
-    A run that already has a version under a name gets no second one, so a
-    job stopped between its writes can be run again.
+    Every promotion in the result is in the registry, also of a run that had an
+    older version. A job stopped between its writes can be run again: winners it
+    had registered are not promoted twice (see
+    :meth:`~loanframe.sources.store.ModelStore.served_candidates`).
     """
     store = ModelStore(spark, store_root or new_work_dir(spark, "store"), seed=folder)
     candidates = valid_candidates(store)
@@ -230,8 +235,7 @@ def evaluation_job(spark: SparkSession, folder: str, store_root: str | None = No
         F.col("best_run_id").alias("run_id"), F.lit(registry.PRODUCTION).alias("stage"),
         F.current_timestamp().alias("created_at"),
         F.lit("promoted by evaluation").alias("description"))
-    known = store.versions().select("name", "run_id")
-    store.append("versions", materialize(added.join(known, ["name", "run_id"], "left_anti")), rev)
+    store.append("versions", added, rev)
     store.append("runs", candidates.withColumn("tags", registry.cleared_tags()), rev)
     return decisions
 
@@ -280,6 +284,13 @@ def train_evaluate_promote(spark: SparkSession, folder: str, experiment_id: str
                     F.lit(trained["roc"]).alias("trained_test_roc")))
 
 
+def release_id(spark: SparkSession, folder: str, experiment_id: str) -> str:
+    """A run id that stays the same for one experiment until a loan is added or changes its outcome."""
+    loans = raw_loans(spark, folder)
+    state = loans.agg(F.count(F.lit(1)), F.sum(F.xxhash64("id", "loan_status", "total_pymnt").cast("decimal(38,0)"))).first()
+    return uuid.uuid5(uuid.NAMESPACE_OID, f"{experiment_id}:{state[0]}:{state[1]}").hex
+
+
 def release_and_score(spark: SparkSession, folder: str, experiment_id: str | None = None,
                       store_root: str | None = None, output: str | None = None,
                       run_id: str | None = None) -> DataFrame:
@@ -287,12 +298,14 @@ def release_and_score(spark: SparkSession, folder: str, experiment_id: str | Non
 
     Fails before any promotion when the new run misses the quality gate. The
     scores come from the version then in production, read back from the store.
-    Pass the same ``run_id`` when repeating a stopped release: its run is
-    replaced, not registered twice.
+    Without a ``run_id`` the run is named after the experiment and the state of
+    the loan book, so a stopped release that is repeated replaces its run
+    instead of registering a second one.
     """
     e = experiment_id or default_experiment(spark, folder)
     root = store_root or new_work_dir(spark, "store")
-    run = training_job(spark, folder, e, store_root=root, run_id=run_id).first()["run_id"]
+    run = run_id or release_id(spark, folder, e)
+    training_job(spark, folder, e, store_root=root, run_id=run)
     quality_gate_job(spark, folder, e, root, run)
     evaluation_job(spark, folder, root, e)
     name = ModelStore(spark, root, seed=folder).experiments().where(F.col("experiment_id") == F.lit(e)).first()["model_name"]
@@ -302,13 +315,14 @@ def release_and_score(spark: SparkSession, folder: str, experiment_id: str | Non
 def promotion_job(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
     """Register the winners by logged roc in the store; return the registry.
 
-    A run that already has a version under a name gets no second one.
+    A candidate tag is good for one promotion, so running the job again adds
+    nothing; a run tagged anew can be promoted again.
     """
     store = ModelStore(spark, store_root, seed=folder)
     versions = store.versions()
     decisions = registry.promotion_decision(store.experiments(), store.runs(), versions)
-    known = versions.select(F.col("name").alias("model_name"), F.col("run_id").alias("candidate_run_id"))
-    decisions = decisions.join(known, ["model_name", "candidate_run_id"], "left_anti")
+    served = store.served_candidates().toDF("model_name", "candidate_run_id")
+    decisions = decisions.join(served, ["model_name", "candidate_run_id"], "left_anti")
     added = (registry.new_versions(decisions, versions)
              .withColumn("created_at", F.current_timestamp())
              .withColumn("description", F.lit("promoted by logged roc")))

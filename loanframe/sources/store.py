@@ -72,8 +72,16 @@ class ModelStore:
             raise
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "revision")
 
-    def read(self, table: str) -> DataFrame:
-        """Current rows of ``table``: latest revision per key over seed and appends."""
+    def read(self, table: str, revisions: bool = False) -> DataFrame:
+        """Current rows of ``table``: latest revision per key over seed and appends.
+
+        With ``revisions`` each row keeps the stamp of its last write, 0 for
+        delivered rows.
+        """
+        rows = self._current(table)
+        return rows if revisions else rows.drop("revision")
+
+    def _current(self, table: str) -> DataFrame:
         name, schema = _SEED[table]
         parts = []
         if self.seed:
@@ -83,17 +91,17 @@ class ModelStore:
         if written is not None:
             parts.append(written)
         if not parts:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], StructType([*schema.fields, StructField("revision", LongType())]))
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
         if len(parts) == 1 and self.seed and written is None:
-            return rows.drop("revision")
+            return rows
         latest = Window.partitionBy(*_KEYS[table]).orderBy(F.col("revision").desc())
         # a dictionary is saved as a whole: all rows of its last save count
         place = F.rank() if table == "dictionaries" else F.row_number()
         return (rows.withColumn("__rank", place.over(latest))
-                .where(F.col("__rank") == 1).drop("__rank", "revision"))
+                .where(F.col("__rank") == 1).drop("__rank"))
 
     def runs(self) -> DataFrame:
         return self.read("runs")
@@ -107,6 +115,17 @@ class ModelStore:
     def versions(self) -> DataFrame:
         return self.read("versions")
 
+    def served_candidates(self) -> DataFrame:
+        """name, run_id of runs registered under a name after their last row was written.
+
+        A candidate tag is good for one promotion: a job stopped after
+        registering its winners finds them here when it runs again, while a run
+        tagged anew can be promoted again, whatever versions it had before.
+        """
+        tagged = self.read("runs", revisions=True).select("run_id", F.col("revision").alias("tagged"))
+        return (self.read("versions", revisions=True).join(tagged, "run_id").where(F.col("revision") > F.col("tagged"))
+                .select("name", "run_id").distinct())
+
     def experiments(self) -> DataFrame:
         if not self.seed:
             return self.spark.createDataFrame([], S.EXPERIMENTS_SCHEMA)

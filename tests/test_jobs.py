@@ -75,6 +75,40 @@ def test_promotion_writes_each_winner_once(spark, small, tmp_path):
     assert first == second
 
 
+def test_a_run_with_an_older_version_is_promoted_again_but_only_once(spark, small, tmp_path, monkeypatch):
+    root = str(tmp_path / "store")
+    version, model = applications.production_model(spark, small)
+    name, store = model.registered_name, ModelStore(spark, root, seed=small)
+    experiment = store.experiments().where(F.col("model_name") == name).first()["experiment_id"]
+    # a model that calls every loan good takes over; the former one competes again
+    store.append("artifacts", store.artifacts().where(F.col("run_id") == model.run_id)
+                 .withColumn("run_id", F.lit("worse")).withColumn("intercept", F.lit(-1e9)))
+    store.append("versions", store.versions().where((F.col("name") == name) & (F.col("version") == version)).limit(1)
+                 .withColumn("version", F.lit(version + 100)).withColumn("run_id", F.lit("worse")))
+    store.append("runs", store.runs().where(F.col("run_id") == model.run_id).withColumn("experiment_id", F.lit(experiment))
+                 .withColumn("tags", F.create_map(F.lit("candidate"), F.lit("true"))))
+
+    def registered():
+        return sorted((r.version, r.run_id) for r in store.versions().where(F.col("name") == name).collect() if r.version > version + 99)
+
+    append = ModelStore.append
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ModelStore, "append", lambda self, table, *rest: None if table == "runs" else append(self, table, *rest))
+        first = jobs.evaluation_job(spark, small, root, experiment).where("promoted").collect()
+    assert [(r.experiment_id, r.new_version) for r in first] == [(experiment, version + 101)]
+    assert registered() == [(version + 100, "worse"), (version + 101, first[0].best_run_id)]
+    # the job stopped before it cleared the tags, and another model went into production since
+    store.append("versions", store.versions().where((F.col("name") == name) & (F.col("version") == version + 100))
+                 .withColumn("version", F.lit(version + 102)))
+    assert jobs.evaluation_job(spark, small, root, experiment).where("promoted").count() == 0
+    assert len(registered()) == 3
+
+
+def test_a_release_is_named_after_its_experiment_and_loans(spark, small, medium):
+    names = [jobs.release_id(spark, folder, e) for folder, e in ((small, "1"), (small, "1"), (small, "2"), (medium, "1"))]
+    assert names[0] == names[1] and len(set(names)) == 3
+
+
 def test_experiment_filter_reaches_the_partitions(spark, small, tmp_path):
     store = ModelStore(spark, str(tmp_path / "store"))
     store.append("runs", ModelStore(spark, seed=small).runs())

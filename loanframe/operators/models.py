@@ -149,12 +149,11 @@ def score_by_run(rows: DataFrame, artifacts: DataFrame, codes: DataFrame, keep:
     """``keep`` columns plus ``margin`` and ``prediction``, each row scored by the model of its ``run_id``.
 
     Weights are joined by run, codes by run and value; both sides are broadcast
-    only when their size allows. Rows whose run is null or has no valid saved
-    model get a null margin and prediction.
+    only when their size allows, so pass the artifacts that can occur. Rows whose
+    run is null or has no valid saved model get a null margin and prediction.
     """
-    used = rows.select("run_id").distinct()
     weights = materialize(
-        valid_artifacts(artifacts).join(used, "run_id", "left_semi").dropDuplicates(["run_id"]).select(
+        valid_artifacts(artifacts).dropDuplicates(["run_id"]).select(
             "run_id", "intercept", *[_weight(p).alias(f"__w_{p}") for p in S.PREDICTORS]))
     entries = materialize(codes.join(weights.select("run_id"), "run_id", "left_semi")
                           .groupBy("run_id", "column_name", "value").agg(F.min("code").alias("code")))

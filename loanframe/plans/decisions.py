@@ -36,8 +36,10 @@ def replay_decisions(spark: SparkSession, folder: str, model_name: str | None =
         except ModelNotFound:
             model_name = ""  # no name has a usable version: every decision is null
     apps = first_deliveries(clean_applications(spark, folder))
-    decided = registry.in_force(apps, registry.production_history(store.versions(), model_name), "received_at")
-    return models.score_by_run(decided, store.artifacts(), store.dictionaries(), ["app_id", "received_at", "version", "run_id"])
+    history = registry.production_history(store.versions(), model_name)
+    decided = registry.in_force(apps, history, "received_at")
+    artifacts = store.artifacts().join(history.select("run_id"), "run_id", "left_semi")
+    return models.score_by_run(decided, artifacts, store.dictionaries(), ["app_id", "received_at", "version", "run_id"])
 
 
 _APPS_CTE = f"""first_apps AS (SELECT * FROM loan_applications QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY received_at) = 1),

@@ -3,99 +3,137 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
+
+from loanframe.llm.scratch import materialize
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 BLOCK_BYTES = 16_000_000
+FOUND = StructType().add("n_words", LongType()).add("hits", ArrayType(IntegerType())).add("items", ArrayType(StringType()))
 
 
 def _words(text: str | None) -> list[bytes]:
     return WORD.findall((text or "").encode("utf-8", "replace").lower())
 
 
-def _windows(items: list, length: int) -> tuple[dict[int, dict[bytes, set[str]]], set[bytes]]:
-    windows: dict[int, dict[bytes, set[str]]] = {}
-    vocabulary: set[bytes] = set()
-    for item in items:
-        words = _words(item["text"])
-        size = min(length, len(words))
-        vocabulary.update(words)
-        for start in range(len(words) - size + 1 if size else 0):
-            windows.setdefault(size, {}).setdefault(b" ".join(words[start:start + size]), set()).add(str(item["item_id"]))
-    return windows, vocabulary
-
-
-def _hits(words: list[bytes], windows: dict[int, dict[bytes, set[str]]], vocabulary: set[bytes]) -> tuple[np.ndarray, set[str]]:
-    """Which words lie in a window, and the items hit. Only runs of benchmark vocabulary can hold one."""
-    hit, items = np.zeros(len(words), bool), set()
-    known = np.fromiter(map(vocabulary.__contains__, words), bool, len(words))
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], known.view(np.int8), [0]))))
-    for first, end in zip(edges[::2], edges[1::2]):
-        for size, table in windows.items():
-            for start in range(first, end - size + 1):
-                found = table.get(b" ".join(words[start:start + size]))
-                if found:
-                    hit[start:start + size] = True
-                    items |= found
-    return hit, items
-
-
-def find_contamination(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
-    """(doc_id, n_words, hits, items) per document: positions of words inside benchmark windows, and the items' ids.
+class Windows:
+    """The word windows of benchmark items as sorted hashes, about 30 bytes each, with their places for checking hits.
 
-    The benchmark is broadcast in blocks of bounded text size, each against all
-    documents. Null and empty texts have no words; an empty benchmark hits nothing.
+    A window is `length` consecutive words; an item of fewer words is one window.
     """
+
+    def __init__(self, items: list[tuple[str, str | None]], length: int):
+        self.ids: dict[bytes, int] = {}
+        self.names = [name for name, _ in items]
+        coded = [np.array([self.ids.setdefault(word, len(self.ids)) for word in _words(text)], np.int32) for _, text in items]
+        self.words = np.concatenate([*coded, np.zeros(0, np.int32)])
+        self.owners = np.repeat(np.arange(len(coded), dtype=np.int32), [len(words) for words in coded])
+        self.factors = np.random.default_rng(length).integers(1, 2**63, length, dtype=np.uint64) | np.uint64(1)
+        starts: dict[int, list[np.ndarray]] = {}
+        at = 0
+        for words in coded:
+            size = min(length, len(words))
+            if size:
+                starts.setdefault(size, []).append(np.arange(at, at + len(words) - size + 1))
+            at += len(words)
+        self.tables = []
+        for size, places in starts.items():
+            places = np.concatenate(places).astype(np.int32)
+            hashes = self._hashes(self.words, size)[places]
+            order = np.argsort(hashes, kind="stable")
+            self.tables.append((size, hashes[order], places[order]))
+
+    def _hashes(self, words: np.ndarray, size: int) -> np.ndarray:
+        """A hash of the `size` words from each place on; the places of the last words have none."""
+        count = max(len(words) - size + 1, 0)
+        wide = words.astype(np.uint64) + np.uint64(1)
+        return sum((wide[k:k + count] * self.factors[k] for k in range(size)), np.zeros(count, np.uint64))
+
+    def find(self, text: str | None) -> tuple[int, list[int], list[str]]:
+        """Number of words, positions of those inside benchmark windows, and the items' names in order."""
+        words = np.array([self.ids.get(word, -1) for word in _words(text)], np.int32)
+        hit, owners = np.zeros(len(words), bool), set()
+        for size, hashes, places in self.tables:
+            wanted = self._hashes(words, size)
+            first, end = np.searchsorted(hashes, wanted), np.searchsorted(hashes, wanted, "right")
+            for start in np.flatnonzero(first < end).tolist():
+                own = words[start:start + size]
+                for place in places[first[start]:end[start]]:
+                    if (self.words[place:place + size] == own).all():
+                        hit[start:start + size] = True
+                        owners.add(int(self.owners[place]))
+        return len(words), np.flatnonzero(hit).tolist(), sorted({self.names[owner] for owner in owners})
+
+
+def _scanner(shared: Broadcast):
+    """A function of a text column that looks for the windows of one block."""
+    @F.pandas_udf(FOUND)
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.find(text) for text in texts], columns=["n_words", "hits", "items"])
+
+    return scan
+
+
+def _with_hits(documents: DataFrame, benchmark: DataFrame, length: int) -> DataFrame:
+    """The documents with `_found`: n_words, hits and items of each row."""
     spark = documents.sparkSession
-    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
     found = None
     for block in range(blocks):
-        items = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").collect()
-        shared = spark.sparkContext.broadcast(_windows(items, length))
-
-        def scan(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                rows = []
-                for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                    words = _words(text)
-                    hit, ids = _hits(words, *shared.value)
-                    rows.append((doc_id, len(words), np.flatnonzero(hit).tolist(), sorted(ids)))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "hits", "items"])
-
-        part = documents.select("doc_id", "text").mapInPandas(scan, "doc_id long, n_words long, hits array<int>, items array<string>")
-        found = part if found is None else found.union(part)
-    if blocks == 1:
-        return found
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
-                                       F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        scan = _scanner(spark.sparkContext.broadcast(Windows([tuple(row) for row in part], length)))
+        if found is None:
+            found = documents.withColumn("_found", scan("text"))
+        else:
+            # Stored first, so that tasks hold one block at a time.
+            both = materialize(found).withColumn("_more", scan("text"))
+            merged = [F.array_sort(F.array_union(f"_found.{name}", f"_more.{name}")).alias(name) for name in ("hits", "items")]
+            found = both.withColumn("_found", F.struct("_found.n_words", *merged)).drop("_more")
+    return found
+
+
+def find_contamination(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+    """(doc_id, n_words, hits, items) per row: positions of words inside benchmark windows, and the items' ids as text.
+
+    The benchmark is broadcast in blocks of at most 16 MB of text, each against
+    all documents; their number changes no result. Every row is judged by
+    itself, also where doc_id is null or repeated. Null and empty texts have no
+    words; an empty benchmark hits nothing.
+    """
+    return _with_hits(documents, benchmark, length).select("doc_id", "_found.*")
+
+
+@F.pandas_udf(StringType())
+def _cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
+    out = []
+    for text, positions in zip(texts, hits):
+        if not len(positions):
+            out.append(text)
+            continue
+        raw, kept, last = text.encode(), [], 0
+        spans = [m.span() for m in WORD.finditer(raw.lower())]
+        for position in positions:
+            kept.append(raw[last:spans[position][0]])
+            last = spans[position][1]
+        out.append(b"".join([*kept, raw[last:]]).decode("utf-8", "replace"))
+    return pd.Series(out, dtype=object)
 
 
 def cut_contamination(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """The documents without the words that benchmark windows cover; untouched texts stay as they are."""
-    hits = find_contamination(documents, benchmark, length).filter(F.size("hits") > 0).select("doc_id", F.col("hits").alias("_hits"))
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
-        out = []
-        for text, positions in zip(texts, hits):
-            raw, kept, last = text.encode(), [], 0
-            spans = [m.span() for m in WORD.finditer(raw.lower())]
-            for position in positions:
-                kept.append(raw[last:spans[position][0]])
-                last = spans[position][1]
-            out.append(b"".join([*kept, raw[last:]]).decode("utf-8", "replace"))
-        return pd.Series(out, dtype=object)
-
-    clean = documents.join(hits, "doc_id", "left_anti").select(documents.columns)
-    dirty = documents.join(hits, "doc_id").withColumn("text", cut("text", "_hits"))
+    found = _with_hits(documents, benchmark, length)
+    cut = found.withColumn("text", _cut("text", "_found.hits"))
     if "n_chars" in documents.columns:
-        dirty = dirty.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return clean.unionByName(dirty.select(documents.columns))
+        kind = documents.schema["n_chars"].dataType
+        cut = cut.withColumn("n_chars", F.when(F.size("_found.hits") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return cut.select(documents.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,8 +50,11 @@ def letter_model(documents: DataFrame) -> np.ndarray:
     return np.log(cube / cube.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest spelling: a Viterbi search where symbols may be letters and long repetitions one or two letters."""
+def restore(word: str, model: np.ndarray, most: int | None = None) -> str:
+    """The likeliest spelling: a Viterbi search where symbols may be letters and long repetitions one or two letters.
+
+    The whole word is decoded; with `most`, only so many letters of the result are kept.
+    """
     paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     for run in re.finditer(r"(.)\1*", word):
         char, length = run[1], len(run[0])
@@ -64,7 +67,7 @@ def restore(word: str, model: np.ndarray) -> str:
                     total += model[first, second, code]
                     first, second = second, int(code)
                 if total > following.get((first, second), (-np.inf, ""))[0]:
-                    following[first, second] = (total, text + choice)
+                    following[first, second] = (total, (text + choice)[:most])
         paths = following
     return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
 
@@ -76,7 +79,7 @@ def _stems(text: str | None, restored, starts: set[str] | None = None) -> set[st
     for spaced in SPACED.findall(text):
         words.add(restored(re.sub(r"[ ._*-]", "", spaced)))
     for token in set(TOKEN.findall(text)) if ODD.search(text) else ():
-        if ODD.search(token) and len(token) <= 40:
+        if ODD.search(token):
             words.add(restored(token))
     if starts is not None:
         words = [word for word in words if word[:STEMS[0]] in starts]
@@ -84,7 +87,9 @@ def _stems(text: str | None, restored, starts: set[str] | None = None) -> set[st
 
 
 def _restorer(model: np.ndarray):
-    return lru_cache(100_000)(lambda word: restore(word, model))
+    """Restores the beginnings of words, remembering those of usual length."""
+    short = lru_cache(100_000)(lambda word: restore(word, model, STEMS[-1]))
+    return lambda word: short(word) if len(word) <= 40 else restore(word, model, STEMS[-1])
 
 
 @F.pandas_udf(LongType())
@@ -115,7 +120,8 @@ def fit_toxicity(labelled: DataFrame, model: np.ndarray, sample_rows: int = 20_0
             for text, toxic in zip(frame["text"], frame["toxic"]):
                 seen[int(toxic == 1)].update([*_stems(text, restored), ""])
         stems = list(seen[0] | seen[1])
-        yield pd.DataFrame({"stem": stems, "clean": [seen[0][x] for x in stems], "bad": [seen[1][x] for x in stems]})
+        if stems:
+            yield pd.DataFrame({"stem": stems, "clean": [seen[0][x] for x in stems], "bad": [seen[1][x] for x in stems]})
 
     counts = materialize(sample.mapInPandas(count, "stem string, clean long, bad long").groupBy("stem").agg(
         F.sum("clean").alias("clean"), F.sum("bad").alias("bad")))
@@ -132,8 +138,8 @@ def fit_toxicity(labelled: DataFrame, model: np.ndarray, sample_rows: int = 20_0
     return {**shares.to_dict(), "": float(min(share, 0.2))}
 
 
-def score_toxicity(documents: DataFrame, model: np.ndarray, shares: dict[str, float]) -> DataFrame:
-    """Add `toxicity`, 0 to 1: the share of the most telling stem, or a tenth of the base rate without one (also for null and empty texts)."""
+def score_toxicity(documents: DataFrame, model: np.ndarray, shares: dict[str, float], name: str = "toxicity") -> DataFrame:
+    """Add the column `name`, 0 to 1: the share of the most telling stem, or a tenth of the base rate without one (also for null and empty texts)."""
     shared = documents.sparkSession.sparkContext.broadcast((model, shares))
 
     @F.pandas_udf("double")
@@ -143,14 +149,14 @@ def score_toxicity(documents: DataFrame, model: np.ndarray, shares: dict[str, fl
         for texts in parts:
             yield pd.Series([max((known[x] for x in _stems(text, restored, starts) & known.keys()), default=known[""] / 10) for text in texts], dtype=float)
 
-    return documents.withColumn("toxicity", score(F.col("text")))
+    return documents.withColumn(name, score(F.col("text")))
 
 
-def learned_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn from labelled documents outside the held-out quarter and score all."""
+def learned_toxicity(documents: DataFrame, labels: DataFrame, name: str = "toxicity") -> DataFrame:
+    """Learn from labelled documents outside the held-out quarter and add the score of all as `name`; 0 without any labels."""
     model = letter_model(documents)
     learn = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").filter(~held_out())
-    return score_toxicity(documents, model, fit_toxicity(learn, model))
+    return score_toxicity(documents, model, fit_toxicity(learn, model), name)
 
 
 def held_out():

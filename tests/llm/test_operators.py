@@ -1,5 +1,7 @@
 """Operators on small tables with answers worked out by hand or by brute force."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -49,6 +51,42 @@ def test_contaminated_words_are_found_and_cut(spark, documents):
     assert cut[0] == ["Start.", "Eleven", "end"]
 
 
+def _contamination(texts, items):
+    """Positions hit and items per text, by comparing every window with every other."""
+    def words(text):
+        return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+    found = []
+    for own in map(words, texts):
+        hit, names = set(), set()
+        for name, item in items:
+            size = min(10, len(words(item)))
+            windows = [words(item)[k:k + size] for k in range(len(words(item)) - size + 1)] if size else []
+            for start in range(len(own)):
+                if own[start:start + size] in windows:
+                    hit |= set(range(start, start + size))
+                    names.add(str(name))
+        found.append((len(own), sorted(hit), sorted(names)))
+    return found
+
+
+@pytest.mark.parametrize("block_bytes", [16_000_000, 300])
+def test_contamination_equals_comparing_every_window(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)
+    rng = np.random.default_rng(9)
+
+    def text(size):
+        return " ".join(rng.choice(["a", "b", "É"], size))
+
+    items = [(k, text(size)) for k, size in enumerate((12, 11, 14, 3, 9, 10, 20, 40))] + [(20, None), (21, "..."), (3, "b a")]
+    texts = [text(size) for size in rng.integers(0, 60, 25)] + [None, "", items[7][1].upper(), items[6][1].replace(" ", "-")]
+    ids = [None if k % 7 == 3 else 2**53 + 1 + k // 2 for k in range(len(texts))]  # some missing, some repeated
+    rows = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    found = contamination.find_contamination(rows, spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = [(i, *row) for i, row in zip(ids, _contamination(texts, items))]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
 def test_secrets_link_weak_parts_only_together(spark):
     # Credentials are made up for the test.
     rows = [(1, "user=bob pwd=abcd http://x.example"), (2, "user=bob pwd=abcd"), (3, "password: token = 12345678"), (4, None)]
@@ -74,6 +112,17 @@ def test_disguised_words_are_restored(spark):
     assert [toxicity.restore(x, model) for x in ("m0r0n", "1d1ot", "clooown")] == ["moron", "idiot", "clown"]
 
 
+def test_long_disguises_count_and_tables_without_labels_score_zero(spark):
+    # Texts and labels are made up for the test.
+    rows = [(k, f"what a moron number {'abcdefghij'[k % 10] * 3}" if k % 2 else f"a table stands {'klmnopqrst'[k % 10] * 3}", "x") for k in range(1, 80)]
+    texts = spark.createDataFrame(rows + [(100, "what a m" + "0" * 60 + "r0n", "x")], "doc_id long, text string, toxicity string")
+    labels = texts.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    scored = {row["doc_id"]: row["score"] for row in toxicity.learned_toxicity(texts, labels, "score").collect()}
+    assert scored[100] >= 0.3 > scored[2]
+    for documents, known in ((texts, labels.limit(0)), (texts.limit(0), labels)):
+        assert {row["score"] for row in toxicity.learned_toxicity(documents, known, "score").collect()} <= {0.0}
+
+
 def test_toxicity_learns_disguised_words_and_counts_copies_once(spark):
     # Texts and labels are made up for the test; "river" occurs in many copies of one toxic text.
     rng = np.random.default_rng(4)

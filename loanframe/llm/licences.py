@@ -22,10 +22,14 @@ NOTICES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("GPL", "This work is licensed under the GNU General Public License."),
+    ("GPL-1.0", "This work is licensed under the GNU General Public License, version 1."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
 ]
+#: A notice right after one of these words grants no licence.
+DENIALS = {"never", "not"}
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -121,6 +125,8 @@ class Matcher:
                 heappush(found, stretch)
         rows, matches, line, past, count = [], WORD.finditer(text), 0, 0, 0
         for start, _, name, dice in taken:
+            if start and words[start - 1] in DENIALS:
+                continue
             place = next(islice(matches, start - count, None)).start()
             line += text.count("\n", past, place)
             past, count = place, start + 1
@@ -133,7 +139,9 @@ def find_licences(documents: DataFrame, templates: list[tuple[str, str]] | None
 
     Stretches may begin and end anywhere, also within a line or several lines
     apart. Where matches overlap, the one that exceeds `least` by most pairs
-    stays, ties to the earlier start and then the first name. Null and empty texts give no rows.
+    stays, ties to the earlier start and then the first name. A notice that
+    names no version gets none, and one that is denied ("not released under ...")
+    gives no row. Null and empty texts give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(Matcher(known_templates() if templates is None else templates, least))
 

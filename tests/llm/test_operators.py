@@ -169,6 +169,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert bytes(found[4]["payload"]).decode() == "é\r\n\r\n" and found[2]["payload_bytes"] == 0
 
 
+def test_every_page_row_gives_one_record(spark, tmp_path):
+    rows = [(2**53 + 1, "http://a", "x" * 200)] * 2 + [(2**53 + 3, "http://b", "x" * 200)] * 2 + [(None, None, "x" * 200), (5, "http://c", "y" * 200), (5, "http://c", "z")]
+    target = f"file://{tmp_path}/archives"
+    index = archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), target)
+    found = [(row["page_id"], row["record_type"], row["refers_to"], row["payload_bytes"]) for row in archives.read_archives(index, target).collect()]
+    first = 2**53 + 1
+    assert sorted(map(str, found)) == sorted(map(str, [(first, "response", None, 200)] * 2 + [(first + 2, "revisit", str(first), 200)] * 2 + [
+        (None, "response", None, 200), (5, "response", None, 200), (5, "response", None, 1)]))
+
+
 def test_vectors_link_within_labels(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))
@@ -195,6 +205,13 @@ def test_licence_texts_headers_and_notices_anywhere(spark):
     assert sorted((row["doc_id"], row["line"], row["licence"]) for row in found) == [(1, 0, "MIT"), (1, 2, "CC-BY-4.0"), (2, 1, "Apache-2.0"), (3, 2, "BSD-3-Clause")]
 
 
+def test_notices_get_the_version_they_name_and_denials_none(spark):
+    notice = "This work is licensed under the GNU General Public License"
+    texts = [notice + ".", notice + ", version 1.", notice + ", version 2.", notice + ", version 3.", "Not released under the MIT License."]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["licence"] for row in found} == {0: "GPL", 1: "GPL-1.0", 2: "GPL-2.0", 3: "GPL-3.0"}
+
+
 def _check_links(spark, values, *settings):
     """Compare links and groups with those of a search over all pairs."""
     unit = values / np.linalg.norm(values, axis=1, keepdims=True)
@@ -234,11 +251,16 @@ def test_rows_without_an_id_of_their_own_pass_every_stage(spark, tmp_path):
     passage = "one two three four five six seven eight nine ten"
     rows = [(5, "the same text of a few words", "a"), (5, "the same text of a few words", "a"), (5, f"alpha beta {passage} gamma", "a"),
             (None, "entirely other words stand in here", "a"), (None, 'note token = "abcdefgh12" tail', "a"), (7, f"{passage} delta epsilon zeta", "a")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clashing = ["size", "taken", "toxicity", "hits", "items", "start", "kind", "weight"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", *[f"'old' as {name}" for name in clashing])
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    names = docs.columns
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect() == docs.collect()
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for name, stage in corpus_pipeline.STAGES[1:]:
         docs = materialize(stage(spark, docs, str(tmp_path)))
         assert sorted(str(row["doc_id"]) for row in docs.collect()) == ["5", "5", "7", "None", "None"], name
+        assert name == "mixing" or docs.columns == names
     texts = {row["text"] for row in docs.collect()}
     assert not any("three" in text or "abcdefgh12" in text for text in texts) and len(texts) == 5
 

@@ -30,32 +30,34 @@ def by_row(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callab
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents scored below 0.3."""
-    return learned_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).filter("toxicity < 0.3").drop("toxicity")
+    """Keep the documents scored below 0.3, as null and empty texts are; without labels all stay."""
+    return learned_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "_score").filter("_score < 0.3").drop("_score")
 
 
 @by_row
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group; texts without words are one group."""
     return docs.join(simhash_groups(docs).filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
-@by_row
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the texts."""
+    """Cut benchmark passages out of the texts; null and empty texts stay as they are."""
     return cut_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 @by_row
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark."""
+    """Replace credentials by a mark; null and empty texts stay as they are."""
     return redact_secrets(docs)
 
 
 @by_row
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the mix takes, with how many words of each."""
-    return docs.join(mix_sources(docs).filter("taken > 0").select("doc_id", "size", "taken"), "doc_id")
+    """Keep the documents that the mix takes, with their words (size) and how many of them it takes, repeats counted (taken).
+
+    Null and empty texts have no words and go. Columns named size or taken are replaced.
+    """
+    return docs.drop("size", "taken").join(mix_sources(docs).filter("taken > 0").select("doc_id", "size", "taken"), "doc_id")
 
 
 STAGES = [("toxicity", drop_toxic), ("near duplicates", drop_near_duplicates), ("benchmark", cut_benchmark), ("secrets", hide_secrets), ("mixing", mix)]

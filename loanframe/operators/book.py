@@ -76,6 +76,25 @@ def open_by_month(raw: DataFrame) -> DataFrame:
                           F.when(F.col("open_loans") > 0, F.col("so_far")).otherwise(0.0).alias("open_amount"))
 
 
+def payments_due(raw: DataFrame) -> DataFrame:
+    """month, loans and scheduled: instalments that open loans owe in each month after the book's last one.
+
+    The last month is the latest in which any loan was issued or paid. An
+    instalment falls due in every month of a loan's term after its issue month,
+    so each loan drops out once and the sums run backwards over the months in
+    which loans end. Open loans without a readable issue month or term are left out.
+    """
+    last = raw.agg(F.max(F.greatest(month_index("issue_d"), month_index("last_pymnt_d")))).first()[0]
+    loans = distinct_loans(raw.where(F.col("loan_status").isin(S.OPEN_STATUSES)), ["issue_d", "term", "installment"])
+    term = F.regexp_extract("term", "[0-9]+", 0).try_cast("int")
+    ends = (loans.select((month_index("issue_d") + term).alias("end"), "installment").where(F.col("end") > F.lit(last))
+            .groupBy("end").agg(F.count(F.lit(1)).alias("n"), F.sum("installment").alias("sum")))
+    months = ends.agg(F.max("end").alias("to")).where("to is not null").select(F.explode(F.sequence(F.lit(last) + 1, "to")).alias("end"))
+    later = Window.orderBy(F.col("end").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return months.join(ends, "end", "left").select(month_start("end").alias("month"), F.sum("n").over(later).alias("loans"),
+                                                   F.sum("sum").over(later).alias("scheduled"))
+
+
 def portfolio_totals(raw: DataFrame) -> DataFrame:
     """Totals by issue year, grade and state, for every combination of the three and of fewer of them.
 

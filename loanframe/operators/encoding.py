@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanframe import schema as S
 from loanframe.functions.parsing import zero_fill
-from loanframe.operators.sizing import bounded_broadcast, materialize
+from loanframe.operators.sizing import bounded_broadcast, materialize, table_bytes
 
 UNSEEN_CODE = -1
 
@@ -104,10 +104,10 @@ def encode(df: DataFrame, dictionary: DataFrame, columns: list[str] | tuple,
     else:
         # too large to bring to the driver: compute it once, then join
         dictionary = materialize(dictionary.groupBy("column_name", "value").agg(F.min("code").alias("code")))
-        n = dictionary.count() if dictionary_rows is None else dictionary_rows
+        size = table_bytes(dictionary)
         for c in columns:
             side = dictionary.where(F.col("column_name") == c).select("value", "code")
-            out = _join_codes(out, bounded_broadcast(side, rows=n), c)
+            out = _join_codes(out, bounded_broadcast(side, size), c)
             joined.append(c)
 
     def coded(c):

@@ -2,9 +2,8 @@
 
 Hard-label metrics are one partial aggregation of confusion counts. The
 margin-based ROC AUC is the Mann-Whitney statistic, computed with bounded
-state: rows are grouped by margin and range-partitioned, running counts of good
-rows are taken within each range (a window per range) and offset by the totals
-of the lower ranges (a window over one row per range).
+state: rows are grouped by margin, and running counts of good rows are taken
+over sorted ranges of margins.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanframe.functions.metrics import confusion_sums, metric_columns, sigmoid
-from loanframe.operators.sizing import materialize
+from loanframe.operators.ranking import sum_below
 
 METRICS = ["acc", "roc", "mse", "mae", "r2"]
 
@@ -49,18 +48,9 @@ def auc_exact(scored: DataFrame, margin: str = "margin", label: str = "label",
     rows with an equal margin) / (positives * negatives). Keys must not be null.
     """
     keys = list(keys)
-    n_buckets = buckets or max(1, int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     by_margin = (scored.groupBy(*keys, F.col(margin).alias("m"))
                  .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
-    # sorted ranges of margins, fixed by storing them: both passes below see the same buckets
-    bucketed = materialize(by_margin.repartitionByRange(n_buckets, *keys, "m").withColumn("b", F.spark_partition_id()))
-    totals = bucketed.groupBy(*keys, "b").agg(F.sum("neg").alias("bneg"))
-    lower = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "b", F.coalesce(F.sum("bneg").over(lower), F.lit(0)).alias("offset"))
-    within = Window.partitionBy(*keys, "b").orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
-    # at most one row per bucket and one more per group
-    ranked = (bucketed.join(F.broadcast(offsets), [*keys, "b"])
-              .withColumn("below", F.coalesce(F.sum("neg").over(within), F.lit(0)) + F.col("offset")))
+    ranked = sum_below(by_margin, ["m"], "neg", "below", keys, buckets)
     agg = ranked.groupBy(*keys).agg(
         F.sum("pos").cast("long").alias("positives"),
         F.sum("neg").cast("long").alias("negatives"),
@@ -115,3 +105,49 @@ def calibration_bands(scored: DataFrame, margin: str = "margin", label: str = "l
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.avg("q").alias("mean_probability"),
                  F.avg("y").alias("bad_rate")))
+
+
+def approval_curve(scored: DataFrame, key: str = "id") -> DataFrame:
+    """What approving the safest p percent of the rows gives, for p from 1 to 100.
+
+    ``scored`` holds margin, label, net and ``key``. The ceil(p n / 100) rows of
+    the lowest margins are approved, ties by key. Each row counts at the lowest
+    percentage that approves it; sums over those up to 100 counts give the curve.
+    Output: approval_pct, approved, cutoff (highest margin approved), bad_rate
+    and total_net (null as 0); no rows without input.
+    """
+    placed = sum_below(scored.withColumn("__one", F.lit(1)), ["margin", key], "__one", "before")
+    rows = scored.count()
+    if not rows:
+        return scored.sparkSession.createDataFrame([], "approval_pct int, approved long, cutoff double, bad_rate double, total_net double")
+    first = (F.floor(F.col("before") * 100 / F.lit(rows).cast("decimal(20,0)")) + 1).cast("int")
+    steps = placed.groupBy(first.alias("approval_pct")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("margin").alias("margin"), F.sum("label").alias("bad"), F.sum(F.coalesce("net", F.lit(0.0))).alias("net"))
+    so_far = Window.orderBy("approval_pct").rowsBetween(Window.unboundedPreceding, 0)
+    every = scored.sparkSession.range(1, 101).select(F.col("id").cast("int").alias("approval_pct")).join(steps, "approval_pct", "left")
+    return every.select("approval_pct", F.sum("n").over(so_far).alias("approved"), F.max("margin").over(so_far).alias("cutoff"),
+                        (F.sum("bad").over(so_far) / F.sum("n").over(so_far)).alias("bad_rate"), F.sum("net").over(so_far).alias("total_net"))
+
+
+def information_values(clean: DataFrame, text: list[str], numbers: list[str], bins: int = 10) -> DataFrame:
+    """predictor, bins, iv: how well each column alone separates good from bad loans.
+
+    ``clean`` holds the columns and a 0/1 ``label``. Each text is a bin; numbers
+    fall into up to ``bins`` bins by the share of lower values, so equal values
+    share one; missing values are a bin of their own. With a bin's shares g of
+    all good and b of all bad rows, at least 0.0001 each, iv sums (g - b) ln(g / b)
+    over the bins; null when a class is absent.
+    """
+    pairs = [F.struct(F.lit(c).alias("predictor"), F.col(c).alias("word"), F.lit(None).cast("double").alias("number")) for c in text] + [
+        F.struct(F.lit(c).alias("predictor"), F.lit(None).cast("string").alias("word"), F.nanvl(F.col(c).cast("double"), F.lit(None)).alias("number")) for c in numbers]
+    values = (clean.select("label", F.explode(F.array(*pairs)).alias("v")).groupBy("v.predictor", "v.word", "v.number")
+              .agg(F.count_if(F.col("label") == 0).alias("good"), F.count_if(F.col("label") == 1).alias("bad"))
+              .withColumn("present", F.when(F.col("number").isNotNull(), F.col("good") + F.col("bad")).otherwise(0)))
+    placed = sum_below(values, ["number", "word"], "present", "lower", ["predictor"])
+    whole = placed.groupBy("predictor").agg(*[F.sum(c).alias(f"all_{c}") for c in ("good", "bad", "present")])
+    place = F.when(F.col("number").isNotNull(), F.floor(F.col("lower") * bins / F.col("all_present").cast("decimal(20,0)")))
+    binned = (placed.join(F.broadcast(whole), "predictor").groupBy("predictor", "word", place.alias("place"), "all_good", "all_bad")
+              .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
+    g, b = (F.greatest(F.try_divide(c, f"all_{c}"), F.lit(0.0001)) for c in ("good", "bad"))
+    both = (F.col("all_good") > 0) & (F.col("all_bad") > 0)
+    return binned.groupBy("predictor").agg(F.count(F.lit(1)).alias("bins"), F.sum(F.when(both, (g - b) * F.ln(g / b))).alias("iv"))

@@ -22,7 +22,7 @@ from loanframe import schema as S
 from loanframe.functions.metrics import confusion_sums
 from loanframe.functions.parsing import zero_fill
 from loanframe.operators.encoding import UNSEEN_CODE, encode
-from loanframe.operators.sizing import bounded_broadcast, materialize
+from loanframe.operators.sizing import bounded_broadcast, materialize, table_bytes
 
 
 def lengths_match() -> Column:
@@ -157,11 +157,11 @@ def score_by_run(rows: DataFrame, artifacts: DataFrame, codes: DataFrame, keep:
             "run_id", "intercept", *[_weight(p).alias(f"__w_{p}") for p in S.PREDICTORS]))
     entries = materialize(codes.join(weights.select("run_id"), "run_id", "left_semi")
                           .groupBy("run_id", "column_name", "value").agg(F.min("code").alias("code")))
-    n = entries.count()
+    size = table_bytes(entries)
     out = rows.join(bounded_broadcast(weights), "run_id", "left")
     for c in S.CODED_PREDICTORS:
         side = entries.where(F.col("column_name") == c).select("run_id", F.col("value").alias(c), F.col("code").alias(f"__code_{c}"))
-        out = out.join(bounded_broadcast(side, rows=n), ["run_id", c], "left")
+        out = out.join(bounded_broadcast(side, size), ["run_id", c], "left")
     margin = F.col("intercept")
     for p in S.PREDICTORS:
         feature = F.coalesce(f"__code_{p}", F.lit(UNSEEN_CODE)) if p in S.CODED_PREDICTORS else zero_fill(p)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanframe import schema as S
-from loanframe.operators import book
+from loanframe.operators import book, cleaning, evaluation
 from loanframe.plans.applications import first_deliveries
-from loanframe.plans.loans import _year_sql, raw_loans
+from loanframe.plans.loans import CLEAN_CTE, _year_sql, raw_loans
+from loanframe.plans.measures import labelled
 from loanframe.plans.portfolio import _month_index_sql, applications
 
 _OPEN, _CLOSED = (", ".join(f"'{s}'" for s in statuses) for statuses in (S.OPEN_STATUSES, S.CLOSED_STATUSES))
@@ -45,6 +46,40 @@ SELECT make_date(CAST((m - 1) // 12 AS BIGINT), CAST((m - 1) % 12 + 1 AS BIGINT)
 FROM months LEFT JOIN known ON b <= m GROUP BY m"""
 
 
+def payment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Instalments that open loans still owe under their contracts, per future month."""
+    return book.payments_due(raw_loans(spark, folder))
+
+
+PAYMENT_FORECAST_SQL = f"""WITH {_LOANS_CTE},
+months AS (SELECT CAST({_month_index_sql('issue_d')} AS BIGINT) AS b, CAST({_month_index_sql('last_pymnt_d')} AS BIGINT) AS e,
+                  CAST(regexp_extract(term, '[0-9]+') AS BIGINT) AS n, installment, loan_status FROM loans),
+due AS (SELECT unnest(range(b + 1, b + n + 1)) AS m, installment FROM months WHERE loan_status IN ({_OPEN}) AND b IS NOT NULL AND n IS NOT NULL)
+SELECT make_date((m - 1) // 12, (m - 1) % 12 + 1, 1) AS month, count(*) AS loans, sum(installment) AS scheduled
+FROM due WHERE m > (SELECT max(greatest(b, e)) FROM months) GROUP BY m"""
+
+
+def predictor_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Information value of each predictor on the closed loans, to see which separate good from bad ones."""
+    return evaluation.information_values(labelled(cleaning.clean_loans(raw_loans(spark, folder))), S.CODED_PREDICTORS, S.NUMERIC_PREDICTORS)
+
+
+def _bins_sql(p: str) -> str:
+    """(predictor, bin, label) of every clean loan."""
+    if p in S.CODED_PREDICTORS:
+        return f"SELECT '{p}' AS predictor, {p} AS bin, bad_loan FROM clean"
+    value = f"CASE WHEN NOT isnan({p}) THEN {p} END"
+    return (f"SELECT '{p}', CASE WHEN {value} IS NOT NULL THEN CAST(10 * (rank() OVER (ORDER BY {value} NULLS LAST) - 1) "
+            f"// count({value}) OVER () AS VARCHAR) END, bad_loan FROM clean")
+
+
+PREDICTOR_STRENGTH_SQL = f"""WITH {CLEAN_CTE}, binned AS ({' UNION ALL '.join(_bins_sql(p) for p in S.PREDICTORS)}),
+shares AS (SELECT predictor, greatest(count(*) FILTER (WHERE bad_loan = 'false') / (SELECT count(*) FROM clean WHERE bad_loan = 'false'), 0.0001) AS g,
+                  greatest(count(*) FILTER (WHERE bad_loan = 'true') / (SELECT count(*) FROM clean WHERE bad_loan = 'true'), 0.0001) AS b
+           FROM binned GROUP BY predictor, bin)
+SELECT predictor, count(*) AS bins, sum((g - b) * ln(g / b)) AS iv FROM shares GROUP BY predictor"""
+
+
 def portfolio_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Loan book totals by issue year, grade and state, with every subtotal and the grand total."""
     return book.portfolio_totals(raw_loans(spark, folder))

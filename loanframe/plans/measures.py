@@ -212,6 +212,25 @@ SELECT CAST(least(floor(10 * q), 9) AS INTEGER) AS band, count(*) AS rows,
 FROM q GROUP BY 1"""
 
 
+def approval_strategy(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Bad-loan rate and money made or lost at every approval rate, the safest test loans first.
+
+    The model judges the loans as on the day of the decision, with a net return of 0.
+    """
+    model, codes = _model(spark, folder, run_id)
+    loans = test_rows(spark, folder).withColumn("known_net", F.col("net")).withColumn("net", F.lit(0.0))
+    scored = models.score(loans, model, codes, ["id", "label", "known_net"])
+    return evaluation.approval_curve(scored.withColumnRenamed("known_net", "net"))
+
+
+APPROVAL_STRATEGY_SQL = f"""WITH {_ROWS_CTE}, {VALID_CTE},
+early AS (SELECT * REPLACE (0.0 AS net) FROM test_), {_scores_cte('early', DEFAULT_RUN_SQL)},
+ordered AS (SELECT s.margin, t.label, coalesce(t.net, 0) AS net, row_number() OVER (ORDER BY s.margin, t.id) AS place, count(*) OVER () AS n
+            FROM scores s JOIN test_ t ON t.rid = s.rid)
+SELECT CAST(p AS INTEGER) AS approval_pct, count(*) AS approved, max(margin) AS cutoff, avg(label) AS bad_rate, sum(net) AS total_net
+FROM range(1, 101) r(p) JOIN ordered ON place <= (p * n + 99) // 100 GROUP BY p"""
+
+
 # ---------------------------------------------------------------------------
 # Many models
 # ---------------------------------------------------------------------------

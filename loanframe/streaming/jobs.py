@@ -197,4 +197,6 @@ def close_hours(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
     still_open = _with_clock(states.where(F.col("batch_id") == last)).where(
         F.col("hour").isNotNull() & ~F.coalesce(_finished(), F.lit(False)))
     finished = spark.read.schema(f"{_HOUR_STATE}, batch_id int").parquet(output)
-    return finished.select(*_HOUR_COLUMNS).unionByName(still_open.select(*_HOUR_COLUMNS))
+    # files that arrive out of order can finish an hour twice
+    return (finished.select(*_HOUR_COLUMNS).unionByName(still_open.select(*_HOUR_COLUMNS)).groupBy("hour", "addr_state")
+            .agg(F.sum("applications").alias("applications"), F.sum("total_amount").alias("total_amount")))

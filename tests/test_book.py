@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from loanframe import schema as S
 from loanframe.operators import book
 
@@ -44,6 +41,19 @@ def test_months_without_events_carry_the_open_loans_on(spark):
     assert book.open_by_month(raw.limit(0)).count() == 0
 
 
+def test_instalments_fall_due_until_the_term_ends(spark):
+    raw = loans(spark, [
+        dict(id=1, issue_d="Nov-2011", term=" 3 months", loan_status="Current", installment=10.0),  # due until February
+        dict(id=2, issue_d="Dec-2011", term="4 months", loan_status="In Grace Period", installment=5.0),  # until April
+        dict(id=2, issue_d="Dec-2011", term="4 months", loan_status="In Grace Period", installment=5.0),
+        dict(id=3, issue_d="Jan-2011", term="2 months", loan_status="Current", installment=99.0),  # past its term
+        dict(id=4, issue_d="Dec-2011", term=None, loan_status="Current", installment=99.0),
+        dict(id=5, issue_d="Dec-2010", last_pymnt_d="Jan-2012", term="36 months", loan_status="Fully Paid", installment=99.0)])  # the last month
+    found = [tuple(r) for r in book.payments_due(raw).orderBy("month").collect()]
+    assert found == [(dt.date(2012, 2, 1), 2, 15.0), (dt.date(2012, 3, 1), 1, 5.0), (dt.date(2012, 4, 1), 1, 5.0)]
+    assert book.payments_due(raw.limit(0)).count() == 0
+
+
 def test_cube_tells_missing_values_from_totals(spark):
     raw = loans(spark, [
         dict(id=1, member_id=7, issue_d="Nov-2011", grade="A", addr_state="CA", loan_amnt=10.0, loan_status="Default"),

@@ -1,6 +1,7 @@
 """Metric formulas, exact margin AUC against brute force, approximate AUC bound."""
 
 import itertools
+import math
 import random
 
 import pytest
@@ -75,3 +76,34 @@ def test_calibration_bands(spark):
     df = spark.createDataFrame([(100.0, 1), (-100.0, 0), (0.0, 1)], "margin double, label int")
     got = {r.band: r.rows for r in evaluation.calibration_bands(df).collect()}
     assert got == {9: 1, 0: 1, 5: 1}
+
+
+def test_auc_per_group_counts_pairs_within_the_group(spark):
+    rows = [("a", 0.1, 0), ("a", 0.3, 1), ("a", 0.3, 0), ("b", 0.9, 0), ("b", 0.2, 1), ("c", 1.0, 1)]
+    df = spark.createDataFrame(rows, "grade string, margin double, label int")
+    found = {r.grade: r.auc for r in evaluation.auc_exact(df, buckets=3, keys=["grade"]).collect()}
+    assert found == {"a": 0.75, "b": 0.0, "c": None}
+
+
+def test_approval_takes_the_safest_loans_first(spark):
+    rows = [(4, 3.0, 1, -50.0), (1, 1.0, 0, 10.0), (3, 2.0, 1, None), (2, 1.0, 0, 5.0)]
+    df = spark.createDataFrame(rows, "id long, margin double, label int, net double")
+    found = {r.approval_pct: tuple(r)[1:] for r in evaluation.approval_curve(df).collect()}
+    assert len(found) == 100
+    assert found[1] == found[25] == (1, 1.0, 0.0, 10.0) and found[26] == found[50] == (2, 1.0, 0.0, 15.0)
+    assert found[51] == (3, 2.0, pytest.approx(1 / 3), 15.0) and found[100] == (4, 3.0, 0.5, -35.0)
+    assert evaluation.approval_curve(df.limit(0)).count() == 0
+
+
+def test_information_value_of_texts_and_numbers(spark):
+    # ten equal shares of the numbers 0 to 19; the missing one is a bin of its own
+    rows = [("x" if k < 10 else "y", float(k), int(k >= 10)) for k in range(20)] + [(None, float("nan"), 0)]
+    df = spark.createDataFrame(rows, "word string, number double, label int")
+    found = {r.predictor: r for r in evaluation.information_values(df, ["word"], ["number"]).collect()}
+
+    def iv(bins):
+        return sum((max(g / 11, 1e-4) - max(b / 10, 1e-4)) * math.log(max(g / 11, 1e-4) / max(b / 10, 1e-4)) for g, b in bins)
+
+    assert (found["word"].bins, found["word"].iv) == (3, pytest.approx(iv([(10, 0), (0, 10), (1, 0)])))
+    assert (found["number"].bins, found["number"].iv) == (11, pytest.approx(iv([(2, 0)] * 5 + [(0, 2)] * 5 + [(1, 0)])))
+    assert {r.iv for r in evaluation.information_values(df.where("label = 0"), ["word"], ["number"]).collect()} == {None}

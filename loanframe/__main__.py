@@ -42,20 +42,27 @@ def _parser() -> argparse.ArgumentParser:
         "--store", "--experiment")
     add("release", "train, gate, promote and score in one store", "--tables", "--store",
         "--experiment", "--run", "--output")
+    add("replay", "the decision each application got on arrival", "--tables", "--store", "--model", "--output")
+    add("reasons", "why applications are predicted bad", "--tables", "--store", "--model", "--output")
+    add("impact", "verdicts that each candidate would reverse", "--tables", "--store", "--output")
     add("stream-clean", "clean loan files as they land", "--input", "--output",
         "--checkpoint", "--pattern")
     add("stream-score", "score applications as they land", "--tables", "--store", "--model",
         "--input", "--output", "--checkpoint", "--pattern")
     add("stream-hourly", "hourly applications per state from the feed", "--input",
         "--output", "--checkpoint", "--pattern")
+    add("stream-current", "one current row per loan from numbered deliveries", "--input",
+        "--output", "--checkpoint", "--pattern")
+    add("stream-matched", "applications (input) with the loans that follow", "--input",
+        "--loans", "--output", "--checkpoint")
     return p
 
 
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(args.master)
-    from loanframe.plans import applications, jobs
-    from loanframe.streaming import jobs as streams
+    from loanframe.plans import applications, decisions, jobs
+    from loanframe.streaming import book, jobs as streams
 
     job = args.job
     if job == "clean":
@@ -86,6 +93,18 @@ def main(argv=None) -> None:
         jobs.release_and_score(spark, args.tables, args.experiment, args.store, args.output, args.run)
     elif job == "quality-gate":
         print(json.dumps(jobs.quality_gate_job(spark, args.tables, args.experiment, args.store), default=str))
+    elif job == "replay":
+        decisions.replay_decisions(spark, args.tables, args.model, args.store).write.mode("overwrite").parquet(args.output)
+    elif job == "reasons":
+        decisions.rejection_reasons(spark, args.tables, args.model, args.store).write.mode("overwrite").parquet(args.output)
+    elif job == "impact":
+        decisions.promotion_impact(spark, args.tables, args.store).write.mode("overwrite").parquet(args.output)
+    elif job == "stream-current":
+        book.stream_current_loans(spark, args.input, args.output, args.checkpoint,
+                                  pattern=args.pattern or "*.parquet", once=False).awaitTermination()
+    elif job == "stream-matched":
+        book.stream_matched_loans(spark, args.input, args.loans, args.output, args.checkpoint,
+                                  once=False).awaitTermination()
     elif job == "stream-clean":
         streams.stream_clean_loans(spark, args.input, args.output, args.checkpoint,
                                    args.pattern or "*.parquet", once=False).awaitTermination()

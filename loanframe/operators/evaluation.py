@@ -117,10 +117,10 @@ def approval_curve(scored: DataFrame, key: str = "id") -> DataFrame:
     and total_net (null as 0); no rows without input.
     """
     placed = sum_below(scored.withColumn("__one", F.lit(1)), ["margin", key], "__one", "before")
-    rows = scored.count()
+    rows = placed.count()
     if not rows:
         return scored.sparkSession.createDataFrame([], "approval_pct int, approved long, cutoff double, bad_rate double, total_net double")
-    first = (F.floor(F.col("before") * 100 / F.lit(rows).cast("decimal(20,0)")) + 1).cast("int")
+    first = F.expr(f"cast(before * 100 div {rows} + 1 as int)")
     steps = placed.groupBy(first.alias("approval_pct")).agg(
         F.count(F.lit(1)).alias("n"), F.max("margin").alias("margin"), F.sum("label").alias("bad"), F.sum(F.coalesce("net", F.lit(0.0))).alias("net"))
     so_far = Window.orderBy("approval_pct").rowsBetween(Window.unboundedPreceding, 0)
@@ -145,7 +145,7 @@ def information_values(clean: DataFrame, text: list[str], numbers: list[str], bi
               .withColumn("present", F.when(F.col("number").isNotNull(), F.col("good") + F.col("bad")).otherwise(0)))
     placed = sum_below(values, ["number", "word"], "present", "lower", ["predictor"])
     whole = placed.groupBy("predictor").agg(*[F.sum(c).alias(f"all_{c}") for c in ("good", "bad", "present")])
-    place = F.when(F.col("number").isNotNull(), F.floor(F.col("lower") * bins / F.col("all_present").cast("decimal(20,0)")))
+    place = F.when(F.col("number").isNotNull(), F.expr(f"lower * {bins} div all_present"))
     binned = (placed.join(F.broadcast(whole), "predictor").groupBy("predictor", "word", place.alias("place"), "all_good", "all_bad")
               .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
     g, b = (F.greatest(F.try_divide(c, f"all_{c}"), F.lit(0.0001)) for c in ("good", "bad"))

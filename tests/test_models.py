@@ -45,17 +45,14 @@ def test_fit_reaches_the_penalised_optimum(spark, small):
     assert _objective(got, A, y) - _objective(w, A, y) < 1e-6 * max(1.0, _objective(w, A, y))
 
 
-def test_closed_form_single_binary_feature(spark):
-    # made-up rows: one binary feature, so the unpenalised fit recovers group log odds
-    rows = [(0.0, 1)] * 30 + [(0.0, 0)] * 70 + [(1.0, 1)] * 60 + [(1.0, 0)] * 40
-    df = spark.createDataFrame(rows, "f double, label int")
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    v = VectorAssembler(inputCols=["f"], outputCol="x").transform(df.withColumn("y", F.col("label").cast("double")))
-    m = LogisticRegression(featuresCol="x", labelCol="y", regParam=0.0, tol=1e-12, maxIter=1000).fit(v)
-    b0 = np.log(0.3 / 0.7)
-    assert m.intercept == pytest.approx(b0, abs=1e-4)
-    assert m.coefficients[0] == pytest.approx(np.log(0.6 / 0.4) - b0, abs=1e-4)
+def test_one_binary_feature_gives_the_log_odds_of_its_groups(spark):
+    # made-up rows: 100,000 of them, so the penalty hardly pulls the weight
+    rows = spark.range(100_000).selectExpr("cast(id % 2 as double) as dti", "cast(id % 20 < if(id % 2 = 0, 6, 12) as int) as label")
+    share = {r.dti: r.share for r in rows.groupBy("dti").agg(F.avg("label").alias("share")).collect()}
+    odds = {k: np.log(p / (1 - p)) for k, p in share.items()}
+    model = fit_logistic(rows, ["dti"])
+    assert model.intercept == pytest.approx(odds[0.0], abs=1e-3)
+    assert model.weights[0] == pytest.approx(odds[1.0] - odds[0.0], abs=1e-3)
 
 
 def test_many_model_scorer_agrees_with_single_model_scoring(spark, small):

@@ -9,6 +9,7 @@ from loanframe.plans.defaults import DEFAULT_NAME_SQL, PROD_CTE, VALID_CTE
 from loanframe.plans.loans import _clean_select
 from loanframe.plans.measures import _scores_cte
 from loanframe.session import new_work_dir
+from loanframe.sources.tables import table_files
 from loanframe.streaming import jobs
 
 
@@ -20,7 +21,7 @@ def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 def stream_clean_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the loan book as a file stream; return the clean table it maintains."""
     output, checkpoint = _dirs(spark, "stream-clean")
-    jobs.stream_clean_loans(spark, folder, output, checkpoint, pattern="raw_loans.parquet")
+    jobs.stream_clean_loans(spark, table_files(folder, "raw_loans"), output, checkpoint, pattern="*")
     return spark.read.parquet(output).select(*jobs.STREAM_CLEAN_COLUMNS)
 
 

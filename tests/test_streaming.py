@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanframe.operators import cleaning
+from loanframe.plans import streams
 from loanframe.plans.applications import production_model
 from loanframe.plans.loans import raw_loans
 from loanframe.plans.portfolio import applications
@@ -87,3 +88,20 @@ def test_hourly_stream_counts_each_application_once(spark, small, tmp_path):
     found = jobs.close_hours(spark, out, ckpt).select(F.date_format("hour", "yyyy-MM-dd HH"), "addr_state", "applications", "total_amount")
     assert {tuple(r) for r in found.collect()} == {
         ("2019-01-01 10", "CA", 2, 30.0), ("2030-01-01 00", "CA", 1, 5.0), ("2019-01-09 12", None, 1, 7.0)}
+
+
+def _in_parts(spark, small, folder, names):
+    """The named tables again, each as a folder of several files."""
+    for name in names:
+        read_table(spark, small, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def _same_rows(found, expected):
+    assert found.count() == expected.count() > 0
+    assert found.exceptAll(expected).isEmpty()
+
+
+def test_clean_stream_reads_a_table_of_several_files(spark, small, tmp_path):
+    parts = _in_parts(spark, small, tmp_path, ["raw_loans"])
+    _same_rows(streams.stream_clean_loans(spark, parts), streams.stream_clean_loans(spark, small))

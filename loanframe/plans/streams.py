@@ -58,8 +58,7 @@ FROM scores s JOIN arows a ON a.rid = s.rid JOIN prodrun p ON p.run_id = s.run_i
 def stream_hourly_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly applications per state from the application stream, all hours closed at the end."""
     output, checkpoint = _dirs(spark, "stream-hourly")
-    jobs.stream_hourly_applications(spark, folder, output, checkpoint,
-                                    pattern="loan_applications.parquet")
+    jobs.stream_hourly_applications(spark, table_files(folder, "loan_applications"), output, checkpoint, pattern="*")
     return jobs.close_hours(spark, output, checkpoint)
 
 

@@ -105,3 +105,8 @@ def _same_rows(found, expected):
 def test_clean_stream_reads_a_table_of_several_files(spark, small, tmp_path):
     parts = _in_parts(spark, small, tmp_path, ["raw_loans"])
     _same_rows(streams.stream_clean_loans(spark, parts), streams.stream_clean_loans(spark, small))
+
+
+def test_hourly_stream_reads_a_table_of_several_files(spark, small, tmp_path):
+    parts = _in_parts(spark, small, tmp_path, ["loan_applications"])
+    _same_rows(streams.stream_hourly_applications(spark, parts), streams.stream_hourly_applications(spark, small))

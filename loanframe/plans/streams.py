@@ -35,9 +35,8 @@ def stream_score_applications(spark: SparkSession, folder: str,
     """Score the application feed as a stream, once per app_id; return the scores."""
     version, model = production_model(spark, folder, model_name, store_root)
     output, checkpoint = _dirs(spark, "stream-score")
-    jobs.stream_score_applications(spark, folder, output, checkpoint, model, version,
-                                   saved_codes(spark, folder, store_root),
-                                   pattern="loan_applications.parquet")
+    jobs.stream_score_applications(spark, table_files(folder, "loan_applications"), output, checkpoint, model, version,
+                                   saved_codes(spark, folder, store_root), pattern="*")
     return spark.read.parquet(output).select(
         "app_id", "first_received_at", "version", "run_id", "margin", "prediction")
 

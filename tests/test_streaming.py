@@ -110,3 +110,8 @@ def test_clean_stream_reads_a_table_of_several_files(spark, small, tmp_path):
 def test_hourly_stream_reads_a_table_of_several_files(spark, small, tmp_path):
     parts = _in_parts(spark, small, tmp_path, ["loan_applications"])
     _same_rows(streams.stream_hourly_applications(spark, parts), streams.stream_hourly_applications(spark, small))
+
+
+def test_score_stream_reads_a_table_of_several_files(spark, small, tmp_path):
+    parts = _in_parts(spark, small, tmp_path, ["loan_applications", "model_artifacts", "model_versions", "category_codes"])
+    _same_rows(streams.stream_score_applications(spark, parts), streams.stream_score_applications(spark, small))

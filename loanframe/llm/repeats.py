@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanframe.llm.scratch import materialize
 
+# Bytes of text whose ids are compared in one bucket.
+BUCKET_BYTES = 16 << 20
+
 
 def _refined(ids: np.ndarray, later: np.ndarray, salt: int) -> np.ndarray:
     """New bucket ids from the bucket at an offset and the one at a later offset."""
@@ -23,16 +26,17 @@ def string_buckets(raw: bytes, length: int = 50) -> tuple[np.ndarray, np.ndarray
 
     Buckets start from single bytes; each round refines them by the bucket id
     at a later offset and reuses the refined ids, doubling the bytes compared.
-    The anchor is the least bucket id of the shorter strings inside, so equal
+    The anchor is the least bucket id of the half as long strings inside, so equal
     strings have equal anchors, and neighbouring strings mostly share one.
     """
     if len(raw) < length:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     ids, width, anchors = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1), 1, None
+    short = (length + 1) // 2
     while width < length:
-        if anchors is None and 4 * width >= length:
-            anchors, short = ids, width
-        step = min(width, length - width)
+        if width == short:
+            anchors = ids
+        step = min(width, (short if width < short else length) - width)
         ids = _refined(ids[:-step], ids[step:], width)
         width += step
     if anchors is None:
@@ -64,12 +68,49 @@ def _inside(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(edges)[:-1] > 0
 
 
-def _table(rows: list[tuple[int, list[np.ndarray]]], names: list[str]) -> pd.DataFrame:
-    """Rows of a document id and equally long id columns, as one frame."""
-    columns = {"doc_id": np.repeat([doc for doc, _ in rows], [len(ids[0]) for _, ids in rows])} if rows else {"doc_id": []}
-    for place, name in enumerate(names):
-        columns[name] = np.concatenate([ids[place] for _, ids in rows]).view(np.int64) if rows else []
-    return pd.DataFrame(columns)
+def _packed(rows: list[tuple[int, list[np.ndarray]]], buckets: int) -> pd.DataFrame:
+    """Ids of several documents as one row of bytes per bucket.
+
+    `rows` holds per document its ids and, where ids are dealt by another key, the
+    keys of those ids. Document ids are kept as differences, which compress well.
+    """
+    if not rows:
+        return pd.DataFrame({"bucket": [], "docs": [], "ids": [], "keys": []})
+    docs = np.repeat(np.array([doc for doc, _ in rows], np.int64), [len(columns[0]) for _, columns in rows])
+    ids, *keys = (np.concatenate(column) for column in zip(*(columns for _, columns in rows)))
+    place = ((keys[0] if keys else ids) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    filled, starts = np.unique(place[order], return_index=True)
+    parts = np.split(order, starts[1:]) if len(order) else []
+    return pd.DataFrame({"bucket": filled, "docs": [np.diff(docs[part], prepend=0).tobytes() for part in parts],
+                         "ids": [ids[part].tobytes() for part in parts],
+                         "keys": [keys[0][part].astype(np.uint32).tobytes() if keys else b"" for part in parts]})
+
+
+def _compared(bucket: pd.DataFrame) -> pd.DataFrame:
+    """(doc_id, id, open) of one bucket of packed ids.
+
+    Ids that an earlier document has too are repeated. Those that are not, but share
+    their key with other ids of another document, stay open: parts of them may be.
+    """
+    docs = np.concatenate([np.cumsum(np.frombuffer(part, np.int64)) for part in bucket["docs"]])
+    ids = np.frombuffer(b"".join(bucket["ids"]), np.int64)
+    order = np.lexsort((docs, ids))
+    docs, ids = docs[order], ids[order]
+    first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+    later = docs > np.repeat(docs[first], np.diff(first, append=len(ids)))
+    keys = np.frombuffer(b"".join(bucket["keys"]), np.uint32)
+    if len(keys):
+        keys, owners = keys[order][first], docs[first]
+        _, group = np.unique(keys, return_inverse=True)
+        least, most = np.full(len(keys), np.iinfo(np.int64).max), np.full(len(keys), np.iinfo(np.int64).min)
+        np.minimum.at(least, group, owners)
+        np.maximum.at(most, group, owners)
+        first = first[(least < most)[group]]
+    else:
+        first = first[:0]
+    return pd.DataFrame({"doc_id": np.append(docs[later], docs[first]), "id": np.append(ids[later], ids[first]),
+                         "open": np.arange(later.sum() + len(first)) >= later.sum()})
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -79,9 +120,10 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     with a smaller id, judged on the input. Null texts count as empty; texts
     shorter than `length` stay whole.
 
-    Runs of neighbouring strings (segments) are compared first, one row each.
-    Single strings are compared only where an anchor has several different
-    segments, and only in the first document of each. Buckets are 64-bit ids.
+    Runs of neighbouring strings (segments) are compared first. Single strings
+    are compared only where an anchor has different segments in different
+    documents, and only in the first document of each. Ids are 64-bit hashes and
+    travel packed, many to a row; the number of buckets follows the size of the texts.
     """
     def marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -90,23 +132,24 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
                 anchors, ids = string_buckets((text or "").encode(), length)
                 first, _, segments = _segments(anchors, ids, length)
                 segments, places = np.unique(segments, return_index=True)
-                rows.append((doc_id, [anchors[first[places]], segments]))
-            yield _table(rows, ["anchor", "segment"])
+                rows.append((doc_id, [segments, anchors[first[places]]]))
+            yield _packed(rows, buckets)
 
     def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text, wanted in zip(frame["doc_id"], frame["text"], frame["segments"]):
-                anchors, ids = string_buckets((text or "").encode(), length)
-                first, last, segments = _segments(anchors, ids, length)
-                chosen = np.isin(segments.view(np.int64), wanted)
-                rows.append((doc_id, [np.unique(ids[_inside(first[chosen], last[chosen], len(ids))])]))
-            yield _table(rows, ["bucket"])
+            for doc_id, text, wanted in zip(frame["doc_id"], frame["text"], frame["found"]):
+                if wanted is not None:
+                    anchors, ids = string_buckets((text or "").encode(), length)
+                    first, last, segments = _segments(anchors, ids, length)
+                    chosen = np.isin(segments.view(np.int64), wanted)
+                    rows.append((doc_id, [np.unique(ids[_inside(first[chosen], last[chosen], len(ids))])]))
+            yield _packed(rows, buckets)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text, repeated in zip(frame["doc_id"], frame["text"], frame["repeated"]):
+            for doc_id, text, repeated in zip(frame["doc_id"], frame["text"], frame["found"]):
                 raw = (text or "").encode()
                 covered = np.zeros(len(raw), bool)
                 if repeated is not None and len(raw) >= length:
@@ -119,20 +162,20 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
                 rows.append((doc_id, len(raw), int(covered.sum()), spans, np.frombuffer(raw, np.uint8)[~covered].tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    def in_several(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select(key, "first")
+    def compared(packed: DataFrame) -> DataFrame:
+        return packed.groupBy("bucket").applyInPandas(_compared, "doc_id long, id long, open boolean")
+
+    def with_ids(ids: DataFrame) -> DataFrame:
+        # the same join both times, so that Spark shuffles the texts once
+        return texts.join(ids.groupBy("doc_id").agg(F.collect_list("id").alias("found")), "doc_id", "left")
 
     texts = documents.select("doc_id", "text")
-    marked = texts.mapInPandas(marks, "doc_id long, anchor long, segment long")
-    common = materialize(marked.join(in_several(marked, "anchor").select("anchor"), "anchor"))
-    owners = materialize(common.groupBy("anchor", "segment").agg(F.min("doc_id").alias("owner")))
-    unlike = owners.groupBy("anchor").agg(F.min("segment").alias("a"), F.max("segment").alias("b")).filter("a < b").select("anchor")
-    wanted = owners.join(unlike, "anchor").groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("segment").alias("segments"))
-    single = materialize(texts.join(wanted, "doc_id").mapInPandas(strings, "doc_id long, bucket long"))
-    later = single.join(in_several(single, "bucket"), "bucket").filter("doc_id > first").select("doc_id", "bucket").union(
-        common.join(owners, ["anchor", "segment"]).filter("doc_id > owner").select("doc_id", "segment"))
-    repeated = later.groupBy("doc_id").agg(F.collect_list("bucket").alias("repeated"))
-    return texts.join(repeated, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    packed = "bucket long, docs binary, ids binary, keys binary"
+    segments = materialize(compared(texts.mapInPandas(marks, packed)))
+    single = compared(with_ids(segments.filter("open")).mapInPandas(strings, packed))
+    repeated = segments.filter("not open").select("doc_id", "id").union(single.select("doc_id", "id"))
+    return with_ids(repeated).mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

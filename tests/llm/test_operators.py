@@ -274,3 +274,23 @@ def test_rare_languages_are_learned_and_repeated_texts_count_once(spark):
     asked = spark.createDataFrame([(1, "φωψ ξχζ"), (2, "words and number")], "doc_id long, text string")
     predicted = languages.predict_languages(asked, languages.fit_languages(texts, 200)).select("doc_id", "predicted.lang_pred").collect()
     assert {row["doc_id"]: row["lang_pred"] for row in predicted} == {1: "el", 2: "en"}
+
+
+def test_ids_of_many_documents_travel_in_few_rows():
+    rng = np.random.default_rng(5)
+    own = [np.unique(rng.integers(0, 400, 90, dtype=np.uint64)) for _ in range(50)]
+    packed = repeats._packed([(7 * k % 50, [ids, ids // np.uint64(9)]) for k, ids in enumerate(own)], 4)
+    assert len(packed) == 4
+    assert packed["ids"].str.len().sum() == 8 * sum(map(len, own)) and packed["keys"].str.len().sum() == 4 * sum(map(len, own))
+    found = pd.concat([repeats._compared(bucket) for _, bucket in packed.groupby("bucket")])
+    holders = {}
+    for k, ids in enumerate(own):
+        for i in ids.tolist():
+            holders.setdefault(i, set()).add(7 * k % 50)
+    repeated = {(doc, i) for i, docs in holders.items() for doc in docs if doc > min(docs)}
+    assert set(found[~found["open"]][["doc_id", "id"]].itertuples(index=False, name=None)) == repeated
+    owners = {}
+    for i, docs in holders.items():
+        owners.setdefault(i // 9, set()).add(min(docs))
+    assert set(found[found["open"]][["doc_id", "id"]].itertuples(index=False, name=None)) == {
+        (min(docs), i) for i, docs in holders.items() if len(owners[i // 9]) > 1}

@@ -173,13 +173,25 @@ def score_by_run(rows: DataFrame, artifacts: DataFrame, codes: DataFrame, keep:
 # Many models in one pass
 # ---------------------------------------------------------------------------
 
-# Models scored per pass over the rows; bounds the margins held in memory.
+# Models compared per pass over the rows; bounds the margins held in memory.
 MODELS_PER_PASS = 2000
+# Models counted per pass over the rows, and those of them that are multiplied at once.
+COUNTED_PER_PASS = 16_000
+COUNTED_AT_ONCE = 4000
 # Dictionary entries held per pass, about 100 bytes each on the driver. A model
 # with more of them is scored by itself, with joins.
 ENTRIES_PER_PASS = 1_000_000
 # Rows multiplied at once.
 ROWS_PER_BLOCK = 1000
+# Rows whose coded values are looked up together when counting, and rows then
+# multiplied at once; up to 255, so that a byte holds their count.
+ROWS_PER_LOOKUP = 4000
+ROWS_PER_COUNT = 250
+# Coded predictors, those with the most values first: rows sorted by them share most values with their neighbours.
+_SORTED_BY = ["addr_state", "purpose", "home_ownership", "application_type", "term", "verification_status"]
+# Most that rounding can change a margin of 17 terms, as a share of them: 20 times half a unit in
+# the last place of single precision, and as much of double, each with room to spare.
+_SINGLE_ERROR, _DOUBLE_ERROR = 2e-6, 1e-14
 
 
 def _model_tables(models: list[Model], dictionary: pd.DataFrame) -> dict:
@@ -213,17 +225,75 @@ def _margins(tables: dict, rows: pd.DataFrame) -> np.ndarray:
     """Margin of every row under every model of a batch."""
     x = rows[S.NUMERIC_PREDICTORS].to_numpy(dtype=float, na_value=0.0)
     margins = np.where(np.isnan(x), 0.0, x) @ tables["w_num"] + tables["intercepts"]
-    for c, (values, starts, model, contribution, unseen) in tables["lookups"].items():
-        present, place = np.unique(values.get_indexer(rows[c].astype(object)), return_inverse=True)
-        table = np.tile(unseen, (len(present), 1))
-        for k, value in enumerate(present):
-            if value >= 0:
-                entries = slice(starts[value], starts[value + 1])
-                table[k, model[entries]] = contribution[entries]
-        margins += table[place]
+    for c, lookup in tables["lookups"].items():
+        place, words = pd.factorize(rows[c].astype(object), use_na_sentinel=False)
+        margins += _value_table(lookup, words)[place]
     return margins
 
 
+def _value_table(lookup: tuple, words) -> np.ndarray:
+    """What each of ``words`` adds to the margin under every model."""
+    values, starts, model, contribution, unseen = lookup
+    table = np.tile(unseen, (len(words), 1))
+    for k, value in enumerate(values.get_indexer(pd.Index(words, dtype=object))):
+        if value >= 0:
+            entries = slice(starts[value], starts[value + 1])
+            table[k, model[entries]] = contribution[entries]
+    return table
+
+
+@np.errstate(over="ignore", invalid="ignore")
+def _predicted_bad(tables: dict, rows: pd.DataFrame) -> np.ndarray:
+    """How many rows have a margin above 0 under each model of a batch.
+
+    Margins are multiplied in single precision, after what all rows of a block
+    have in common is taken out. Where one is too near 0 for that, the model's
+    margins are computed again in double.
+    """
+    x = rows[S.NUMERIC_PREDICTORS].to_numpy(dtype=float, na_value=0.0)
+    x = np.where(np.isnan(x), 0.0, x)
+    coded = []
+    for c, lookup in tables["lookups"].items():
+        place, words = pd.factorize(rows[c].astype(object), use_na_sentinel=False)
+        table = _value_table(lookup, words)
+        coded.append((place, table, table.astype(np.float32), np.abs(table).max(axis=0, initial=0)))
+    w_num, sizes = tables["w_num"], np.abs(tables["w_num"])
+    single = w_num.astype(np.float32)
+    counts = np.zeros(len(tables["intercepts"]), np.int64)
+    products = np.empty((ROWS_PER_COUNT, len(counts)), np.float32)
+    above = np.empty(products.shape, bool)
+    for start in range(0, len(x), ROWS_PER_COUNT):
+        block = slice(start, start + ROWS_PER_COUNT)
+        middle = (x[block].min(axis=0) + x[block].max(axis=0)) / 2
+        offsets = x[block] - middle
+        common = middle @ w_num + tables["intercepts"]
+        size = np.abs(offsets).max(axis=0) @ sizes
+        whole = np.abs(middle) @ sizes + np.abs(tables["intercepts"])
+        terms, weights = [offsets.astype(np.float32)], [single]
+        for place, table, table32, widest in coded:
+            present, at = np.unique(place[block], return_inverse=True)
+            if len(present) == 1:
+                common += table[present[0]]
+                whole += widest
+            else:
+                terms.append(np.eye(len(present), dtype=np.float32)[at])
+                weights.append(table32[present])
+                size += widest
+        n = len(offsets)
+        np.matmul(np.hstack(terms), np.vstack(weights), out=products[:n])
+        error = _SINGLE_ERROR * (size + np.abs(common)) + _DOUBLE_ERROR * whole + 1e-30
+        found, possible = (np.greater(products[:n], limit.astype(np.float32), out=above[:n]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+                           for limit in (error - common, -error - common))
+        unclear = np.flatnonzero((found != possible) | ~(size + whole < 1e30))
+        counts += found
+        if len(unclear):
+            exact = x[block] @ w_num[:, unclear] + tables["intercepts"][unclear]
+            for place, table, *_ in coded:
+                exact += table[:, unclear][place[block]]
+            counts[unclear] += (exact > 0).sum(axis=0) - found[unclear]
+    return counts
+
+
 def _with_entries(artifacts: DataFrame, codes: DataFrame) -> DataFrame:
     """Valid models with the number of their dictionary entries."""
     sizes = codes.where(F.col("column_name").isin(S.CODED_PREDICTORS)).groupBy("run_id").agg(F.count(F.lit(1)).alias("entries"))
@@ -245,29 +315,33 @@ def _passes(groups: Iterator[list], models_per_pass: int) -> Iterator[list]:
         yield batch
 
 
-def _broadcast_tables(models: list[Model], codes: DataFrame):
-    """The arrays of a batch, sent to every executor."""
+def _broadcast_tables(models: list[Model], codes: DataFrame, at_once: int):
+    """The arrays of a batch, ``at_once`` models each, sent to every executor."""
     spark = codes.sparkSession
     places = spark.createDataFrame([(m.run_id, j) for j, m in enumerate(models)], "run_id string, model int")
     dictionary = (codes.where(F.col("column_name").isin(S.CODED_PREDICTORS) & F.col("value").isNotNull())
                   .join(F.broadcast(places), "run_id").groupBy("model", "column_name", "value").agg(F.min("code").alias("code")))
-    return spark.sparkContext.broadcast(_model_tables(models, dictionary.toPandas()))
+    entries = dictionary.toPandas()
+    part = entries["model"] // at_once
+    return spark.sparkContext.broadcast([
+        _model_tables(models[i:i + at_once], entries[part == i // at_once].assign(model=lambda d: d["model"] % at_once))
+        for i in range(0, len(models), at_once)])
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return (b.iloc[i:i + ROWS_PER_BLOCK] for b in batches for i in range(0, len(b), ROWS_PER_BLOCK))
+def _blocks(batches: Iterator[pd.DataFrame], rows: int = ROWS_PER_BLOCK) -> Iterator[pd.DataFrame]:
+    return (b.iloc[i:i + rows] for b in batches for i in range(0, len(b), rows))
 
 
 def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
                        group_cols: list[str] | tuple = (),
-                       models_per_pass: int = MODELS_PER_PASS) -> DataFrame:
+                       models_per_pass: int = COUNTED_PER_PASS) -> DataFrame:
     """Confusion counts of every valid model on ``rows``, in one pass per model batch.
 
     ``rows`` carries the clean predictors (coded columns as text), ``label``
-    and ``group_cols``. Each task computes the margins of all models of a
-    batch for blocks of rows with one matrix product and emits, once at its
-    end, per-(model, group) counts, which Spark then sums: no (row, model) pairs
-    are ever materialized or shuffled. Models are streamed to the driver in
+    and ``group_cols``. Each task sorts its rows by their coded values, computes
+    the margins of many models for blocks of alike rows with one matrix product
+    and emits, once at its end, per-(model, group) counts, which Spark then sums:
+    no (row, model) pairs are ever materialized or shuffled. Models are streamed to the driver in
     batches bounded by ``models_per_pass`` and their dictionary entries; when
     more than one pass is needed the rows are materialized once first.
     Output: run_id, *group_cols, tp, fp, tn, fn. Without ``group_cols`` a model
@@ -275,34 +349,27 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
     """
     spark = rows.sparkSession
     group_cols = list(group_cols)
-    feats = rows.select(*S.CODED_PREDICTORS, *S.NUMERIC_PREDICTORS, "label", *group_cols)
+    feats = (rows.select(*S.CODED_PREDICTORS, *S.NUMERIC_PREDICTORS, "label", *group_cols)
+             .sortWithinPartitions("label", *group_cols, *_SORTED_BY))
     counts = [T.StructField(n, T.LongType()) for n in ("tp", "fp", "tn", "fn")]
     out_schema = T.StructType([T.StructField("run_id", T.StringType()), *[rows.schema[g] for g in group_cols], *counts])
 
     def counted(models: list[Model]) -> DataFrame:
         ids = [m.run_id for m in models]
-        shared = _broadcast_tables(models, codes)
+        shared = _broadcast_tables(models, codes, COUNTED_AT_ONCE)
 
         def count(batches):
             totals = {}
-            for pdf in _blocks(batches):
-                pred = _margins(shared.value, pdf) > 0
-                y = pdf["label"].to_numpy() == 1
-                if group_cols:
-                    keys = pdf[group_cols].astype(object)
-                    keys = keys.where(keys.notna(), None)
-                    groups = keys.groupby(group_cols, dropna=False, sort=False).indices
-                else:
-                    groups = {(): np.arange(len(pdf))}
-                for key, idx in groups.items():
-                    p, yy = pred[idx], y[idx][:, None]
-                    tp = (p & yy).sum(axis=0)
-                    fp = (p & ~yy).sum(axis=0)
-                    fn = (~p & yy).sum(axis=0)
-                    tn = len(idx) - tp - fp - fn
-                    key = key if isinstance(key, tuple) else (key,)
+            for pdf in _blocks(batches, ROWS_PER_LOOKUP):
+                keys = pdf[group_cols].astype(object).assign(bad=pdf["label"] == 1)
+                keys = keys.where(keys.notna(), None)
+                for key, idx in keys.groupby([*group_cols, "bad"], dropna=False, sort=False).indices.items():
+                    *key, bad = key if isinstance(key, tuple) else (key,)
+                    found = np.concatenate([_predicted_bad(tables, pdf.iloc[idx]) for tables in shared.value])
+                    none = np.zeros_like(found)
                     key = tuple(None if (v is None or v != v) else v for v in key)
-                    totals[key] = totals.get(key, 0) + np.stack([tp, fp, tn, fn])
+                    totals[key] = totals.get(key, 0) + np.stack(
+                        [found, none, none, len(idx) - found] if bad else [none, found, len(idx) - found, none])
             for key, sums in totals.items():
                 frame = pd.DataFrame({"run_id": ids})
                 for g, v in zip(group_cols, key):
@@ -356,14 +423,14 @@ def reversed_verdicts(rows: DataFrame, pairs: DataFrame, artifacts: DataFrame, c
     def compared(batch: list) -> DataFrame:
         place = {row["run_id"]: row for group in batch for row in group}
         ids = {run_id: j for j, run_id in enumerate(place)}
-        shared = _broadcast_tables([Model.from_row(row) for row in place.values()], codes)
+        shared = _broadcast_tables([Model.from_row(row) for row in place.values()], codes, len(place))
         names = [(a["run_id"], b["run_id"]) for a, b in batch]
         first, second = (np.array([ids[pair[k]] for pair in names]) for k in (0, 1))
 
         def count(batches):
             n, bad, good = 0, np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
             for pdf in _blocks(batches):
-                pred = _margins(shared.value, pdf) > 0
+                pred = _margins(shared.value[0], pdf) > 0
                 n += len(pdf)
                 bad += (pred[:, first] & ~pred[:, second]).sum(axis=0)
                 good += (~pred[:, first] & pred[:, second]).sum(axis=0)

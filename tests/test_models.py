@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,19 @@ def test_grouped_many_model_counts_add_up(spark, small):
         assert (a[r.run_id].tp, a[r.run_id].fn) == (r.tp, r.fn)
 
 
+def test_counted_rows_equal_those_with_a_margin_above_zero():
+    # made-up loans and models; margins of the last ones are 0, tiny, infinite or undefined
+    rng = np.random.default_rng(7)
+    rows = pd.DataFrame({c: rng.choice(["a", "b", "c", None], 700) for c in S.CODED_PREDICTORS}
+                        | {c: rng.choice([0.0, 1.0, 3.0, 1e7, np.nan], 700) for c in S.NUMERIC_PREDICTORS})
+    weights = [*rng.normal(size=(40, 17)), *rng.integers(-1, 2, (40, 17)), *(np.full(17, w) for w in (0.0, 1e-60, 1e-9, 1e300, np.inf, np.nan))]
+    saved = [models.Model(str(j), tuple(S.PREDICTORS), tuple(map(float, w)), 0.0) for j, w in enumerate(weights)]
+    entries = pd.DataFrame([(j, c, v, int(rng.integers(5))) for j in range(len(saved)) for c in S.CODED_PREDICTORS for v in "ab"],
+                           columns=["model", "column_name", "value", "code"])
+    tables = models._model_tables(saved, entries)
+    assert (models._predicted_bad(tables, rows) == (models._margins(tables, rows) > 0).sum(axis=0)).all()
+
+
 def test_persisted_models_score_like_the_stored_ones(spark, small, tmp_path):
     root = str(tmp_path / "store")
     reloaded = jobs.persist_model(spark, small, store_root=root)

@@ -380,7 +380,8 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
         return feats.mapInPandas(count, out_schema)
 
     results, ids = [], []
-    chosen = _with_entries(artifacts, codes).coalesce(1).toLocalIterator()
+    # computed in many tasks first; the one that hands the models over only reads them
+    chosen = materialize(_with_entries(artifacts, codes)).coalesce(1).toLocalIterator()
     for batch in _passes(([row] for row in chosen), models_per_pass):
         if len(results) == 1:
             feats = materialize(feats)  # more passes follow: compute the rows once

@@ -95,6 +95,13 @@ def test_counted_rows_equal_those_with_a_margin_above_zero():
     assert (models._predicted_bad(tables, rows) == (models._margins(tables, rows) > 0).sum(axis=0)).all()
 
 
+def test_saved_models_are_computed_before_one_task_hands_them_over(spark, small, monkeypatch):
+    kept = []
+    monkeypatch.setattr(models, "materialize", lambda df, plain=models.materialize: kept.append(df.columns) or plain(df))
+    models.confusion_by_model(measures.test_rows(spark, small), read_table(spark, small, "model_artifacts"), read_table(spark, small, "category_codes"))
+    assert any("weights" in columns for columns in kept)
+
+
 def test_persisted_models_score_like_the_stored_ones(spark, small, tmp_path):
     root = str(tmp_path / "store")
     reloaded = jobs.persist_model(spark, small, store_root=root)

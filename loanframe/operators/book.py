@@ -6,11 +6,14 @@ copies, of which any one stands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanframe import schema as S
 from loanframe.functions.parsing import extract_year, month_index, month_start, zero_fill
+from loanframe.operators.sizing import materialize
 
 
 def distinct_loans(raw: DataFrame, columns: list[str]) -> DataFrame:
@@ -100,16 +103,32 @@ def portfolio_totals(raw: DataFrame) -> DataFrame:
 
     ``all_years``, ``all_grades`` and ``all_states`` mark the columns a row sums
     over; a null beside a false mark is a missing value, which is a group of its own.
+    Loans are first summed per borrower and combination. Each borrower then gives
+    one row per group they belong to, and tasks only keep sums per group.
     """
+    columns, marks = ["issue_year", "grade", "addr_state"], ["all_years", "all_grades", "all_states"]
     loans = distinct_loans(raw, ["member_id", "issue_d", "grade", "addr_state", "loan_amnt", "loan_status"]).withColumn("issue_year", extract_year("issue_d"))
     closed = F.col("loan_status").isin(S.CLOSED_STATUSES)
-    totals = loans.cube("issue_year", "grade", "addr_state").agg(
-        *[(F.grouping(c) == 1).alias(name) for c, name in (("issue_year", "all_years"), ("grade", "all_grades"), ("addr_state", "all_states"))],
-        F.count(F.lit(1)).alias("loans"), F.count_distinct("member_id").alias("borrowers"), F.sum("loan_amnt").alias("total_loan_amnt"),
-        F.count_if(closed).alias("closed_loans"), F.count_if(closed & (F.col("loan_status") != S.GOOD_STATUS)).alias("bad"))
-    return totals.where("loans > 0").select(
-        "all_years", "all_grades", "all_states", "issue_year", "grade", "addr_state", "loans", "borrowers", "total_loan_amnt",
-        "closed_loans", F.try_divide("bad", "closed_loans").alias("bad_rate"))
+    sums = ["loans", "total_loan_amnt", "closed_loans", "bad"]
+    held = materialize(loans.groupBy("member_id", *columns).agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("loan_amnt").alias("total_loan_amnt"), F.count_if(closed).alias("closed_loans"),
+        F.count_if(closed & (F.col("loan_status") != S.GOOD_STATUS)).alias("bad")))
+    totals = held.groupBy(*columns).agg(*[F.sum(c).alias(c) for c in sums]).cube(*columns).agg(
+        *[(F.grouping(c) == 1).alias(mark) for c, mark in zip(columns, marks)], *[F.sum(c).alias(c) for c in sums])
+
+    def groups(summed: tuple) -> Column:
+        """The groups that a borrower's loans fall into when the marked columns are summed over."""
+        return F.array_distinct(F.transform("own", lambda x: F.struct(
+            *[F.lit(s).alias(mark) for s, mark in zip(summed, marks)],
+            *[F.when(F.lit(not s), x[c]).alias(c) for s, c in zip(summed, columns)])))
+
+    members = held.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(F.collect_list(F.struct(*columns)).alias("own"))
+    borrowers = (members.select(F.explode(F.concat(*[groups(summed) for summed in product((False, True), repeat=3)])).alias("group"))
+                 .groupBy("group").agg(F.count(F.lit(1)).alias("borrowers")).select("group.*", "borrowers"))
+    return (totals.where("loans > 0").unionByName(borrowers, allowMissingColumns=True).groupBy(*marks, *columns)
+            .agg(*[F.sum(c).alias(c) for c in (*sums, "borrowers")])
+            .select(*marks, *columns, "loans", F.coalesce("borrowers", F.lit(0)).alias("borrowers"), "total_loan_amnt",
+                    "closed_loans", F.try_divide("bad", "closed_loans").alias("bad_rate")))
 
 
 def redelivered_changes(deliveries: DataFrame, key: str = "app_id", at: str = "received_at") -> DataFrame:

@@ -77,3 +77,21 @@ def test_changes_between_deliveries(spark):
     frame = spark.createDataFrame(rows, "app_id long, received_at timestamp, grade string, dti double, channel string")
     found = {(r.app_id, r.received_at, r.column_name): (r.previous_received_at, r.old_value, r.new_value) for r in book.redelivered_changes(frame).collect()}
     assert found == {(1, at(5), "grade"): (at(1), "a", "b"), (1, at(9), "grade"): (at(5), "b", "a"), (1, at(9), "dti"): (at(5), "1.0", None)}
+
+
+def test_borrowers_count_once_in_every_total_without_copying_loans_per_level(spark):
+    totals = book.portfolio_totals(loans(spark, [
+        dict(id=1, member_id=7, issue_d="Jan-2015", grade="A", addr_state="CA", loan_amnt=10.0, loan_status="Default"),
+        dict(id=2, member_id=7, issue_d="Feb-2015", grade="A", addr_state="NY", loan_amnt=20.0, loan_status="Fully Paid"),
+        dict(id=3, member_id=7, issue_d="Jan-2016", grade=None, addr_state="CA", loan_amnt=30.0, loan_status="Current"),
+        dict(id=4, issue_d="Jan-2016", grade="A", addr_state="CA", loan_amnt=40.0, loan_status="Current"),
+        dict(id=5, member_id=8, issue_d="Jan-2016", grade="A", addr_state="CA", loan_amnt=50.0, loan_status="Current")]))
+    found = {tuple("all" if r[f"all_{many}"] else r[one] for many, one in (("years", "issue_year"), ("grades", "grade"), ("states", "addr_state"))):
+             (r.loans, r.borrowers, r.total_loan_amnt, r.bad_rate) for r in totals.collect()}
+    assert found["all", "all", "all"] == (5, 2, 150.0, 0.5)
+    assert found[2015.0, "all", "all"] == (2, 1, 30.0, 0.5)
+    assert found["all", None, "all"] == (1, 1, 30.0, None)
+    assert found["all", "A", "CA"] == (3, 2, 100.0, 1.0)
+    assert found[2016.0, "A", "CA"] == (2, 1, 90.0, None)
+    expanded = [line for line in totals._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert expanded and not any("member_id" in line for line in expanded)

@@ -97,10 +97,14 @@ class ModelStore:
             rows = rows.unionByName(p)
         if len(parts) == 1 and self.seed and written is None:
             return rows
+        if table == "dictionaries":
+            # a dictionary is saved as a whole: all rows of its last save count. Delivered rows
+            # are the oldest, so only the runs saved since are compared, which are few.
+            last = written.groupBy("run_id").agg(F.max("revision").alias("last"))
+            return (rows.join(last, "run_id", "left").where(F.col("last").isNull() | (F.col("revision") == F.col("last")))
+                    .select(*parts[0].columns))
         latest = Window.partitionBy(*_KEYS[table]).orderBy(F.col("revision").desc())
-        # a dictionary is saved as a whole: all rows of its last save count
-        place = F.rank() if table == "dictionaries" else F.row_number()
-        return (rows.withColumn("__rank", place.over(latest))
+        return (rows.withColumn("__rank", F.row_number().over(latest))
                 .where(F.col("__rank") == 1).drop("__rank"))
 
     def runs(self) -> DataFrame:

@@ -196,3 +196,16 @@ def test_drift_compares_daily_scores_with_test_loans(spark, small):
         shares = [[max(x.count(k) / len(x), 0.0001) for k in range(10)] for x in (bands, known)]
         assert row["applications"] == len(bands)
         assert row["psi"] == pytest.approx(sum((a - e) * math.log(a / e) for a, e in zip(*shares)))
+
+
+def test_a_dictionary_saved_again_replaces_the_delivered_one_without_sorting_it(spark, small, tmp_path, capsys):
+    delivered = ModelStore(spark, seed=small).dictionaries()
+    run_id = delivered.agg(F.min("run_id")).first()[0]
+    store = ModelStore(spark, str(tmp_path / "store"), seed=small)
+    for value in ("a", "b"):
+        store.append("dictionaries", spark.createDataFrame([(run_id, "term", value, 0)], "run_id string, column_name string, value string, code int"))
+    current = store.dictionaries()
+    assert [r["value"] for r in current.where(F.col("run_id") == run_id).collect()] == ["b"]
+    assert current.count() == delivered.where(F.col("run_id") != run_id).count() + 1
+    current.explain()
+    assert "Window" not in capsys.readouterr().out

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from loanframe import schema as S
 from loanframe.functions.parsing import net_return
-from loanframe.streaming.jobs import _run, _run_batches, read_stream
+from loanframe.streaming.jobs import _run_batches, read_stream
 
 # A delivered loan and the number of its delivery; higher numbers are newer.
 DELIVERIES_SCHEMA = T.StructType([*S.RAW_LOANS_SCHEMA.fields, T.StructField("delivery", T.IntegerType())])
@@ -75,6 +75,7 @@ ISSUED_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("
                               T.StructField("issue_month", T.TimestampType())])
 # Months after the one of the application in which a loan still counts as its result.
 MONTHS_AFTER = 2
+_OPEN_SCHEMA = "is_loan boolean, id long, member_id long, at timestamp, month int"
 
 
 def stream_matched_loans(spark: SparkSession, applications: str, loans: str, output: str, checkpoint: str,
@@ -85,19 +86,37 @@ def stream_matched_loans(spark: SparkSession, applications: str, loans: str, out
     month. Both feeds arrive in order of their times, but either may run ahead:
     time moves with the slower one (loans without member_id don't move it). A loan or application is forgotten once
     nothing can match it any more; an application without a match is written
-    then, with a null loan. Read the result with :func:`matched_loans`.
+    then, with a null loan. What can still match lies in one table per
+    micro-batch below ``checkpoint``, built from the previous one, so a repeated
+    micro-batch replaces its own tables. Read the result with :func:`matched_loans`.
     """
     received = read_stream(spark, applications, "*.parquet", S.APPLICATIONS_SCHEMA, "loan_applications", files_per_batch)
     issued = read_stream(spark, loans, "*.parquet", ISSUED_SCHEMA, "issued loans", files_per_batch)
-    apps = received.select("app_id", "member_id", "received_at").withWatermark("received_at", "0 seconds")
-    book = issued.select(F.col("id").alias("loan_id"), F.col("member_id").alias("borrower"), "issue_month").withWatermark("issue_month", "0 seconds")
-    month = "(year({0}) * 12 + month({0}))"
-    # The days bound what is kept in state; the months are the exact rule.
-    matching = F.expr(f"""member_id = borrower
-        AND issue_month >= received_at - INTERVAL 31 DAYS AND issue_month <= received_at + INTERVAL {31 * MONTHS_AFTER} DAYS
-        AND {month.format('issue_month')} - {month.format('received_at')} BETWEEN 0 AND {MONTHS_AFTER}""")
-    pairs = apps.join(book, matching, "left_outer").select("app_id", "member_id", "received_at", "loan_id", "issue_month")
-    return _run(pairs, output, checkpoint, "matched_loans", once=once)
+    arrived = (received.select(F.lit(False).alias("is_loan"), F.col("app_id").alias("id"), "member_id", F.col("received_at").alias("at"))
+               .unionByName(issued.where(F.col("member_id").isNotNull())
+                            .select(F.lit(True).alias("is_loan"), "id", "member_id", F.col("issue_month").alias("at")))
+               .withColumn("month", F.year("at") * 12 + F.month("at")))
+    is_loan, month = F.col("is_loan"), F.col("month")
+    states = f"{checkpoint.rstrip('/')}/open-rows"
+
+    def write_batch(frame: DataFrame, batch_id: int) -> None:
+        rows = frame.withColumn("new", F.lit(True))
+        if batch_id > 0:
+            before = frame.sparkSession.read.schema(_OPEN_SCHEMA).parquet(f"{states}/batch_id={batch_id - 1}")
+            rows = rows.unionByName(before.withColumn("new", F.lit(False)))
+        first_app, last_app, last_loan = rows.agg(F.min(F.when(~is_loan, month)), F.max(F.when(~is_loan, month)), F.max(F.when(is_loan, month))).first()
+        # rows of the latest months stay open, so the next micro-batch finds the time in them
+        closed = F.lit(False) if last_app is None or last_loan is None else month + MONTHS_AFTER < min(last_app, last_loan)
+        apps = rows.where(~is_loan).select(F.col("id").alias("app_id"), "member_id", F.col("at").alias("received_at"), "month", "new")
+        book = rows.where(is_loan & (month >= F.lit(first_app))).select(
+            F.col("id").alias("loan_id"), F.col("member_id").alias("borrower"), F.col("at").alias("issue_month"),
+            F.col("month").alias("issued"), F.col("new").alias("new_loan"))
+        matching = (F.col("member_id") == F.col("borrower")) & (F.col("issued") - month).between(0, MONTHS_AFTER)
+        pairs = apps.join(book, matching, "left").where(F.when(F.col("issued").isNull(), closed).otherwise(F.col("new") | F.col("new_loan")))
+        pairs.select("app_id", "member_id", "received_at", "loan_id", "issue_month").write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        rows.where(~closed).drop("new").write.mode("overwrite").parquet(f"{states}/batch_id={batch_id}")
+
+    return _run_batches(arrived, write_batch, checkpoint, "matched_loans", once)
 
 
 def matched_loans(spark: SparkSession, output: str) -> DataFrame:

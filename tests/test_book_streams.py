@@ -46,3 +46,20 @@ def test_applications_meet_the_loans_that_follow(spark, tmp_path):
         run([(None, None, day(2021, 1, 1))], [(None, -1, day(2021, 1, 1))])
     found = {(r.app_id, r.loan_id): r.issue_month for r in book.matched_loans(spark, output).collect()}
     assert found == {(1, 11): dt.date(2019, 1, 1), (1, 12): dt.date(2019, 3, 1), (2, None): None, (3, None): None}
+
+
+def test_closed_months_are_reported_at_once_and_forgotten(spark, tmp_path):
+    # made-up rows: borrower 7 takes a loan, 8 doesn't; the last rows close their months
+    apps, loans, output, checkpoint = (str(tmp_path / name) for name in ("apps", "loans", "output", "checkpoint"))
+    names = [f.name for f in S.APPLICATIONS_SCHEMA.fields]
+    day = dt.datetime
+    for new_apps, new_loans in (([(1, 7, day(2019, 1, 5)), (2, 8, day(2019, 1, 6))], [(10, 7, day(2019, 2, 1)), (11, None, day(2019, 2, 1))]),
+                                ([(3, 9, day(2021, 1, 1))], [(12, 9, day(2021, 1, 1))])):
+        rows = [tuple({"app_id": a, "member_id": m, "received_at": at}.get(name) for name in names) for a, m, at in new_apps]
+        spark.createDataFrame(rows, S.APPLICATIONS_SCHEMA).write.mode("append").parquet(apps)
+        spark.createDataFrame(new_loans, book.ISSUED_SCHEMA).write.mode("append").parquet(loans)
+        book.stream_matched_loans(spark, apps, loans, output, checkpoint)
+    written = sorted((r.app_id, r.loan_id or 0) for r in spark.read.parquet(output).collect())
+    assert written == [(1, 10), (2, 0), (3, 12)]
+    last = spark.read.parquet(f"{checkpoint}/open-rows").where("batch_id = 1")
+    assert sorted(r.id for r in last.collect()) == [3, 12]

@@ -175,13 +175,16 @@ def score_by_run(rows: DataFrame, artifacts: DataFrame, codes: DataFrame, keep:
 
 # Models compared per pass over the rows; bounds the margins held in memory.
 MODELS_PER_PASS = 2000
-# Models counted per pass over the rows, and those of them that are multiplied at once.
+# Models counted per pass over the rows, and those of them that are multiplied at
+# once: with ROWS_PER_COUNT rows, their products fit a core's cache.
 COUNTED_PER_PASS = 16_000
-COUNTED_AT_ONCE = 4000
+MODELS_AT_ONCE = 1000
+# Pairs of a row and a model computed again at once.
+PAIRS_AT_ONCE = 100_000
 # Dictionary entries held per pass, about 100 bytes each on the driver. A model
 # with more of them is scored by itself, with joins.
 ENTRIES_PER_PASS = 1_000_000
-# Rows multiplied at once.
+# Rows whose margins are held at once or, when counting, that are compared for what they have in common.
 ROWS_PER_BLOCK = 1000
 # Rows whose coded values are looked up together when counting, and rows then
 # multiplied at once; up to 255, so that a byte holds their count.
@@ -246,51 +249,67 @@ def _value_table(lookup: tuple, words) -> np.ndarray:
 def _predicted_bad(tables: dict, rows: pd.DataFrame) -> np.ndarray:
     """How many rows have a margin above 0 under each model of a batch.
 
-    Margins are multiplied in single precision, after what all rows of a block
-    have in common is taken out. Where one is too near 0 for that, the model's
-    margins are computed again in double.
+    Blocks of rows are multiplied in single precision, as steps from what the
+    block has in common. Each model's weights are first divided by the most that
+    rounding can change its margins, so that a product above 1 is surely above 0
+    and one of -1 or less surely isn't. Margins in between are computed again in
+    double, as are all of a block's under models with values beyond any number.
     """
     x = rows[S.NUMERIC_PREDICTORS].to_numpy(dtype=float, na_value=0.0)
     x = np.where(np.isnan(x), 0.0, x)
     coded = []
     for c, lookup in tables["lookups"].items():
         place, words = pd.factorize(rows[c].astype(object), use_na_sentinel=False)
-        table = _value_table(lookup, words)
-        coded.append((place, table, table.astype(np.float32), np.abs(table).max(axis=0, initial=0)))
-    w_num, sizes = tables["w_num"], np.abs(tables["w_num"])
-    single = w_num.astype(np.float32)
-    counts = np.zeros(len(tables["intercepts"]), np.int64)
-    products = np.empty((ROWS_PER_COUNT, len(counts)), np.float32)
+        coded.append((place, _value_table(lookup, words)))
+    w_num, intercepts = tables["w_num"], tables["intercepts"]
+    sizes = np.abs(w_num)
+    counts = np.zeros(len(intercepts), np.int64)
+    products = np.empty(ROWS_PER_COUNT * MODELS_AT_ONCE, np.float32)
     above = np.empty(products.shape, bool)
-    for start in range(0, len(x), ROWS_PER_COUNT):
-        block = slice(start, start + ROWS_PER_COUNT)
-        middle = (x[block].min(axis=0) + x[block].max(axis=0)) / 2
-        offsets = x[block] - middle
-        common = middle @ w_num + tables["intercepts"]
-        size = np.abs(offsets).max(axis=0) @ sizes
-        whole = np.abs(middle) @ sizes + np.abs(tables["intercepts"])
-        terms, weights = [offsets.astype(np.float32)], [single]
-        for place, table, table32, widest in coded:
+    unclear = []
+    for start in range(0, len(x), ROWS_PER_BLOCK):
+        block = slice(start, start + ROWS_PER_BLOCK)
+        low, high = x[block].min(axis=0), x[block].max(axis=0)
+        middle, reach = (low + high) / 2, (high - low) / 2
+        common = middle @ w_num + intercepts
+        whole = np.abs(middle) @ sizes + np.abs(intercepts)
+        differ = reach != 0
+        steps, weights = [(x[block] - middle)[:, differ] / reach[differ]], [w_num[differ] * reach[differ, None]]
+        for place, table in coded:
             present, at = np.unique(place[block], return_inverse=True)
-            if len(present) == 1:
-                common += table[present[0]]
-                whole += widest
-            else:
-                terms.append(np.eye(len(present), dtype=np.float32)[at])
-                weights.append(table32[present])
-                size += widest
-        n = len(offsets)
-        np.matmul(np.hstack(terms), np.vstack(weights), out=products[:n])
-        error = _SINGLE_ERROR * (size + np.abs(common)) + _DOUBLE_ERROR * whole + 1e-30
-        found, possible = (np.greater(products[:n], limit.astype(np.float32), out=above[:n]).view(np.uint8).sum(axis=0, dtype=np.uint8)
-                           for limit in (error - common, -error - common))
-        unclear = np.flatnonzero((found != possible) | ~(size + whole < 1e30))
-        counts += found
-        if len(unclear):
-            exact = x[block] @ w_num[:, unclear] + tables["intercepts"][unclear]
-            for place, table, *_ in coded:
-                exact += table[:, unclear][place[block]]
-            counts[unclear] += (exact > 0).sum(axis=0) - found[unclear]
+            usual = table[present[0]]
+            common += usual
+            whole += np.abs(usual)
+            steps.append(at[:, None] == np.arange(1, len(present)))
+            weights.append(table[present[1:]] - usual)
+        steps = np.hstack([*steps, np.ones((len(at), 1))]).astype(np.float32)
+        weights = np.vstack([*weights, common])
+        size = np.abs(weights).sum(axis=0)
+        finite = np.isfinite(size + whole)
+        weights *= np.where(finite, 1 / (_SINGLE_ERROR * size + _DOUBLE_ERROR * whole + 1e-300), 0)
+        weights[:, ~finite] = 0
+        weights = weights.astype(np.float32)
+        for row in range(0, len(steps), ROWS_PER_COUNT):
+            for model in range(0, len(counts), MODELS_AT_ONCE):
+                some, models = steps[row:row + ROWS_PER_COUNT], slice(model, model + MODELS_AT_ONCE)
+                shape = len(some), len(counts[models])
+                product, over = (buffer[:shape[0] * shape[1]].reshape(shape) for buffer in (products, above))
+                np.matmul(some, weights[:, models], out=product)
+                found, possible = (np.greater(product, np.float32(limit), out=over).view(np.uint8).sum(axis=0, dtype=np.uint8)
+                                   for limit in (1, -1))
+                counts[models] += found
+                close = np.flatnonzero(found != possible)
+                if len(close):
+                    i, j = np.nonzero(np.abs(product[:, close]) <= 1)
+                    unclear.append((start + row + i, model + close[j]))
+    if unclear:
+        i, j = (np.concatenate(part) for part in zip(*unclear))
+        for some in range(0, len(i), PAIRS_AT_ONCE):
+            row, model = i[some:some + PAIRS_AT_ONCE], j[some:some + PAIRS_AT_ONCE]
+            exact = np.einsum("ij,ji->i", x[row], w_num[:, model]) + intercepts[model]
+            for place, table in coded:
+                exact += table[place[row], model]
+            counts += np.bincount(model[exact > 0], minlength=len(counts))
     return counts
 
 
@@ -303,29 +322,27 @@ def _with_entries(artifacts: DataFrame, codes: DataFrame) -> DataFrame:
 
 def _passes(groups: Iterator[list], models_per_pass: int) -> Iterator[list]:
     """Lists of groups whose models fit one pass; a group is a list of artifact rows scored together."""
-    batch, entries = [], {}
+    batch, known, entries = [], set(), 0
     for group in groups:
-        more = entries | {row["run_id"]: row["entries"] for row in group}
-        if batch and (len(more) > models_per_pass or sum(more.values()) > ENTRIES_PER_PASS):
+        sizes = {row["run_id"]: row["entries"] for row in group}
+        new = sizes.keys() - known
+        if batch and (len(known) + len(new) > models_per_pass or entries + sum(sizes[m] for m in new) > ENTRIES_PER_PASS):
             yield batch
-            batch, more = [], {row["run_id"]: row["entries"] for row in group}
+            batch, known, entries, new = [], set(), 0, sizes.keys()
         batch.append(group)
-        entries = more
+        known |= new
+        entries += sum(sizes[m] for m in new)
     if batch:
         yield batch
 
 
-def _broadcast_tables(models: list[Model], codes: DataFrame, at_once: int):
-    """The arrays of a batch, ``at_once`` models each, sent to every executor."""
+def _broadcast_tables(models: list[Model], codes: DataFrame):
+    """The arrays of a batch, sent to every executor."""
     spark = codes.sparkSession
     places = spark.createDataFrame([(m.run_id, j) for j, m in enumerate(models)], "run_id string, model int")
     dictionary = (codes.where(F.col("column_name").isin(S.CODED_PREDICTORS) & F.col("value").isNotNull())
                   .join(F.broadcast(places), "run_id").groupBy("model", "column_name", "value").agg(F.min("code").alias("code")))
-    entries = dictionary.toPandas()
-    part = entries["model"] // at_once
-    return spark.sparkContext.broadcast([
-        _model_tables(models[i:i + at_once], entries[part == i // at_once].assign(model=lambda d: d["model"] % at_once))
-        for i in range(0, len(models), at_once)])
+    return spark.sparkContext.broadcast(_model_tables(models, dictionary.toPandas()))
 
 
 def _blocks(batches: Iterator[pd.DataFrame], rows: int = ROWS_PER_BLOCK) -> Iterator[pd.DataFrame]:
@@ -356,7 +373,7 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
 
     def counted(models: list[Model]) -> DataFrame:
         ids = [m.run_id for m in models]
-        shared = _broadcast_tables(models, codes, COUNTED_AT_ONCE)
+        shared = _broadcast_tables(models, codes)
 
         def count(batches):
             totals = {}
@@ -365,7 +382,7 @@ def confusion_by_model(rows: DataFrame, artifacts: DataFrame, codes: DataFrame,
                 keys = keys.where(keys.notna(), None)
                 for key, idx in keys.groupby([*group_cols, "bad"], dropna=False, sort=False).indices.items():
                     *key, bad = key if isinstance(key, tuple) else (key,)
-                    found = np.concatenate([_predicted_bad(tables, pdf.iloc[idx]) for tables in shared.value])
+                    found = _predicted_bad(shared.value, pdf.iloc[idx])
                     none = np.zeros_like(found)
                     key = tuple(None if (v is None or v != v) else v for v in key)
                     totals[key] = totals.get(key, 0) + np.stack(
@@ -424,14 +441,14 @@ def reversed_verdicts(rows: DataFrame, pairs: DataFrame, artifacts: DataFrame, c
     def compared(batch: list) -> DataFrame:
         place = {row["run_id"]: row for group in batch for row in group}
         ids = {run_id: j for j, run_id in enumerate(place)}
-        shared = _broadcast_tables([Model.from_row(row) for row in place.values()], codes, len(place))
+        shared = _broadcast_tables([Model.from_row(row) for row in place.values()], codes)
         names = [(a["run_id"], b["run_id"]) for a, b in batch]
         first, second = (np.array([ids[pair[k]] for pair in names]) for k in (0, 1))
 
         def count(batches):
             n, bad, good = 0, np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
             for pdf in _blocks(batches):
-                pred = _margins(shared.value[0], pdf) > 0
+                pred = _margins(shared.value, pdf) > 0
                 n += len(pdf)
                 bad += (pred[:, first] & ~pred[:, second]).sum(axis=0)
                 good += (~pred[:, first] & pred[:, second]).sum(axis=0)

@@ -95,6 +95,15 @@ def test_counted_rows_equal_those_with_a_margin_above_zero():
     assert (models._predicted_bad(tables, rows) == (models._margins(tables, rows) > 0).sum(axis=0)).all()
 
 
+def test_counting_keeps_values_beyond_single_precision():
+    # made-up loans and model: incomes too large and a weight too small for single precision
+    rows = pd.DataFrame({c: ["a"] * 5 for c in S.CODED_PREDICTORS} | {c: [0.0] * 5 for c in S.NUMERIC_PREDICTORS}
+                        | {"annual_inc": [1e45, -1e45, 2e45, 3e45, 0.0]})
+    tables = models._model_tables([models.Model("1", ("annual_inc",), (1e-46,), -0.15)],
+                                  pd.DataFrame(columns=["model", "column_name", "value", "code"]))
+    assert models._predicted_bad(tables, rows).tolist() == [2]
+
+
 def test_saved_models_are_computed_before_one_task_hands_them_over(spark, small, monkeypatch):
     kept = []
     monkeypatch.setattr(models, "materialize", lambda df, plain=models.materialize: kept.append(df.columns) or plain(df))
